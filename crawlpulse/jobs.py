@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlpulse.config import ReportConfig
-from crawlpulse.operators import eligibility
-from crawlpulse.plans import summaries
-from crawlpulse.sources.snapshots import load_snapshots, table_path
+from crawlpulse.operators import eligibility, observations
+from crawlpulse.plans import drilldown, files, growth, lookups, quality, rankings, summaries
+from crawlpulse.sources.crawl_files import read_crawl_lines
+from crawlpulse.sources.snapshots import load_snapshots, read_raw_snapshots, table_path
 
 
 def crawl_span(snapshots: DataFrame) -> tuple[dt.date | None, dt.date | None]:
@@ -155,3 +156,219 @@ def hourly_engagement_breakdown(spark, data_dir, as_of=None):
 def hourly_engagement_wide(spark, data_dir, as_of=None):
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.hourly_engagement_wide(snaps, cfg, charted_accounts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- drill-downs
+
+
+def _selections(spark, data_dir):
+    return spark.read.parquet(table_path(data_dir, "post_selections"))
+
+
+def post_series(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.post_series(snaps, cfg)
+
+
+def post_rate(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.post_rate(snaps, cfg)
+
+
+def comment_l1_series(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.comment_series(snaps, cfg, level=1)
+
+
+def comment_l1_rate(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.comment_rate(snaps, cfg, level=1)
+
+
+def comment_l2_series(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.comment_series(snaps, cfg, level=2)
+
+
+def comment_l2_rate(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.comment_rate(snaps, cfg, level=2)
+
+
+def comment_labels(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return drilldown.comment_labels(snaps, cfg)
+
+
+def selection_post_series(spark, data_dir, recent_days=7):
+    snaps = load_snapshots(spark, data_dir)
+    return drilldown.selection_post_series(snaps, _selections(spark, data_dir), recent_days)
+
+
+def selection_post_rate(spark, data_dir, recent_days=7):
+    snaps = load_snapshots(spark, data_dir)
+    return drilldown.selection_post_rate(snaps, _selections(spark, data_dir), recent_days)
+
+
+def selection_comment_l1_rate(spark, data_dir, recent_days=7):
+    snaps = load_snapshots(spark, data_dir)
+    return drilldown.selection_comment_l1_rate(snaps, _selections(spark, data_dir), recent_days)
+
+
+def selection_overview(spark, data_dir):
+    snaps = load_snapshots(spark, data_dir)
+    return lookups.selection_overview(snaps, _selections(spark, data_dir))
+
+
+# ---------------------------------------------------------------- lookups
+
+
+def list_accounts(spark, data_dir):
+    return lookups.list_accounts(load_snapshots(spark, data_dir))
+
+
+def active_posts(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return lookups.active_posts(snaps, cfg)
+
+
+def default_post(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return lookups.default_post(snaps, cfg)
+
+
+def post_links(spark, data_dir):
+    return lookups.post_links(load_snapshots(spark, data_dir))
+
+
+def comment_level_counts(spark, data_dir):
+    return lookups.comment_level_counts(load_snapshots(spark, data_dir))
+
+
+def comment_summary(spark, data_dir):
+    return lookups.comment_summary(load_snapshots(spark, data_dir))
+
+
+# ---------------------------------------------------------------- history, growth and quality
+
+
+def post_dimension(spark, data_dir):
+    return quality.post_dimension(load_snapshots(spark, data_dir))
+
+
+def comment_dimension(spark, data_dir):
+    return quality.comment_dimension(load_snapshots(spark, data_dir))
+
+
+def post_observations(spark, data_dir):
+    return observations.post_observations(load_snapshots(spark, data_dir))
+
+
+def post_counter_deltas(spark, data_dir):
+    return growth.post_counter_deltas(load_snapshots(spark, data_dir))
+
+
+def comment_counter_deltas(spark, data_dir):
+    return growth.comment_counter_deltas(load_snapshots(spark, data_dir))
+
+
+def post_growth_summary(spark, data_dir):
+    return growth.post_growth_summary(load_snapshots(spark, data_dir))
+
+
+def negative_growth_events(spark, data_dir):
+    return growth.negative_growth_events(load_snapshots(spark, data_dir))
+
+
+def daily_latest_post_counters(spark, data_dir):
+    return growth.daily_latest_post_counters(load_snapshots(spark, data_dir))
+
+
+def hourly_latest_comment_counters(spark, data_dir):
+    return growth.hourly_latest_comment_counters(load_snapshots(spark, data_dir))
+
+
+def post_crawl_gaps(spark, data_dir):
+    return quality.post_crawl_gaps(load_snapshots(spark, data_dir))
+
+
+def conflicting_post_counters(spark, data_dir):
+    return quality.conflicting_post_counters(load_snapshots(spark, data_dir))
+
+
+def links_with_many_creation_times(spark, data_dir):
+    return quality.links_with_many_creation_times(load_snapshots(spark, data_dir))
+
+
+def posts_sharing_key(spark, data_dir):
+    return quality.posts_sharing_key(load_snapshots(spark, data_dir))
+
+
+def crawl_coverage_hourly(spark, data_dir):
+    return quality.crawl_coverage_hourly(load_snapshots(spark, data_dir))
+
+
+def account_daily_activity(spark, data_dir):
+    return quality.account_daily_activity(load_snapshots(spark, data_dir))
+
+
+def approx_daily_comments_seen(spark, data_dir):
+    return quality.approx_daily_comments_seen(load_snapshots(spark, data_dir))
+
+
+def _raw(spark, data_dir):
+    return read_raw_snapshots(spark, table_path(data_dir, "crawl_rows"))
+
+
+def parse_failures(spark, data_dir):
+    return quality.parse_failures(_raw(spark, data_dir))
+
+
+def account_code_map(spark, data_dir):
+    return quality.account_code_map(_raw(spark, data_dir))
+
+
+def repeated_raw_rows(spark, data_dir):
+    return quality.repeated_raw_rows(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------- rankings
+
+
+def post_daily_engagement(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.post_daily_engagement(snaps, cfg)
+
+
+def top_posts_daily(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.top_posts_daily(snaps, cfg)
+
+
+def trending_posts_hourly(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.trending_posts_hourly(snaps, cfg)
+
+
+def approx_rate_quantiles(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.approx_rate_quantiles(snaps, cfg)
+
+
+# ---------------------------------------------------------------- landed crawl files
+
+
+def _lines(spark, data_dir):
+    return read_crawl_lines(spark, table_path(data_dir, "crawl_files"))
+
+
+def late_lines(spark, data_dir):
+    return files.late_lines(_lines(spark, data_dir))
+
+
+def file_header_report(spark, data_dir):
+    return files.file_header_report(_lines(spark, data_dir))
+
+
+def redelivered_files(spark, data_dir):
+    return files.redelivered_files(_lines(spark, data_dir))

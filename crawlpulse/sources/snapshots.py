@@ -8,6 +8,8 @@ denormalization with distinct projections.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,17 +104,18 @@ def raw_fields_parsed(raw: DataFrame) -> dict[str, F.Column]:
     return exprs
 
 
-def clean_snapshots(raw: DataFrame) -> DataFrame:
+def clean_snapshots(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Cast raw text rows to the typed snapshot schema; one output row per input row.
 
     ``user`` becomes its account code; times become local ``timestamp_ntz``;
     counters become 64-bit integers truncated toward zero; ``link`` and the
     comment id are kept as text ('' stays ''). ``crawl_date`` is the local
-    date of the crawl.
+    date of the crawl. Columns named in ``keys`` are carried through first.
     """
     parsed = raw_fields_parsed(raw)
     crawler_time = parsed["crawler_time"]
     return raw.select(
+        *keys,
         account_code(raw["user"]).alias("user"),
         crawler_time.alias("crawler_time"),
         parsed["post_time"].alias("post_time"),
