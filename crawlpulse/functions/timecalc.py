@@ -36,9 +36,29 @@ def hour_bucket(c: str | Column) -> Column:
     )
 
 
+def wall_seconds(c: str | Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp, ignoring any zone.
+
+    Built from calendar fields rather than ``timestamp_diff``, which converts
+    through the session time zone and gains or loses an hour across a
+    daylight-saving change there.
+    """
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp, ignoring any zone."""
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60) * 1000000 + (seconds * 1000000).cast("long")
+
+
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` on the wall clock."""
+    return wall_seconds(end) - wall_seconds(start)
 
 
 def rounded_rate(delta: str | Column, seconds: str | Column) -> Column:

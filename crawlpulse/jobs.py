@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from crawlpulse.config import ReportConfig
 from crawlpulse.operators import eligibility, observations
-from crawlpulse.plans import drilldown, files, growth, lookups, quality, rankings, summaries
+from crawlpulse.plans import drilldown, files, growth, lookups, publish, quality, rankings, summaries
 from crawlpulse.sources.crawl_files import read_crawl_lines
-from crawlpulse.sources.snapshots import load_snapshots, read_raw_snapshots, table_path
+from crawlpulse.sources.snapshots import (
+    load_snapshots,
+    read_clean_snapshots,
+    read_raw_snapshots,
+    table_path,
+    write_clean_snapshots,
+)
 
 
 def crawl_span(snapshots: DataFrame) -> tuple[dt.date | None, dt.date | None]:
@@ -372,3 +378,33 @@ def file_header_report(spark, data_dir):
 
 def redelivered_files(spark, data_dir):
     return files.redelivered_files(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- jobs that write tables
+
+
+def output_root(spark: SparkSession) -> str:
+    """Default folder for written tables: ``crawlpulse`` under the session's warehouse."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/crawlpulse"
+
+
+def clean_snapshots(spark, data_dir, out_dir=None):
+    """Write the clean snapshot table partitioned by crawl date; return it as read back."""
+    path = f"{(out_dir or output_root(spark)).rstrip('/')}/snapshots"
+    write_clean_snapshots(load_snapshots(spark, data_dir), path)
+    return read_clean_snapshots(spark, path)
+
+
+def quarantine_rows(spark, data_dir, out_dir=None):
+    """Write raw rows holding unparseable fields to their own table; return it as read back."""
+    path = f"{(out_dir or output_root(spark)).rstrip('/')}/quarantine"
+    quality.quarantine_rows(_raw(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_summaries(spark, data_dir, as_of=None, out_dir=None):
+    """Write the summary bundle for ``as_of``; return the manifest of rows written."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    out = f"{(out_dir or output_root(spark)).rstrip('/')}/summaries"
+    return publish.publish_summaries(spark, snaps, cfg, out)

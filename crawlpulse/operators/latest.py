@@ -13,12 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
+from crawlpulse.functions.timecalc import wall_micros
 
 def earliest_first(c: str) -> Column:
     """Sort key that makes the earliest timestamp the greatest; null stays smallest."""
-    return -F.timestamp_diff("MICROSECOND", _EPOCH, F.col(c))
+    return -wall_micros(c)
 
 
 def latest_per_bucket(
