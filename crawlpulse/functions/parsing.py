@@ -30,21 +30,22 @@ def parse_local_time(c: str | Column) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(LOCAL_TIME_PATTERN),
-        F.translate(c, "/", "-").try_cast("timestamp_ntz"),
+        F.coalesce(c.try_cast("timestamp_ntz"), F.translate(c, "/", "-").try_cast("timestamp_ntz")),
     )
 
 
 def parse_count(c: str | Column, to: str = "bigint") -> Column:
     """A decimal number, truncated toward zero to an integer; junk becomes null.
 
-    Goes through a wide decimal so that fractions and exponents are exact and
-    values outside the 64-bit range become null instead of failing.
+    Surrounding spaces are ignored. Plain integers take the fast integer
+    cast; anything else must match the number grammar and goes through a
+    wide decimal, so fractions and exponents are exact and values outside
+    the integer range become null instead of failing.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(NUMBER_PATTERN),
-        c.try_cast("decimal(38,18)").try_cast(to),
-    )
+    t = F.trim(c)
+    slow = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)").try_cast(to))
+    return F.coalesce(c.try_cast(to), slow)
 
 
 def account_code(c: str | Column) -> Column:

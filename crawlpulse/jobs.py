@@ -20,6 +20,7 @@ from crawlpulse.sources.snapshots import (
     load_snapshots,
     read_clean_snapshots,
     read_raw_snapshots,
+    spread_small_source,
     table_path,
     write_clean_snapshots,
 )
@@ -323,7 +324,7 @@ def approx_daily_comments_seen(spark, data_dir):
 
 
 def _raw(spark, data_dir):
-    return read_raw_snapshots(spark, table_path(data_dir, "crawl_rows"))
+    return spread_small_source(read_raw_snapshots(spark, table_path(data_dir, "crawl_rows")))
 
 
 def parse_failures(spark, data_dir):

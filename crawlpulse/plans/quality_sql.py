@@ -84,7 +84,10 @@ def _fails(col: str, kind: str) -> str:
     if kind == "time":
         ok = f"regexp_full_match({q}, '{TIME_RE}') AND try_cast(replace({q}, '/', '-') AS TIMESTAMP) IS NOT NULL"
     else:
-        ok = f"regexp_full_match({q}, '{NUMBER_RE}') AND try_cast(trunc(try_cast({q} AS DOUBLE)) AS BIGINT) IS NOT NULL"
+        ok = (
+            f"regexp_full_match(trim({q}), '{NUMBER_RE}') "
+            f"AND try_cast(trunc(try_cast(trim({q}) AS DOUBLE)) AS BIGINT) IS NOT NULL"
+        )
     return f"({q} IS NOT NULL AND {q} <> '' AND NOT coalesce({ok}, false))"
 
 

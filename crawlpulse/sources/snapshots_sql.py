@@ -17,7 +17,10 @@ def time_sql(col: str) -> str:
 
 
 def count_sql(col: str, to: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({col}, '{NUMBER_RE}') THEN try_cast(trunc(try_cast({col} AS DOUBLE)) AS {to}) END"
+    return (
+        f"CASE WHEN regexp_full_match(trim({col}), '{NUMBER_RE}') "
+        f"THEN try_cast(trunc(try_cast(trim({col}) AS DOUBLE)) AS {to}) END"
+    )
 
 
 CLEAN_SNAPSHOTS_SQL = f"""
