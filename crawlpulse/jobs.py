@@ -48,7 +48,6 @@ def charted_accounts(spark: SparkSession, data_dir: str) -> list[str]:
         tracked.where(F.col("chart_order").isNotNull())
         .orderBy("chart_order")
         .select("account_code")
-        .limit(100)
         .collect()
     )
     return [r[0] for r in rows]

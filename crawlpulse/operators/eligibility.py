@@ -45,18 +45,33 @@ def comment_created_date(cfg: ReportConfig) -> Column:
     return F.to_date(F.col(COMMENT_TIME))
 
 
-def post_identities(snapshots: DataFrame) -> DataFrame:
+def created_between(col: str, cfg: ReportConfig, first: dt.date) -> Column:
+    """A coarse, pushable bound on creation times that can be open on a report date in [first, as_of].
+
+    Open entities were created on the ``window_days`` dates before a report
+    date, in a zone at most a day away from local time; a day of margin on
+    each side keeps every such entity. The exact rule is applied afterwards.
+    """
+    lo = first - dt.timedelta(days=cfg.window_days + 1)
+    hi = cfg.as_of + dt.timedelta(days=1)
+    lo_ts = F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi_ts = F.lit(f"{hi.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (F.col(col) >= lo_ts) & (F.col(col) < hi_ts)
+
+
+def post_identities(snapshots: DataFrame, bound: Column | None = None) -> DataFrame:
     """Distinct (user, link, post_time) with an account and a creation time."""
-    return (
-        snapshots.where(F.col("user").isNotNull() & F.col("post_time").isNotNull())
-        .select("user", "link", "post_time")
-        .distinct()
-    )
+    cond = F.col("user").isNotNull() & F.col("post_time").isNotNull()
+    if bound is not None:
+        cond = cond & bound
+    return snapshots.where(cond).select("user", "link", "post_time").distinct()
 
 
-def comment_identities(snapshots: DataFrame) -> DataFrame:
+def comment_identities(snapshots: DataFrame, bound: Column | None = None) -> DataFrame:
     """Distinct own comments (user, id, comment time) with an id, account and time."""
     cond = is_present(snapshots[COMMENT_ID]) & F.col("user").isNotNull() & F.col(COMMENT_TIME).isNotNull()
+    if bound is not None:
+        cond = cond & bound
     return snapshots.where(cond).select("user", COMMENT_ID, COMMENT_TIME).distinct()
 
 
@@ -64,7 +79,7 @@ def eligible_posts(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | Non
     """(date, user, link, post_time): each post on each report date it is open on."""
     first = first or cfg.first_report_date
     dates = open_dates(post_created_date(cfg), first, cfg.as_of, cfg.window_days)
-    return post_identities(snapshots).select(
+    return post_identities(snapshots, created_between("post_time", cfg, first)).select(
         F.explode(dates).alias("date"), "user", "link", "post_time"
     )
 
@@ -76,19 +91,22 @@ def eligible_comments(snapshots: DataFrame, cfg: ReportConfig, first: dt.date |
     """
     first = first or cfg.first_report_date
     dates = open_dates(comment_created_date(cfg), first, cfg.as_of, cfg.window_days)
-    return comment_identities(snapshots).select(
+    return comment_identities(snapshots, created_between(COMMENT_TIME, cfg, first)).select(
         F.explode(dates).alias("date"), "user", COMMENT_ID, COMMENT_TIME
     )
 
 
-def gate_open_posts(deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+def gate_open_posts(
+    deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+) -> DataFrame:
     """Keep delta rows (with ``date``, ``user``, ``link``) whose post is open on ``date``.
 
     A semi join on (user, link) with the age condition, so the deltas keep the
     (user, link) partitioning of the window that produced them and a link
     with several creation times still yields each delta once.
     """
-    posts = post_identities(snapshots).select(
+    first = first or cfg.first_report_date
+    posts = post_identities(snapshots, created_between("post_time", cfg, first)).select(
         F.col("user").alias("_u"), F.col("link").alias("_l"), post_created_date(cfg).alias("_created")
     ).distinct()
     age = F.datediff(deltas["date"], posts["_created"])
@@ -101,9 +119,12 @@ def gate_open_posts(deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig)
     return deltas.join(posts, cond, "left_semi")
 
 
-def gate_open_comments(deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+def gate_open_comments(
+    deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+) -> DataFrame:
     """Keep delta rows (with ``date``, ``user``, comment id) whose comment is open on ``date``."""
-    comments = comment_identities(snapshots).select(
+    first = first or cfg.first_report_date
+    comments = comment_identities(snapshots, created_between(COMMENT_TIME, cfg, first)).select(
         F.col("user").alias("_u"), F.col(COMMENT_ID).alias("_id"), comment_created_date(cfg).alias("_created")
     ).distinct()
     age = F.datediff(deltas["date"], comments["_created"])

@@ -29,7 +29,8 @@ L2_METRICS = ("child_comment_like",)
 
 
 def _recent_since(start: Column) -> Column:
-    return local_date("crawler_time") >= start
+    """Crawled on local date ``start`` or later; on ``crawl_date`` so partitions are pruned."""
+    return F.col("crawl_date") >= start
 
 
 def post_series(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:

@@ -104,7 +104,7 @@ def daily_post_increase(snapshots: DataFrame, cfg: ReportConfig, first: dt.date
     """(date, link, user, like, comment, forward): daily growth of posts open on that date."""
     first = first or cfg.first_report_date
     deltas = daily_post_deltas(snapshots).where(F.col("date").between(F.lit(first), F.lit(cfg.as_of)))
-    gated = gate_open_posts(deltas, snapshots, cfg)
+    gated = gate_open_posts(deltas, snapshots, cfg, first)
     return gated.select("date", "link", "user", *POST_METRICS)
 
 
@@ -136,7 +136,7 @@ def daily_comment_increase(snapshots: DataFrame, cfg: ReportConfig, first: dt.da
     """(date, id, user, like, reply): daily growth of own comments open on that date."""
     first = first or cfg.first_report_date
     deltas = daily_comment_deltas(snapshots).where(F.col("date").between(F.lit(first), F.lit(cfg.as_of)))
-    gated = gate_open_comments(deltas, snapshots, cfg)
+    gated = gate_open_comments(deltas, snapshots, cfg, first)
     return gated.select("date", COMMENT_ID, "user", *COMMENT_METRICS)
 
 
@@ -172,8 +172,13 @@ def daily_engagement_wide(snapshots: DataFrame, cfg: ReportConfig, accounts: lis
 # ---------------------------------------------------------------- hourly growth
 
 
-def _recent(df: DataFrame, cfg: ReportConfig) -> DataFrame:
-    return df.where(local_date("crawler_time") >= F.lit(cfg.recent_start))
+def _recent(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Rows crawled on local date ``as_of - recent_days`` or later.
+
+    Filters on ``crawl_date`` so a table partitioned by it reads only the
+    recent folders.
+    """
+    return snapshots.where(F.col("crawl_date") >= F.lit(cfg.recent_start))
 
 
 def hourly_post_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -182,7 +187,7 @@ def hourly_post_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
     Recent crawls only (from ``as_of - recent_days``), so the first recent
     hour of a post has no baseline; there is no creation-day rule.
     """
-    obs = _recent(post_observations(snapshots), cfg).withColumn("hour", hour_bucket("crawler_time"))
+    obs = post_observations(_recent(snapshots, cfg)).withColumn("hour", hour_bucket("crawler_time"))
     kept = latest_per_bucket(
         obs,
         ["user", "link", "hour"],
@@ -201,7 +206,7 @@ def hourly_comment_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFram
 
     Recent crawls only; the comment's local creation date keeps its raw value.
     """
-    obs = _recent(comment_observations(snapshots), cfg).withColumn("hour", hour_bucket("crawler_time"))
+    obs = comment_observations(_recent(snapshots, cfg)).withColumn("hour", hour_bucket("crawler_time"))
     kept = latest_per_bucket(
         obs,
         ["user", COMMENT_ID, "hour"],
