@@ -278,6 +278,14 @@ def comment_counter_deltas(spark, data_dir):
     return growth.comment_counter_deltas(load_snapshots(spark, data_dir))
 
 
+def comment_growth_summary(spark, data_dir):
+    return growth.comment_growth_summary(load_snapshots(spark, data_dir))
+
+
+def post_first_day_growth(spark, data_dir):
+    return growth.post_first_day_growth(load_snapshots(spark, data_dir))
+
+
 def post_growth_summary(spark, data_dir):
     return growth.post_growth_summary(load_snapshots(spark, data_dir))
 
@@ -356,6 +364,11 @@ def trending_posts_hourly(spark, data_dir, as_of=None):
     return rankings.trending_posts_hourly(snaps, cfg)
 
 
+def account_engagement_totals(spark, data_dir, as_of=None):
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.account_engagement_totals(snaps, cfg)
+
+
 def approx_rate_quantiles(spark, data_dir, as_of=None):
     snaps, cfg = _setup(spark, data_dir, as_of)
     return rankings.approx_rate_quantiles(snaps, cfg)

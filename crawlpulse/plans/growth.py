@@ -130,3 +130,48 @@ def hourly_latest_comment_counters(snapshots: DataFrame) -> DataFrame:
     return kept.select(
         "hour", "user", COMMENT_ID, "crawler_time", "child_comment_comment_time", *COMMENT_METRICS
     )
+
+
+def comment_growth_summary(snapshots: DataFrame) -> DataFrame:
+    """(user, id, crawls, first_crawl, last_crawl, like_growth, reply_growth) for every own comment.
+
+    Observations reduced as in ``comment_counter_deltas`` (one per crawl, a
+    missing reply read as 0); growth is the last minus the first, so it equals
+    the sum of that comment's deltas.
+    """
+    kept = comment_crawl_observations(snapshots)
+    obs = F.struct("crawler_time", *COMMENT_METRICS)
+    agg = kept.groupBy("user", COMMENT_ID).agg(
+        F.count(F.lit(1)).alias("crawls"), F.min(obs).alias("_first"), F.max(obs).alias("_last")
+    )
+    return agg.select(
+        "user",
+        COMMENT_ID,
+        "crawls",
+        F.col("_first.crawler_time").alias("first_crawl"),
+        F.col("_last.crawler_time").alias("last_crawl"),
+        (F.col("_last.child_comment_like") - F.col("_first.child_comment_like")).alias("like_growth"),
+        (F.col("_last.child_comment_reply") - F.col("_first.child_comment_reply")).alias("reply_growth"),
+    )
+
+
+def post_first_day_growth(snapshots: DataFrame) -> DataFrame:
+    """(user, link, post_time, crawler_time, like, comment, forward): a post's counters at the end of its first day.
+
+    Counters start at zero when a post is created, so the last complete
+    observation on the local creation date (latest crawl, then greatest
+    counters) is what the post gained on its first day. A link's creation
+    time is its earliest one; posts never crawled on that date give no row.
+    """
+    obs = post_observations(snapshots)
+    created = obs.groupBy("user", "link").agg(F.min("post_time").alias("_created"))
+    same_day = obs.join(created, ["user", "link"]).where(
+        local_date("crawler_time") == local_date("_created")
+    )
+    kept = latest_per_bucket(
+        same_day,
+        ["user", "link"],
+        [F.col("crawler_time"), *[F.col(m) for m in POST_METRICS]],
+        ["_created", "crawler_time", *POST_METRICS],
+    )
+    return kept.select("user", "link", F.col("_created").alias("post_time"), "crawler_time", *POST_METRICS)

@@ -200,3 +200,28 @@ SELECT hour, "user", child_comment_comment_id, crawler_time, child_comment_comme
           AND "user" IS NOT NULL AND crawler_time IS NOT NULL AND child_comment_like IS NOT NULL)) WHERE rn = 1
 """
 )
+
+COMMENT_GROWTH_SUMMARY_SQL = with_clean(
+    """SELECT "user", child_comment_comment_id, count(*) AS crawls, min(crawler_time) AS first_crawl,
+         max(crawler_time) AS last_crawl,
+         arg_max(child_comment_like, crawler_time) - arg_min(child_comment_like, crawler_time) AS like_growth,
+         arg_max(child_comment_reply, crawler_time) - arg_min(child_comment_reply, crawler_time) AS reply_growth
+       FROM ck GROUP BY ALL""",
+    _GROWTH,
+)
+
+POST_FIRST_DAY_GROWTH_SQL = with_clean(
+    """
+SELECT "user", link, created AS post_time, crawler_time, "like", "comment", forward FROM (
+  SELECT o.*, c.created, row_number() OVER (
+    PARTITION BY o."user", o.link ORDER BY o.crawler_time DESC, o."like" DESC, o."comment" DESC, o.forward DESC) AS rn
+  FROM (SELECT DISTINCT "user", link, post_time, crawler_time, "like", "comment", forward FROM clean
+        WHERE "user" IS NOT NULL AND link IS NOT NULL AND post_time IS NOT NULL AND crawler_time IS NOT NULL
+          AND "like" IS NOT NULL AND "comment" IS NOT NULL AND forward IS NOT NULL) o
+  JOIN (SELECT "user", link, min(post_time) AS created FROM clean
+        WHERE "user" IS NOT NULL AND link IS NOT NULL AND post_time IS NOT NULL AND crawler_time IS NOT NULL
+          AND "like" IS NOT NULL AND "comment" IS NOT NULL AND forward IS NOT NULL GROUP BY ALL) c
+    ON o."user" = c."user" AND o.link = c.link
+  WHERE CAST(o.crawler_time AS DATE) = CAST(c.created AS DATE)) WHERE rn = 1
+"""
+)

@@ -70,3 +70,21 @@ def approx_rate_quantiles(snapshots: DataFrame, cfg: ReportConfig, accuracy: int
     q = F.percentile_approx("like", [0.5, 0.9], accuracy)
     agg = rates.groupBy("user").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("user", "n", F.col("_q")[0].alias("like_p50"), F.col("_q")[1].alias("like_p90"))
+
+
+def account_engagement_totals(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(user, total_score, days, best_date, best_score): each account's engagement over the report dates.
+
+    One aggregation over the daily engagement rows; the best day is the
+    greatest score, the earliest date among ties.
+    """
+    daily = summaries.daily_engagement(snapshots, cfg)
+    best = F.max(F.struct(F.col("score"), F.negative(F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))).alias("_d"), F.col("date")))
+    agg = daily.groupBy("user").agg(
+        F.sum("score").cast("bigint").alias("total_score"),
+        F.count(F.lit(1)).alias("days"),
+        best.alias("_best"),
+    )
+    return agg.select(
+        "user", "total_score", "days", F.col("_best.date").alias("best_date"), F.col("_best.score").alias("best_score")
+    )

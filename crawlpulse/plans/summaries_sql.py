@@ -332,3 +332,14 @@ SELECT hour, rank, "user", link, "like" FROM (
 """,
     _ALL,
 )
+
+ACCOUNT_ENGAGEMENT_TOTALS_SQL = with_clean(
+    """
+SELECT "user", CAST(sum(score) AS BIGINT) AS total_score, count(*) AS days,
+  arg_max(date, (score, -epoch(date))) AS best_date, max(score) AS best_score
+FROM (SELECT date, "user", "like" + "comment" + forward + child_comment_like + child_comment_reply AS score
+      FROM breakdown)
+GROUP BY "user"
+""",
+    _ELIGIBILITY + "," + _DAILY,
+)

@@ -72,6 +72,9 @@ CASES = {
     "post_counter_deltas": (jobs.post_counter_deltas, quality_sql.POST_COUNTER_DELTAS_SQL),
     "comment_counter_deltas": (jobs.comment_counter_deltas, quality_sql.COMMENT_COUNTER_DELTAS_SQL),
     "post_growth_summary": (jobs.post_growth_summary, quality_sql.POST_GROWTH_SUMMARY_SQL),
+    "comment_growth_summary": (jobs.comment_growth_summary, quality_sql.COMMENT_GROWTH_SUMMARY_SQL),
+    "post_first_day_growth": (jobs.post_first_day_growth, quality_sql.POST_FIRST_DAY_GROWTH_SQL),
+    "account_engagement_totals": (jobs.account_engagement_totals, summaries_sql.ACCOUNT_ENGAGEMENT_TOTALS_SQL),
     "negative_growth_events": (jobs.negative_growth_events, quality_sql.NEGATIVE_GROWTH_EVENTS_SQL),
     "daily_latest_post_counters": (jobs.daily_latest_post_counters, quality_sql.DAILY_LATEST_POST_COUNTERS_SQL),
     "hourly_latest_comment_counters": (
