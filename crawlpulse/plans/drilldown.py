@@ -114,7 +114,11 @@ def selection_keys(selections: DataFrame) -> DataFrame:
 
 
 def _selected(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
-    """Snapshot rows of selected posts only (semi join on the distinct selected keys)."""
+    """Rows of selected posts only (semi join on the distinct selected keys).
+
+    Callers reduce rows to distinct observations first, so a post with many
+    raw rows reaches the join as one row per crawl.
+    """
     wanted = keys.select(F.col("_sel_user").alias("user"), F.col("_sel_time").alias("post_time")).distinct()
     return snapshots.join(wanted, list(POST_KEY), "left_semi")
 
@@ -133,7 +137,7 @@ def selection_post_series(snapshots: DataFrame, selections: DataFrame, recent_da
     """(selection_id, crawler_time, like, comment, forward): the selected post's recent counters."""
     keys = selection_keys(selections)
     cols = (*POST_KEY, "crawler_time", *POST_METRICS)
-    obs = _selected(snapshots, keys).where(all_present(*cols)).select(*cols).distinct()
+    obs = _selected(snapshots.where(all_present(*cols)).select(*cols).distinct(), keys)
     return _join_selections(obs, keys, recent_days).select("selection_id", "crawler_time", *POST_METRICS)
 
 
@@ -152,11 +156,8 @@ def selection_comment_l1_rate(snapshots: DataFrame, selections: DataFrame, recen
         & is_present(F.col(COMMENT_ID))
         & all_present(*POST_KEY, "crawler_time", *L1_METRICS)
     )
-    obs = (
-        _selected(snapshots, keys)
-        .where(cond)
-        .select(*POST_KEY, COMMENT_ID, "crawler_time", *L1_METRICS)
-        .distinct()
+    obs = _selected(
+        snapshots.where(cond).select(*POST_KEY, COMMENT_ID, "crawler_time", *L1_METRICS).distinct(), keys
     )
     per_sel = _join_selections(obs, keys, recent_days).select("selection_id", COMMENT_ID, "crawler_time", *L1_METRICS)
     rates = rate_per_minute(per_sel, ["selection_id", COMMENT_ID], ["crawler_time", *L1_METRICS], L1_METRICS)
