@@ -33,6 +33,21 @@ def _recent_since(start: Column) -> Column:
     return F.col("crawl_date") >= start
 
 
+def one_post(df: DataFrame, user: str, post_time: str) -> DataFrame:
+    """Rows of one post: its account code and its creation time given as text.
+
+    The time is parsed like the snapshots' (``y-M-d H:m[:s]``) and compared as
+    a timestamp literal, which Spark pushes into the scan of a clean table.
+    Text that does not parse selects nothing.
+    """
+    return df.where((F.col("user") == F.lit(user)) & (F.col("post_time") == parse_local_time(F.lit(post_time))))
+
+
+def sort_series(df: DataFrame, *keys: str) -> DataFrame:
+    """Order a small final result for display: ascending keys, nulls last."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def post_series(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
     """(user, post_time, crawler_time, like, comment, forward): recent complete post counters."""
     cols = (*POST_KEY, "crawler_time", *POST_METRICS)

@@ -230,3 +230,17 @@ def test_one_post_equals_its_slice_of_all_posts(spark, snaps):
     assert per_sel.where("selection_id = 3").count() == 0
     overview = rows(lookups.selection_overview(snaps, sel), "selection_id", "matched", "links", "level1", "level2")
     assert overview == [(1, True, ["p1"], 2, 1), (2, True, ["p1"], 2, 1), (3, False, [], 0, 0)]
+
+
+def test_one_post_filter_and_display_order(snaps):
+    series = drilldown.post_series(snaps, CFG)
+    chosen = drilldown.sort_series(drilldown.one_post(series, "AAA", "2020-07-22 13:00"), "crawler_time")
+    assert [r["like"] for r in chosen.collect()] == [100, 150, 155, 125]
+    assert drilldown.one_post(series, "AAA", "not a time").count() == 0
+
+
+def test_date_spine(spark):
+    from crawlpulse.operators.eligibility import date_spine
+
+    assert [r[0] for r in date_spine(spark, d(22), d(25)).collect()] == [d(22), d(23), d(24), d(25)]
+    assert date_spine(spark, d(25), d(22)).count() == 0
