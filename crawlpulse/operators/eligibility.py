@@ -75,12 +75,36 @@ def comment_identities(snapshots: DataFrame, bound: Column | None = None) -> Dat
     return snapshots.where(cond).select("user", COMMENT_ID, COMMENT_TIME).distinct()
 
 
+def eligible_posts_from(posts: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
+    """(date, user, link, post_time) from post identity rows (user, link, post_time)."""
+    first = first or cfg.first_report_date
+    dates = open_dates(post_created_date(cfg), first, cfg.as_of, cfg.window_days)
+    cond = F.col("user").isNotNull() & F.col("post_time").isNotNull() & created_between("post_time", cfg, first)
+    return (
+        posts.where(cond)
+        .select("user", "link", "post_time")
+        .distinct()
+        .select(F.explode(dates).alias("date"), "user", "link", "post_time")
+    )
+
+
 def eligible_posts(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
     """(date, user, link, post_time): each post on each report date it is open on."""
+    return eligible_posts_from(post_identities(snapshots), cfg, first)
+
+
+def eligible_comments_from(comments: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
+    """(date, user, id, comment time) from comment identity rows (user, id, comment time)."""
     first = first or cfg.first_report_date
-    dates = open_dates(post_created_date(cfg), first, cfg.as_of, cfg.window_days)
-    return post_identities(snapshots, created_between("post_time", cfg, first)).select(
-        F.explode(dates).alias("date"), "user", "link", "post_time"
+    dates = open_dates(comment_created_date(cfg), first, cfg.as_of, cfg.window_days)
+    cond = (
+        F.col("user").isNotNull() & F.col(COMMENT_TIME).isNotNull() & created_between(COMMENT_TIME, cfg, first)
+    )
+    return (
+        comments.where(cond)
+        .select("user", COMMENT_ID, COMMENT_TIME)
+        .distinct()
+        .select(F.explode(dates).alias("date"), "user", COMMENT_ID, COMMENT_TIME)
     )
 
 
@@ -89,49 +113,46 @@ def eligible_comments(snapshots: DataFrame, cfg: ReportConfig, first: dt.date |
 
     Comments are aged by their own creation date, whatever the age of their post.
     """
-    first = first or cfg.first_report_date
-    dates = open_dates(comment_created_date(cfg), first, cfg.as_of, cfg.window_days)
-    return comment_identities(snapshots, created_between(COMMENT_TIME, cfg, first)).select(
-        F.explode(dates).alias("date"), "user", COMMENT_ID, COMMENT_TIME
-    )
+    return eligible_comments_from(comment_identities(snapshots), cfg, first)
 
 
 def gate_open_posts(
-    deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+    deltas: DataFrame, posts: DataFrame, cfg: ReportConfig, first: dt.date | None = None
 ) -> DataFrame:
     """Keep delta rows (with ``date``, ``user``, ``link``) whose post is open on ``date``.
 
-    A semi join on (user, link) with the age condition, so the deltas keep the
+    ``posts`` holds post identity rows (user, link, post_time). A semi join
+    on (user, link) with the age condition, so the deltas keep the
     (user, link) partitioning of the window that produced them and a link
     with several creation times still yields each delta once.
     """
     first = first or cfg.first_report_date
-    posts = post_identities(snapshots, created_between("post_time", cfg, first)).select(
+    ids = posts.where(F.col("post_time").isNotNull() & created_between("post_time", cfg, first)).select(
         F.col("user").alias("_u"), F.col("link").alias("_l"), post_created_date(cfg).alias("_created")
     ).distinct()
-    age = F.datediff(deltas["date"], posts["_created"])
-    cond = (
-        (deltas["user"] == posts["_u"])
-        & (deltas["link"] == posts["_l"])
-        & (age >= 1)
-        & (age <= cfg.window_days)
-    )
-    return deltas.join(posts, cond, "left_semi")
+    age = F.datediff(deltas["date"], ids["_created"])
+    cond = (deltas["user"] == ids["_u"]) & (deltas["link"] == ids["_l"]) & (age >= 1) & (age <= cfg.window_days)
+    return deltas.join(ids, cond, "left_semi")
 
 
 def gate_open_comments(
-    deltas: DataFrame, snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+    deltas: DataFrame, comments: DataFrame, cfg: ReportConfig, first: dt.date | None = None
 ) -> DataFrame:
-    """Keep delta rows (with ``date``, ``user``, comment id) whose comment is open on ``date``."""
+    """Keep delta rows (with ``date``, ``user``, comment id) whose comment is open on ``date``.
+
+    ``comments`` holds comment identity rows (user, id, comment time).
+    """
     first = first or cfg.first_report_date
-    comments = comment_identities(snapshots, created_between(COMMENT_TIME, cfg, first)).select(
+    ids = comments.where(
+        F.col(COMMENT_TIME).isNotNull() & created_between(COMMENT_TIME, cfg, first)
+    ).select(
         F.col("user").alias("_u"), F.col(COMMENT_ID).alias("_id"), comment_created_date(cfg).alias("_created")
     ).distinct()
-    age = F.datediff(deltas["date"], comments["_created"])
+    age = F.datediff(deltas["date"], ids["_created"])
     cond = (
-        (deltas["user"] == comments["_u"])
-        & (deltas[COMMENT_ID] == comments["_id"])
+        (deltas["user"] == ids["_u"])
+        & (deltas[COMMENT_ID] == ids["_id"])
         & (age >= 1)
         & (age <= cfg.window_days)
     )
-    return deltas.join(comments, cond, "left_semi")
+    return deltas.join(ids, cond, "left_semi")

@@ -17,10 +17,12 @@ from crawlpulse.config import ReportConfig
 from crawlpulse.functions import hour_bucket, local_date
 from crawlpulse.operators.deltas import counter_delta
 from crawlpulse.operators.eligibility import (
-    eligible_comments,
-    eligible_posts,
+    comment_identities,
+    eligible_comments_from,
+    eligible_posts_from,
     gate_open_comments,
     gate_open_posts,
+    post_identities,
 )
 from crawlpulse.operators.latest import earliest_first, latest_per_bucket
 from crawlpulse.operators.observations import (
@@ -46,24 +48,27 @@ def _not_null(*cols: str):
 # ---------------------------------------------------------------- available score
 
 
-def available_score(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
-    """(date, user, w, c, s): posts and own comments open per report date and account.
+def available_score_from(
+    posts: DataFrame, comments: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+) -> DataFrame:
+    """(date, user, w, c, s) from post and comment identity rows.
 
     ``s = post_weight * w + comment_weight * c``. Posts and comments are
     tagged and unioned, then counted in one aggregation.
     """
-    posts = eligible_posts(snapshots, cfg, first).select(
-        "date", "user", F.lit(1).alias("_p"), F.lit(0).alias("_c")
-    )
-    comments = eligible_comments(snapshots, cfg, first).select(
-        "date", "user", F.lit(0).alias("_p"), F.lit(1).alias("_c")
-    )
-    counts = posts.unionByName(comments).groupBy("date", "user").agg(
+    p = eligible_posts_from(posts, cfg, first).select("date", "user", F.lit(1).alias("_p"), F.lit(0).alias("_c"))
+    c = eligible_comments_from(comments, cfg, first).select("date", "user", F.lit(0).alias("_p"), F.lit(1).alias("_c"))
+    counts = p.unionByName(c).groupBy("date", "user").agg(
         F.sum("_p").cast("bigint").alias("w"), F.sum("_c").cast("bigint").alias("c")
     )
     return counts.withColumn("s", F.col("w") * cfg.post_weight + F.col("c") * cfg.comment_weight)
 
 
+def available_score(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
+    """(date, user, w, c, s): posts and own comments open per report date and account."""
+    return available_score_from(post_identities(snapshots), comment_identities(snapshots), cfg, first)
+
+
 def available_score_wide(snapshots: DataFrame, cfg: ReportConfig, accounts: list[str]) -> DataFrame:
     """The dashboard table: date as text and w_/c_/s_ columns per charted account."""
     long = available_score(snapshots, cfg)
@@ -71,25 +76,51 @@ def available_score_wide(snapshots: DataFrame, cfg: ReportConfig, accounts: list
     return wide.select(F.date_format("date", "yyyy-MM-dd").alias("date"), *[c for c in wide.columns if c != "date"])
 
 
-# ---------------------------------------------------------------- daily growth
+# ---------------------------------------------------------------- last observation per day or hour
 
+_POST_ORDER = ("crawler_time", "like", "comment", "forward")
+_COMMENT_ORDER = ("crawler_time", "child_comment_like", "child_comment_reply")
 
-def daily_post_deltas(snapshots: DataFrame) -> DataFrame:
-    """(date, user, link, like, comment, forward): day-over-day post growth over all history.
 
-    Per (user, link, local crawl date) the last observation is kept (latest
-    crawl, then greatest counters, then earliest creation time). Its growth
-    is its value on the post's local creation date, else its value minus the
-    previous kept day's. Rows with no growth value (a first crawl after the
-    creation date) are dropped. No report-date or eligibility filter.
+def post_kept(snapshots: DataFrame, bucket: str) -> DataFrame:
+    """Last complete post observation per (user, link, ``bucket``), ``bucket`` being ``date`` or ``hour``.
+
+    Latest crawl, then greatest counters, then earliest creation time. The
+    output also carries the local crawl ``date``.
     """
     obs = post_observations(snapshots).withColumn("date", local_date("crawler_time"))
-    kept = latest_per_bucket(
-        obs,
-        ["user", "link", "date"],
-        [F.col("crawler_time"), F.col("like"), F.col("comment"), F.col("forward"), earliest_first("post_time")],
-        ["crawler_time", "post_time", *POST_METRICS],
-    )
+    if bucket == "hour":
+        obs = obs.withColumn("hour", hour_bucket("crawler_time"))
+    keys = ["user", "link", bucket]
+    payload = ["crawler_time", "post_time", *POST_METRICS] + (["date"] if bucket == "hour" else [])
+    order = [F.col(c) for c in _POST_ORDER] + [earliest_first("post_time")]
+    return latest_per_bucket(obs, keys, order, payload)
+
+
+def comment_kept(snapshots: DataFrame, bucket: str) -> DataFrame:
+    """Last own-comment observation per (user, id, ``bucket``): latest crawl, then like, then reply.
+
+    A missing reply reads as 0. Among full ties the earliest non-null comment
+    time is kept. The output also carries the local crawl ``date``.
+    """
+    obs = comment_observations(snapshots).withColumn("date", local_date("crawler_time"))
+    if bucket == "hour":
+        obs = obs.withColumn("hour", hour_bucket("crawler_time"))
+    keys = ["user", COMMENT_ID, bucket]
+    payload = ["crawler_time", COMMENT_TIME, *COMMENT_METRICS] + (["date"] if bucket == "hour" else [])
+    order = [F.col(c) for c in _COMMENT_ORDER] + [earliest_first(COMMENT_TIME)]
+    return latest_per_bucket(obs, keys, order, payload)
+
+
+# ---------------------------------------------------------------- daily growth
+
+
+def daily_post_deltas_from(kept: DataFrame) -> DataFrame:
+    """(date, user, link, like, comment, forward) from the last observation of each post and day.
+
+    Growth is the day's value on the post's local creation date, else its
+    value minus the previous kept day's; rows with neither are dropped.
+    """
     deltas = counter_delta(
         kept,
         ["user", "link"],
@@ -100,27 +131,34 @@ def daily_post_deltas(snapshots: DataFrame) -> DataFrame:
     return deltas.where(_not_null(*POST_METRICS)).select("date", "user", "link", *POST_METRICS)
 
 
+def daily_post_deltas(snapshots: DataFrame) -> DataFrame:
+    """(date, user, link, like, comment, forward): day-over-day post growth over all history.
+
+    No report-date or eligibility filter.
+    """
+    return daily_post_deltas_from(post_kept(snapshots, "date"))
+
+
+def daily_post_increase_from(
+    kept: DataFrame, posts: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+) -> DataFrame:
+    """(date, link, user, like, comment, forward) from daily kept observations and post identities."""
+    first = first or cfg.first_report_date
+    deltas = daily_post_deltas_from(kept).where(F.col("date").between(F.lit(first), F.lit(cfg.as_of)))
+    return gate_open_posts(deltas, posts, cfg, first).select("date", "link", "user", *POST_METRICS)
+
+
 def daily_post_increase(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
     """(date, link, user, like, comment, forward): daily growth of posts open on that date."""
-    first = first or cfg.first_report_date
-    deltas = daily_post_deltas(snapshots).where(F.col("date").between(F.lit(first), F.lit(cfg.as_of)))
-    gated = gate_open_posts(deltas, snapshots, cfg, first)
-    return gated.select("date", "link", "user", *POST_METRICS)
+    return daily_post_increase_from(post_kept(snapshots, "date"), post_identities(snapshots), cfg, first)
 
 
-def daily_comment_deltas(snapshots: DataFrame) -> DataFrame:
-    """(date, user, id, like, reply): day-over-day own-comment growth over all history.
+def daily_comment_deltas_from(kept: DataFrame) -> DataFrame:
+    """(date, user, id, like, reply) from the last observation of each own comment and day.
 
-    Like ``daily_post_deltas`` with the comment's local creation date; rows
-    with no comment time are dropped after serving as a baseline.
+    Like posts, with the comment's local creation date; rows with no comment
+    time are dropped after serving as a baseline.
     """
-    obs = comment_observations(snapshots).withColumn("date", local_date("crawler_time"))
-    kept = latest_per_bucket(
-        obs,
-        ["user", COMMENT_ID, "date"],
-        [F.col("crawler_time"), F.col("child_comment_like"), F.col("child_comment_reply"), earliest_first(COMMENT_TIME)],
-        ["crawler_time", COMMENT_TIME, *COMMENT_METRICS],
-    )
     deltas = counter_delta(
         kept,
         ["user", COMMENT_ID],
@@ -132,12 +170,23 @@ def daily_comment_deltas(snapshots: DataFrame) -> DataFrame:
     return deltas.where(cond).select("date", "user", COMMENT_ID, *COMMENT_METRICS)
 
 
+def daily_comment_deltas(snapshots: DataFrame) -> DataFrame:
+    """(date, user, id, like, reply): day-over-day own-comment growth over all history."""
+    return daily_comment_deltas_from(comment_kept(snapshots, "date"))
+
+
+def daily_comment_increase_from(
+    kept: DataFrame, comments: DataFrame, cfg: ReportConfig, first: dt.date | None = None
+) -> DataFrame:
+    """(date, id, user, like, reply) from daily kept observations and comment identities."""
+    first = first or cfg.first_report_date
+    deltas = daily_comment_deltas_from(kept).where(F.col("date").between(F.lit(first), F.lit(cfg.as_of)))
+    return gate_open_comments(deltas, comments, cfg, first).select("date", COMMENT_ID, "user", *COMMENT_METRICS)
+
+
 def daily_comment_increase(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | None = None) -> DataFrame:
     """(date, id, user, like, reply): daily growth of own comments open on that date."""
-    first = first or cfg.first_report_date
-    deltas = daily_comment_deltas(snapshots).where(F.col("date").between(F.lit(first), F.lit(cfg.as_of)))
-    gated = gate_open_comments(deltas, snapshots, cfg, first)
-    return gated.select("date", COMMENT_ID, "user", *COMMENT_METRICS)
+    return daily_comment_increase_from(comment_kept(snapshots, "date"), comment_identities(snapshots), cfg, first)
 
 
 def _engagement_parts(post_rows: DataFrame, comment_rows: DataFrame, bucket: str) -> DataFrame:
@@ -164,6 +213,16 @@ def daily_engagement(snapshots: DataFrame, cfg: ReportConfig, first: dt.date | N
     return daily_engagement_breakdown(snapshots, cfg, first).select("date", "user", "score")
 
 
+def daily_engagement_from(
+    post_day: DataFrame, comment_day: DataFrame, posts: DataFrame, comments: DataFrame, cfg: ReportConfig
+) -> DataFrame:
+    """(date, user, score) from daily kept observations and identities, as maintained by a stream."""
+    parts = _engagement_parts(
+        daily_post_increase_from(post_day, posts, cfg), daily_comment_increase_from(comment_day, comments, cfg), "date"
+    )
+    return parts.select("date", "user", "score")
+
+
 def daily_engagement_wide(snapshots: DataFrame, cfg: ReportConfig, accounts: list[str]) -> DataFrame:
     """One row per date, one score column per charted account."""
     return pivot_accounts(daily_engagement(snapshots, cfg), "date", ["score"], accounts, names="{account}")
@@ -181,41 +240,32 @@ def _recent(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
     return snapshots.where(F.col("crawl_date") >= F.lit(cfg.recent_start))
 
 
-def hourly_post_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """(date, hour, link, user, like, comment, forward): hour-over-hour growth of open posts.
+def hourly_post_increase_from(kept: DataFrame, posts: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(date, hour, link, user, like, comment, forward) from hourly kept observations and post identities.
 
-    Recent crawls only (from ``as_of - recent_days``), so the first recent
-    hour of a post has no baseline; there is no creation-day rule.
+    Only hours crawled from ``as_of - recent_days`` on take part, so the first
+    recent hour of a post has no baseline; there is no creation-day rule.
     """
-    obs = post_observations(_recent(snapshots, cfg)).withColumn("hour", hour_bucket("crawler_time"))
-    kept = latest_per_bucket(
-        obs,
-        ["user", "link", "hour"],
-        [F.col("crawler_time"), F.col("like"), F.col("comment"), F.col("forward"), earliest_first("post_time")],
-        ["crawler_time", "post_time", *POST_METRICS],
-    )
-    deltas = counter_delta(kept, ["user", "link"], ["hour"], POST_METRICS)
-    deltas = deltas.where(_not_null(*POST_METRICS)).withColumn("date", local_date("crawler_time"))
+    recent = kept.where(F.col("date") >= F.lit(cfg.recent_start))
+    deltas = counter_delta(recent, ["user", "link"], ["hour"], POST_METRICS)
+    deltas = deltas.where(_not_null(*POST_METRICS))
     deltas = deltas.where(F.col("date").between(F.lit(cfg.first_report_date), F.lit(cfg.as_of)))
-    gated = gate_open_posts(deltas, snapshots, cfg)
-    return gated.select("date", "hour", "link", "user", *POST_METRICS)
+    return gate_open_posts(deltas, posts, cfg).select("date", "hour", "link", "user", *POST_METRICS)
 
 
-def hourly_comment_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """(date, hour, id, user, like, reply): hour-over-hour growth of open own comments.
+def hourly_post_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(date, hour, link, user, like, comment, forward): hour-over-hour growth of open posts."""
+    return hourly_post_increase_from(post_kept(_recent(snapshots, cfg), "hour"), post_identities(snapshots), cfg)
+
 
-    Recent crawls only; the comment's local creation date keeps its raw value.
+def hourly_comment_increase_from(kept: DataFrame, comments: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(date, hour, id, user, like, reply) from hourly kept observations and comment identities.
+
+    Recent hours only; the comment's local creation date keeps its raw value.
     """
-    obs = comment_observations(_recent(snapshots, cfg)).withColumn("hour", hour_bucket("crawler_time"))
-    kept = latest_per_bucket(
-        obs,
-        ["user", COMMENT_ID, "hour"],
-        [F.col("crawler_time"), F.col("child_comment_like"), F.col("child_comment_reply"), earliest_first(COMMENT_TIME)],
-        ["crawler_time", COMMENT_TIME, *COMMENT_METRICS],
-    )
-    kept = kept.withColumn("date", local_date("crawler_time"))
+    recent = kept.where(F.col("date") >= F.lit(cfg.recent_start))
     deltas = counter_delta(
-        kept,
+        recent,
         ["user", COMMENT_ID],
         ["hour"],
         COMMENT_METRICS,
@@ -223,8 +273,13 @@ def hourly_comment_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFram
     )
     deltas = deltas.where(_not_null(*COMMENT_METRICS, COMMENT_TIME))
     deltas = deltas.where(F.col("date").between(F.lit(cfg.first_report_date), F.lit(cfg.as_of)))
-    gated = gate_open_comments(deltas, snapshots, cfg)
-    return gated.select("date", "hour", COMMENT_ID, "user", *COMMENT_METRICS)
+    return gate_open_comments(deltas, comments, cfg).select("date", "hour", COMMENT_ID, "user", *COMMENT_METRICS)
+
+
+def hourly_comment_increase(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(date, hour, id, user, like, reply): hour-over-hour growth of open own comments."""
+    kept = comment_kept(_recent(snapshots, cfg), "hour")
+    return hourly_comment_increase_from(kept, comment_identities(snapshots), cfg)
 
 
 def hourly_engagement_breakdown(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -237,6 +292,16 @@ def hourly_engagement(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
     return hourly_engagement_breakdown(snapshots, cfg).select("hour", "user", "score")
 
 
+def hourly_engagement_from(
+    post_hour: DataFrame, comment_hour: DataFrame, posts: DataFrame, comments: DataFrame, cfg: ReportConfig
+) -> DataFrame:
+    """(hour, user, score) from hourly kept observations and identities, as maintained by a stream."""
+    parts = _engagement_parts(
+        hourly_post_increase_from(post_hour, posts, cfg), hourly_comment_increase_from(comment_hour, comments, cfg), "hour"
+    )
+    return parts.select("hour", "user", "score")
+
+
 def hourly_engagement_wide(snapshots: DataFrame, cfg: ReportConfig, accounts: list[str]) -> DataFrame:
     """One row per hour, one score column per charted account."""
     return pivot_accounts(hourly_engagement(snapshots, cfg), "hour", ["score"], accounts, names="{account}")
