@@ -1,8 +1,11 @@
 """Entry points: each job reads the tables it needs from a folder of Parquet tables.
 
 Every function takes ``(spark, data_dir)`` plus optional settings and returns
-a lazy DataFrame; nothing is collected. Without ``as_of`` a job reports as of
-the latest local crawl date found in the snapshots, the dataset's "today".
+a lazy DataFrame. The only values brought to the driver are the crawl date
+span and the short list of charted accounts. Without ``as_of`` a job reports
+as of the latest local crawl date found in the snapshots, the dataset's
+"today". Jobs that write tables write under ``out_dir``, by default a
+``crawlpulse`` folder in the session's warehouse.
 """
 
 from __future__ import annotations
@@ -62,11 +65,13 @@ def _setup(spark: SparkSession, data_dir: str, as_of, **settings):
 
 
 def eligible_posts(spark, data_dir, as_of=None):
+    """Posts open for interaction on each report date (created in the 30 days before it, aged by UTC date)."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return eligibility.eligible_posts(snaps, cfg).select("date", "user", "link", "post_time")
 
 
 def eligible_comments(spark, data_dir, as_of=None):
+    """Own comments open for interaction on each report date (aged by their local creation date)."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return eligibility.eligible_comments(snaps, cfg).select(
         "date", "user", "child_comment_comment_id", "child_comment_comment_time"
@@ -74,21 +79,25 @@ def eligible_comments(spark, data_dir, as_of=None):
 
 
 def available_score(spark, data_dir, as_of=None):
+    """Posts (w) and own comments (c) open per report date and account, scored s = 3w + 2c."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.available_score(snaps, cfg)
 
 
 def available_score_local_aging(spark, data_dir, as_of=None):
+    """The available score with posts aged by their local creation date instead of UTC."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.available_score(snaps, cfg.with_(post_age_zone=cfg.local_zone))
 
 
 def available_score_wide(spark, data_dir, as_of=None):
+    """The available score as the dashboard table: one row per date, w_/c_/s_ columns per charted account."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.available_score_wide(snaps, cfg, charted_accounts(spark, data_dir))
 
 
 def available_score_history(spark, data_dir, as_of=None):
+    """The available score for every date of the crawl span, not only the 31 report dates."""
     snaps = load_snapshots(spark, data_dir)
     first, last = crawl_span(snaps)
     cfg = ReportConfig(as_of=as_of or last, first_report=first)
@@ -99,35 +108,42 @@ def available_score_history(spark, data_dir, as_of=None):
 
 
 def daily_post_deltas(spark, data_dir):
+    """Every post's day-over-day counter growth over all history, before report-date and eligibility filters."""
     return summaries.daily_post_deltas(load_snapshots(spark, data_dir))
 
 
 def daily_post_increase(spark, data_dir, as_of=None):
+    """Daily like, comment and repost growth of each post open on the report date."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.daily_post_increase(snaps, cfg)
 
 
 def daily_comment_increase(spark, data_dir, as_of=None):
+    """Daily like and reply growth of each own comment open on the report date."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.daily_comment_increase(snaps, cfg)
 
 
 def daily_engagement(spark, data_dir, as_of=None):
+    """Engagement gained per report date and account: the five growth parts summed."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.daily_engagement(snaps, cfg)
 
 
 def daily_engagement_breakdown(spark, data_dir, as_of=None):
+    """Daily engagement per account split into post likes, comments, reposts, comment likes and replies."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.daily_engagement_breakdown(snaps, cfg)
 
 
 def daily_engagement_wide(spark, data_dir, as_of=None):
+    """Daily engagement as charted: one row per date, one score column per charted account."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.daily_engagement_wide(snaps, cfg, charted_accounts(spark, data_dir))
 
 
 def daily_engagement_history(spark, data_dir, as_of=None):
+    """Daily engagement for every date of the crawl span, as each day's report would have shown it."""
     snaps = load_snapshots(spark, data_dir)
     first, last = crawl_span(snaps)
     cfg = ReportConfig(as_of=as_of or last, first_report=first)
@@ -135,31 +151,37 @@ def daily_engagement_history(spark, data_dir, as_of=None):
 
 
 def daily_engagement_rolling_7d(spark, data_dir, as_of=None):
+    """Engagement per account over the seven days ending each report date."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.daily_engagement_rolling(snaps, cfg, days=7)
 
 
 def hourly_post_increase(spark, data_dir, as_of=None):
+    """Hour-over-hour growth of open posts over the recent eight days."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.hourly_post_increase(snaps, cfg)
 
 
 def hourly_comment_increase(spark, data_dir, as_of=None):
+    """Hour-over-hour growth of open own comments over the recent eight days."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.hourly_comment_increase(snaps, cfg)
 
 
 def hourly_engagement(spark, data_dir, as_of=None):
+    """Engagement gained per crawl hour and account over the recent eight days."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.hourly_engagement(snaps, cfg)
 
 
 def hourly_engagement_breakdown(spark, data_dir, as_of=None):
+    """Hourly engagement per account split into its five parts."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.hourly_engagement_breakdown(snaps, cfg)
 
 
 def hourly_engagement_wide(spark, data_dir, as_of=None):
+    """Hourly engagement as charted: one row per hour, one score column per charted account."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return summaries.hourly_engagement_wide(snaps, cfg, charted_accounts(spark, data_dir))
 
@@ -172,56 +194,67 @@ def _selections(spark, data_dir):
 
 
 def post_series(spark, data_dir, as_of=None):
+    """Every post's recent cumulative like, comment and repost counts at each crawl."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.post_series(snaps, cfg)
 
 
 def post_rate(spark, data_dir, as_of=None):
+    """Every post's per-minute like, comment and repost growth between successive recent crawls."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.post_rate(snaps, cfg)
 
 
 def comment_l1_series(spark, data_dir, as_of=None):
+    """Recent like and reply totals of each top-level comment, labelled per post, in long form."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.comment_series(snaps, cfg, level=1)
 
 
 def comment_l1_rate(spark, data_dir, as_of=None):
+    """Per-minute like and reply growth of each recent top-level comment, in long form."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.comment_rate(snaps, cfg, level=1)
 
 
 def comment_l2_series(spark, data_dir, as_of=None):
+    """Recent like totals of each nested comment, labelled per post."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.comment_series(snaps, cfg, level=2)
 
 
 def comment_l2_rate(spark, data_dir, as_of=None):
+    """Per-minute like growth of each recent nested comment."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.comment_rate(snaps, cfg, level=2)
 
 
 def comment_labels(spark, data_dir, as_of=None):
+    """The chart label (comment1, comment2, ...) of each post's recent top-level comments."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return drilldown.comment_labels(snaps, cfg)
 
 
 def selection_post_series(spark, data_dir, recent_days=7):
+    """For each dashboard selection, the selected post's counters over the eight days up to its report date."""
     snaps = load_snapshots(spark, data_dir)
     return drilldown.selection_post_series(snaps, _selections(spark, data_dir), recent_days)
 
 
 def selection_post_rate(spark, data_dir, recent_days=7):
+    """For each dashboard selection, the selected post's per-minute growth over its recent crawls."""
     snaps = load_snapshots(spark, data_dir)
     return drilldown.selection_post_rate(snaps, _selections(spark, data_dir), recent_days)
 
 
 def selection_comment_l1_rate(spark, data_dir, recent_days=7):
+    """For each dashboard selection, the per-minute growth of the post's recent top-level comments."""
     snaps = load_snapshots(spark, data_dir)
     return drilldown.selection_comment_l1_rate(snaps, _selections(spark, data_dir), recent_days)
 
 
 def selection_overview(spark, data_dir):
+    """For each dashboard selection, the post's links, comment counts by level and summary line."""
     snaps = load_snapshots(spark, data_dir)
     return lookups.selection_overview(snaps, _selections(spark, data_dir))
 
@@ -230,28 +263,34 @@ def selection_overview(spark, data_dir):
 
 
 def list_accounts(spark, data_dir):
+    """Every account code in the history, for the account picker."""
     return lookups.list_accounts(load_snapshots(spark, data_dir))
 
 
 def active_posts(spark, data_dir, as_of=None):
+    """Each account's posts crawled on the report date, for the post picker."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return lookups.active_posts(snaps, cfg)
 
 
 def default_post(spark, data_dir, as_of=None):
+    """Each account's preselected post: the earliest-created one crawled on the report date."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return lookups.default_post(snaps, cfg)
 
 
 def post_links(spark, data_dir):
+    """The distinct URLs seen for each post key (account, creation time)."""
     return lookups.post_links(load_snapshots(spark, data_dir))
 
 
 def comment_level_counts(spark, data_dir):
+    """Distinct own comments of each post per level over all history."""
     return lookups.comment_level_counts(load_snapshots(spark, data_dir))
 
 
 def comment_summary(spark, data_dir):
+    """The one-line comment summary shown beside each post."""
     return lookups.comment_summary(load_snapshots(spark, data_dir))
 
 
@@ -259,74 +298,92 @@ def comment_summary(spark, data_dir):
 
 
 def post_dimension(spark, data_dir):
+    """One row per post identity with its first and last crawl and number of crawls."""
     return quality.post_dimension(load_snapshots(spark, data_dir))
 
 
 def comment_dimension(spark, data_dir):
+    """One row per own comment identity with its link, level, time and first crawl."""
     return quality.comment_dimension(load_snapshots(spark, data_dir))
 
 
 def post_observations(spark, data_dir):
+    """Every distinct complete set of post counters seen at a crawl."""
     return observations.post_observations(load_snapshots(spark, data_dir))
 
 
 def post_counter_deltas(spark, data_dir):
+    """Every post's counter changes between consecutive crawls over all history."""
     return growth.post_counter_deltas(load_snapshots(spark, data_dir))
 
 
 def comment_counter_deltas(spark, data_dir):
+    """Every own comment's like and reply changes between consecutive crawls."""
     return growth.comment_counter_deltas(load_snapshots(spark, data_dir))
 
 
 def comment_growth_summary(spark, data_dir):
+    """Each own comment's first-to-last like and reply growth over all history."""
     return growth.comment_growth_summary(load_snapshots(spark, data_dir))
 
 
 def post_first_day_growth(spark, data_dir):
+    """Each post's counters at the last crawl of its creation day: what it gained on its first day."""
     return growth.post_first_day_growth(load_snapshots(spark, data_dir))
 
 
 def post_growth_summary(spark, data_dir):
+    """Each post's first-to-last like, comment and repost growth over all history."""
     return growth.post_growth_summary(load_snapshots(spark, data_dir))
 
 
 def negative_growth_events(spark, data_dir):
+    """Every consecutive-crawl drop of a cumulative counter (deleted likes, comments, reposts, replies)."""
     return growth.negative_growth_events(load_snapshots(spark, data_dir))
 
 
 def daily_latest_post_counters(spark, data_dir):
+    """Each post's counters at its last crawl of every local day."""
     return growth.daily_latest_post_counters(load_snapshots(spark, data_dir))
 
 
 def hourly_latest_comment_counters(spark, data_dir):
+    """Each own comment's counters at its last crawl of every hour."""
     return growth.hourly_latest_comment_counters(load_snapshots(spark, data_dir))
 
 
 def post_crawl_gaps(spark, data_dir):
+    """How regularly each post was crawled: crawls and the longest gap between them."""
     return quality.post_crawl_gaps(load_snapshots(spark, data_dir))
 
 
 def conflicting_post_counters(spark, data_dir):
+    """Crawls that report one post with more than one set of counters."""
     return quality.conflicting_post_counters(load_snapshots(spark, data_dir))
 
 
 def links_with_many_creation_times(spark, data_dir):
+    """Links recorded with more than one creation time."""
     return quality.links_with_many_creation_times(load_snapshots(spark, data_dir))
 
 
 def posts_sharing_key(spark, data_dir):
+    """Account and creation-time pairs shared by more than one link."""
     return quality.posts_sharing_key(load_snapshots(spark, data_dir))
 
 
 def crawl_coverage_hourly(spark, data_dir):
+    """Rows, posts and comments recorded per crawl hour, to spot collection gaps."""
     return quality.crawl_coverage_hourly(load_snapshots(spark, data_dir))
 
 
 def account_daily_activity(spark, data_dir):
+    """Posts, comments and crawls recorded per account and local crawl day."""
     return quality.account_daily_activity(load_snapshots(spark, data_dir))
 
 
 def approx_daily_comments_seen(spark, data_dir):
+    """HyperLogLog estimate of distinct own comments per account and crawl day."""
     return quality.approx_daily_comments_seen(load_snapshots(spark, data_dir))
 
 
@@ -335,14 +392,17 @@ def _raw(spark, data_dir):
 
 
 def parse_failures(spark, data_dir):
+    """For each parsed raw column, how many values are present and how many fail to parse."""
     return quality.parse_failures(_raw(spark, data_dir))
 
 
 def account_code_map(spark, data_dir):
+    """Every raw display name with its account code, exposing names that collide or vanish."""
     return quality.account_code_map(_raw(spark, data_dir))
 
 
 def repeated_raw_rows(spark, data_dir):
+    """Raw rows written more than once, with their copy count."""
     return quality.repeated_raw_rows(_raw(spark, data_dir))
 
 
@@ -350,26 +410,31 @@ def repeated_raw_rows(spark, data_dir):
 
 
 def post_daily_engagement(spark, data_dir, as_of=None):
+    """Each post's daily engagement gain: its own growth plus its own comments' growth."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return rankings.post_daily_engagement(snaps, cfg)
 
 
 def top_posts_daily(spark, data_dir, as_of=None):
+    """The three posts with the greatest daily gain per report date and account."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return rankings.top_posts_daily(snaps, cfg)
 
 
 def trending_posts_hourly(spark, data_dir, as_of=None):
+    """The five open posts with the greatest like gain in each recent hour."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return rankings.trending_posts_hourly(snaps, cfg)
 
 
 def account_engagement_totals(spark, data_dir, as_of=None):
+    """Each account's total engagement over the report dates, days with engagement and best day."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return rankings.account_engagement_totals(snaps, cfg)
 
 
 def approx_rate_quantiles(spark, data_dir, as_of=None):
+    """Approximate median and 90th percentile of each account's per-minute like growth."""
     snaps, cfg = _setup(spark, data_dir, as_of)
     return rankings.approx_rate_quantiles(snaps, cfg)
 
@@ -382,14 +447,17 @@ def _lines(spark, data_dir):
 
 
 def late_lines(spark, data_dir):
+    """Per landed crawl file: data lines, readable lines and lines from an earlier day."""
     return files.late_lines(_lines(spark, data_dir))
 
 
 def file_header_report(spark, data_dir):
+    """Per landed crawl file: its header, whether it is standard or complete, and malformed lines."""
     return files.file_header_report(_lines(spark, data_dir))
 
 
 def redelivered_files(spark, data_dir):
+    """Crawl files that landed again as exact copies of an earlier file."""
     return files.redelivered_files(_lines(spark, data_dir))
 
 
