@@ -138,29 +138,54 @@ def _selected(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
     return snapshots.join(wanted, list(POST_KEY), "left_semi")
 
 
-def _join_selections(df: DataFrame, keys: DataFrame, recent_days: int) -> DataFrame:
-    """Each row of a selected post, once per selection of it, cut to that selection's recent crawls."""
+SELECTION_GROUP = ("_sel_user", "_sel_time", "_sel_as_of")
+
+
+def _selection_groups(keys: DataFrame) -> DataFrame:
+    """Distinct (post key, report date) among the selections.
+
+    Selections of one post on one report date show the same series, so the
+    work is done once per group and handed to each selection at the end.
+    """
+    return keys.select(*SELECTION_GROUP).where(F.col("_sel_time").isNotNull()).distinct()
+
+
+def _join_groups(df: DataFrame, groups: DataFrame, recent_days: int) -> DataFrame:
+    """Each row of a selected post, once per (post, report date) group, cut to the group's recent crawls."""
     cond = (
-        (df["user"] == keys["_sel_user"])
-        & (df["post_time"] == keys["_sel_time"])
-        & (local_date(df["crawler_time"]) >= F.date_sub(keys["_sel_as_of"], recent_days))
+        (df["user"] == groups["_sel_user"])
+        & (df["post_time"] == groups["_sel_time"])
+        & (local_date(df["crawler_time"]) >= F.date_sub(groups["_sel_as_of"], recent_days))
+    )
+    return df.join(groups, cond, "inner")
+
+
+def _to_selections(per_group: DataFrame, keys: DataFrame) -> DataFrame:
+    """Hand each group's rows to every selection in the group."""
+    return per_group.join(keys, list(SELECTION_GROUP), "inner")
+
+
+def _group_post_series(snapshots: DataFrame, keys: DataFrame, recent_days: int) -> DataFrame:
+    cols = (*POST_KEY, "crawler_time", *POST_METRICS)
+    obs = _selected(snapshots.where(all_present(*cols)).select(*cols).distinct(), keys)
+    return _join_groups(obs, _selection_groups(keys), recent_days).select(
+        *SELECTION_GROUP, "crawler_time", *POST_METRICS
     )
-    return df.join(keys, cond, "inner")
 
 
 def selection_post_series(snapshots: DataFrame, selections: DataFrame, recent_days: int = 7) -> DataFrame:
     """(selection_id, crawler_time, like, comment, forward): the selected post's recent counters."""
     keys = selection_keys(selections)
-    cols = (*POST_KEY, "crawler_time", *POST_METRICS)
-    obs = _selected(snapshots.where(all_present(*cols)).select(*cols).distinct(), keys)
-    return _join_selections(obs, keys, recent_days).select("selection_id", "crawler_time", *POST_METRICS)
+    series = _group_post_series(snapshots, keys, recent_days)
+    return _to_selections(series, keys).select("selection_id", "crawler_time", *POST_METRICS)
 
 
 def selection_post_rate(snapshots: DataFrame, selections: DataFrame, recent_days: int = 7) -> DataFrame:
     """(selection_id, crawler_time, like, comment, forward): the selected post's per-minute growth."""
-    series = selection_post_series(snapshots, selections, recent_days)
-    rates = rate_per_minute(series, ["selection_id"], ["crawler_time", *POST_METRICS], POST_METRICS)
-    return rates.select("selection_id", "crawler_time", *POST_METRICS)
+    keys = selection_keys(selections)
+    series = _group_post_series(snapshots, keys, recent_days)
+    rates = rate_per_minute(series, list(SELECTION_GROUP), ["crawler_time", *POST_METRICS], POST_METRICS)
+    return _to_selections(rates, keys).select("selection_id", "crawler_time", *POST_METRICS)
 
 
 def selection_comment_l1_rate(snapshots: DataFrame, selections: DataFrame, recent_days: int = 7) -> DataFrame:
@@ -174,8 +199,10 @@ def selection_comment_l1_rate(snapshots: DataFrame, selections: DataFrame, recen
     obs = _selected(
         snapshots.where(cond).select(*POST_KEY, COMMENT_ID, "crawler_time", *L1_METRICS).distinct(), keys
     )
-    per_sel = _join_selections(obs, keys, recent_days).select("selection_id", COMMENT_ID, "crawler_time", *L1_METRICS)
-    rates = rate_per_minute(per_sel, ["selection_id", COMMENT_ID], ["crawler_time", *L1_METRICS], L1_METRICS)
-    labelled = label_comments(rates, ["selection_id"])
-    long = unpivot_actions(labelled, ["selection_id", "crawler_time", "comment"], L1_METRICS, "increase")
-    return long.select("selection_id", "crawler_time", "comment", "action", "increase")
+    per_group = _join_groups(obs, _selection_groups(keys), recent_days).select(
+        *SELECTION_GROUP, COMMENT_ID, "crawler_time", *L1_METRICS
+    )
+    rates = rate_per_minute(per_group, [*SELECTION_GROUP, COMMENT_ID], ["crawler_time", *L1_METRICS], L1_METRICS)
+    labelled = label_comments(rates, list(SELECTION_GROUP))
+    long = unpivot_actions(labelled, [*SELECTION_GROUP, "crawler_time", "comment"], L1_METRICS, "increase")
+    return _to_selections(long, keys).select("selection_id", "crawler_time", "comment", "action", "increase")
