@@ -19,6 +19,7 @@ from crawlpulse.config import ReportConfig
 from crawlpulse.operators import eligibility, observations
 from crawlpulse.plans import drilldown, files, growth, lookups, publish, quality, rankings, summaries
 from crawlpulse.sources.crawl_files import read_crawl_lines
+from crawlpulse.sources.snapshots import clean_snapshots as clean_rows
 from crawlpulse.sources.snapshots import (
     load_snapshots,
     read_clean_snapshots,
@@ -470,10 +471,15 @@ def output_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/crawlpulse"
 
 
+def _clean_for_writing(spark, data_dir):
+    """Clean snapshots to be written once: an unsplit source is spread before parsing, not copied first."""
+    return clean_rows(spread_small_source(read_raw_snapshots(spark, table_path(data_dir, "crawl_rows"))))
+
+
 def clean_snapshots(spark, data_dir, out_dir=None):
     """Write the clean snapshot table partitioned by crawl date; return it as read back."""
     path = f"{(out_dir or output_root(spark)).rstrip('/')}/snapshots"
-    write_clean_snapshots(load_snapshots(spark, data_dir), path)
+    write_clean_snapshots(_clean_for_writing(spark, data_dir), path)
     return read_clean_snapshots(spark, path)
 
 
@@ -486,6 +492,7 @@ def quarantine_rows(spark, data_dir, out_dir=None):
 
 def publish_summaries(spark, data_dir, as_of=None, out_dir=None):
     """Write the summary bundle for ``as_of``; return the manifest of rows written."""
-    snaps, cfg = _setup(spark, data_dir, as_of)
+    snaps = _clean_for_writing(spark, data_dir)
+    cfg = report_config(snaps, as_of)
     out = f"{(out_dir or output_root(spark)).rstrip('/')}/summaries"
     return publish.publish_summaries(spark, snaps, cfg, out)
