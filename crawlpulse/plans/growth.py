@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlpulse.functions import hour_bucket, local_date
+from crawlpulse.functions import local_date
 from crawlpulse.operators.deltas import counter_delta
-from crawlpulse.operators.latest import earliest_first, latest_per_bucket
+from crawlpulse.operators.latest import latest_per_bucket
 from crawlpulse.operators.observations import (
     COMMENT_ID,
     COMMENT_METRICS,
@@ -16,6 +16,7 @@ from crawlpulse.operators.observations import (
     comment_observations,
     post_observations,
 )
+from crawlpulse.plans import summaries
 
 
 def post_crawl_observations(snapshots: DataFrame) -> DataFrame:
@@ -108,25 +109,13 @@ def negative_growth_events(snapshots: DataFrame) -> DataFrame:
 
 def daily_latest_post_counters(snapshots: DataFrame) -> DataFrame:
     """(date, user, link, crawler_time, post_time, counters): the last crawl of each post and local day."""
-    obs = post_observations(snapshots).withColumn("date", local_date("crawler_time"))
-    kept = latest_per_bucket(
-        obs,
-        ["user", "link", "date"],
-        [F.col("crawler_time"), *[F.col(m) for m in POST_METRICS], earliest_first("post_time")],
-        ["crawler_time", "post_time", *POST_METRICS],
-    )
+    kept = summaries.post_kept(snapshots, "date")
     return kept.select("date", "user", "link", "crawler_time", "post_time", *POST_METRICS)
 
 
 def hourly_latest_comment_counters(snapshots: DataFrame) -> DataFrame:
     """(hour, user, id, crawler_time, comment time, like, reply): last observation per comment and hour."""
-    obs = comment_observations(snapshots).withColumn("hour", hour_bucket("crawler_time"))
-    kept = latest_per_bucket(
-        obs,
-        ["user", COMMENT_ID, "hour"],
-        [F.col("crawler_time"), *[F.col(m) for m in COMMENT_METRICS], earliest_first("child_comment_comment_time")],
-        ["crawler_time", "child_comment_comment_time", *COMMENT_METRICS],
-    )
+    kept = summaries.comment_kept(snapshots, "hour")
     return kept.select(
         "hour", "user", COMMENT_ID, "crawler_time", "child_comment_comment_time", *COMMENT_METRICS
     )
