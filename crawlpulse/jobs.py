@@ -434,6 +434,18 @@ def account_engagement_totals(spark, data_dir, as_of=None):
     return rankings.account_engagement_totals(snaps, cfg)
 
 
+def account_hourly_peaks(spark, data_dir, as_of=None):
+    """Each account's crawl hour with the most engagement on every recent date."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.account_hourly_peaks(snaps, cfg)
+
+
+def comment_reply_ratio(spark, data_dir, as_of=None):
+    """Replies gained per like gained on each post's recent top-level comments."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return rankings.comment_reply_ratio(snaps, cfg)
+
+
 def approx_rate_quantiles(spark, data_dir, as_of=None):
     """Approximate median and 90th percentile of each account's per-minute like growth."""
     snaps, cfg = _setup(spark, data_dir, as_of)

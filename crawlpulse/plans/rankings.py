@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlpulse.config import ReportConfig
 from crawlpulse.functions import is_present
+from crawlpulse.functions.timecalc import wall_seconds
 from crawlpulse.operators.observations import COMMENT_ID, COMMENT_METRICS, POST_METRICS
 from crawlpulse.plans import drilldown, summaries
 
@@ -88,3 +89,41 @@ def account_engagement_totals(snapshots: DataFrame, cfg: ReportConfig) -> DataFr
     return agg.select(
         "user", "total_score", "days", F.col("_best.date").alias("best_date"), F.col("_best.score").alias("best_score")
     )
+
+
+def account_hourly_peaks(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(date, user, peak_hour, peak_score, hours): each account's busiest crawl hour per recent date.
+
+    From hourly engagement: the hour with the greatest score (the earliest
+    among ties) and the number of hours with engagement, in one aggregation.
+    """
+    hourly = summaries.hourly_engagement(snapshots, cfg).withColumn("date", F.to_date("hour"))
+    best = F.max(F.struct(F.col("score"), (-wall_seconds("hour")).alias("_t"), F.col("hour")))
+    agg = hourly.groupBy("date", "user").agg(best.alias("_best"), F.count(F.lit(1)).alias("hours"))
+    return agg.select(
+        "date", "user", F.col("_best.hour").alias("peak_hour"), F.col("_best.score").alias("peak_score"), "hours"
+    )
+
+
+def comment_reply_ratio(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(user, post_time, comments, like_gain, reply_gain, replies_per_like) for every post's recent top-level comments.
+
+    Each comment's gain is its last recent observation minus its first (in
+    the order of the drill-down rates: crawl time, then like, then reply);
+    a post's gains are their sums. The ratio is null when no like was gained.
+    """
+    obs = drilldown.comment_level_observations(snapshots, 1, drilldown.L1_METRICS, F.lit(cfg.recent_start))
+    order = F.struct("crawler_time", "child_comment_like", "child_comment_reply")
+    per_comment = obs.groupBy(*drilldown.POST_KEY, COMMENT_ID).agg(F.min(order).alias("_a"), F.max(order).alias("_b"))
+    gains = per_comment.select(
+        *drilldown.POST_KEY,
+        (F.col("_b.child_comment_like") - F.col("_a.child_comment_like")).alias("_like"),
+        (F.col("_b.child_comment_reply") - F.col("_a.child_comment_reply")).alias("_reply"),
+    )
+    per_post = gains.groupBy(*drilldown.POST_KEY).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.sum("_like").cast("bigint").alias("like_gain"),
+        F.sum("_reply").cast("bigint").alias("reply_gain"),
+    )
+    ratio = F.when(F.col("like_gain") != 0, F.col("reply_gain") / F.col("like_gain"))
+    return per_post.withColumn("replies_per_like", ratio)

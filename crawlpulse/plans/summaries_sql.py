@@ -343,3 +343,14 @@ GROUP BY "user"
 """,
     _ELIGIBILITY + "," + _DAILY,
 )
+
+ACCOUNT_HOURLY_PEAKS_SQL = with_clean(
+    """
+SELECT CAST(hour AS DATE) AS date, "user", arg_max(hour, (score, -epoch(hour))) AS peak_hour,
+  max(score) AS peak_score, count(*) AS hours
+FROM (SELECT hour, "user", "like" + "comment" + forward + child_comment_like + child_comment_reply AS score
+      FROM hbreakdown)
+GROUP BY ALL
+""",
+    _ALL,
+)
