@@ -157,6 +157,12 @@ def daily_engagement_rolling_7d(spark, data_dir, as_of=None):
     return summaries.daily_engagement_rolling(snaps, cfg, days=7)
 
 
+def account_week_over_week(spark, data_dir, as_of=None):
+    """Each account's engagement over the 7 days ending each report date against the 7 days before."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return summaries.week_over_week(snaps, cfg)
+
+
 def hourly_post_increase(spark, data_dir, as_of=None):
     """Hour-over-hour growth of open posts over the recent eight days."""
     snaps, cfg = _setup(spark, data_dir, as_of)

@@ -327,3 +327,23 @@ def daily_engagement_rolling(
     return spread.groupBy(F.col("_d").alias("date"), "user").agg(
         F.sum("score").cast("bigint").alias("score_7d"), F.count(F.lit(1)).alias("days")
     )
+
+
+def week_over_week(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """(date, user, this_week, last_week, change): engagement of the 7 days ending each report date vs the 7 before.
+
+    Each daily row spreads to the report dates within 13 days after it and is
+    counted in this week (0-6 days back) or last week (7-13 days back); one
+    aggregation sums both. Days without a row add 0.
+    """
+    daily = daily_engagement(snapshots, cfg)
+    hi = F.least(F.date_add("date", 13), F.lit(cfg.as_of))
+    spread = daily.select(
+        F.explode(F.sequence(F.col("date"), hi)).alias("_d"), "date", "user", "score"
+    ).where(F.col("_d") >= F.lit(cfg.first_report_date))
+    recent = F.datediff(F.col("_d"), F.col("date")) <= 6
+    agg = spread.groupBy(F.col("_d").alias("date"), "user").agg(
+        F.sum(F.when(recent, F.col("score")).otherwise(0)).cast("bigint").alias("this_week"),
+        F.sum(F.when(~recent, F.col("score")).otherwise(0)).cast("bigint").alias("last_week"),
+    )
+    return agg.withColumn("change", F.col("this_week") - F.col("last_week"))

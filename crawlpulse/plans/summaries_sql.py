@@ -354,3 +354,17 @@ GROUP BY ALL
 """,
     _ALL,
 )
+
+ACCOUNT_WEEK_OVER_WEEK_SQL = with_clean(
+    """
+SELECT s.date, e."user",
+  CAST(sum(CASE WHEN s.date - e.date <= 6 THEN e.score ELSE 0 END) AS BIGINT) AS this_week,
+  CAST(sum(CASE WHEN s.date - e.date >= 7 THEN e.score ELSE 0 END) AS BIGINT) AS last_week,
+  CAST(sum(CASE WHEN s.date - e.date <= 6 THEN e.score ELSE -e.score END) AS BIGINT) AS change
+FROM spine s JOIN (
+  SELECT date, "user", "like" + "comment" + forward + child_comment_like + child_comment_reply AS score
+  FROM breakdown) e ON e.date BETWEEN s.date - 13 AND s.date
+GROUP BY s.date, e."user"
+""",
+    _ELIGIBILITY + "," + _DAILY,
+)

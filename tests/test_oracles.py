@@ -76,6 +76,7 @@ CASES = {
     "post_first_day_growth": (jobs.post_first_day_growth, quality_sql.POST_FIRST_DAY_GROWTH_SQL),
     "account_engagement_totals": (jobs.account_engagement_totals, summaries_sql.ACCOUNT_ENGAGEMENT_TOTALS_SQL),
     "account_hourly_peaks": (jobs.account_hourly_peaks, summaries_sql.ACCOUNT_HOURLY_PEAKS_SQL),
+    "account_week_over_week": (jobs.account_week_over_week, summaries_sql.ACCOUNT_WEEK_OVER_WEEK_SQL),
     "comment_reply_ratio": (jobs.comment_reply_ratio, drilldown_sql.COMMENT_REPLY_RATIO_SQL),
     "negative_growth_events": (jobs.negative_growth_events, quality_sql.NEGATIVE_GROWTH_EVENTS_SQL),
     "daily_latest_post_counters": (jobs.daily_latest_post_counters, quality_sql.DAILY_LATEST_POST_COUNTERS_SQL),
