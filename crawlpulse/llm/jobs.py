@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlpulse.llm import decontamination, exact_copies, mixing, simhash, toxicity
+from crawlpulse.llm import decontamination, exact_copies, language, lm_scoring, mixing, repeats, simhash, token_counts, toxicity, warc
+from crawlpulse.llm.storage import new_folder, settled
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +48,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training run of 1.5 times the corpus takes, how often and when, in the order of first use."""
     mixed = mixing.mix(_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language each document's text is written in, learned from the documents whose language is known."""
+    return language.languages(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read them back and tell how each page was stored."""
+    folder = new_folder(spark, "archive")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    page_id = F.regexp_extract(F.get("metadata", F.lit(0)), "page-id: ([^\r]*)", 1).cast("long")
+    stored = warc.captures(warc.read_records(spark, folder)).select(
+        "record_id",
+        page_id.alias("page_id"),
+        F.col("response.type").alias("record_type"),
+        F.col("response.refers_to").alias("refers_to"),
+        F.col("response.payload_bytes").alias("bytes"),
+        F.col("response.payload_sha256").alias("sha256"),
+    )
+    stored = settled(stored)
+    full = stored.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.struct("page_id", "bytes", "sha256").alias("first"))
+    return stored.join(full, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("first.bytes", "bytes").alias("payload_bytes"),
+        F.coalesce("first.sha256", "sha256").alias("payload_digest"),
+        "record_type",
+        F.col("first.page_id").alias("refers_to"),
+    )
+
+
+def token_totals(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a ledger to which all documents are added.
+
+    ``rank_file`` defaults to the 50,000-token vocabulary in the folder ``TOKENIZER_DIR``.
+    """
+    ledger = new_folder(spark, "token-ledger")
+    counted = token_counts.tokens(_table(spark, data_dir, "documents"), rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    token_counts.commit(token_counts.changes(None, counted), ledger, "documents")
+    return token_counts.totals(spark, ledger)
+
+
+def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like those labelled as good, measured against the whole corpus."""
+    good = _table(spark, data_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(docs, F.col("good"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of at least 100 bytes from earlier ones, and what is left without them."""
+    found = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
