@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of the grams that make up the first buckets; a power of two.
@@ -38,8 +38,7 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     """Cut the strings of ``length`` bytes, by where they start, into stretches that share their least gram bucket.
 
     Returns that bucket, the first start and the number of strings of each
-    stretch. Equal strings lie in stretches of the same bucket. A stretch that
-    may hold equal strings itself is returned twice.
+    stretch. Equal strings lie in stretches of the same bucket.
     """
     if len(data) < length:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -52,12 +51,14 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
         least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     counts = np.diff(np.r_[starts, len(least)])
-    bucket = least[starts]
-    # A string can only recur in its stretch if the least gram does.
-    at = np.flatnonzero(np.isin(first, bucket))
-    values, places = np.unique(first[at], return_counts=True)
-    again = np.isin(bucket, values[places > 1])
-    return np.r_[bucket, bucket[again]], np.r_[starts, starts[again]], np.r_[counts, counts[again]]
+    return least[starts], starts, counts
+
+
+def _recurring(data: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Which of a text's stretches may hold equal strings themselves, as the gram that names them recurs."""
+    first = grams(data, GRAM)
+    values, places = np.unique(first[np.isin(first, buckets)], return_counts=True)
+    return np.isin(buckets, values[places > 1])
 
 
 def _bytes(text: str | None) -> bytes:
@@ -65,22 +66,42 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _cut(length: int):
-    """Rows for each document's stretches."""
+    """Rows for each document's stretches.
+
+    Each batch sends one row per bucket to meet those of other batches. Further
+    rows of the bucket are known to be shared: they are dealt out by a number of
+    their own and name their bucket apart, so no bucket gathers in one place.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, buckets, starts, counts = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            none = np.empty(0, np.int64)
+            rows, buckets, starts, counts, again = [none], [none.view(np.uint64)], [none], [none], [none.astype(bool)]
             for row, text in enumerate(batch.column("text")):
                 data = np.frombuffer(_bytes(text.as_py()), np.uint8)
-                for piece in range(0, max(1, len(data) - length + 1), PIECE):
-                    b, s, n = stretches(data[piece : piece + PIECE + length - 1], length)
+                for at in range(0, max(0, len(data) - length + 1), PIECE):
+                    piece = data[at : at + PIECE + length - 1]
+                    b, s, n = stretches(piece, length)
                     buckets.append(b)
-                    starts.append(s + piece)
+                    starts.append(s + at)
                     counts.append(n)
+                    again.append(_recurring(piece, b))
                     rows.append(np.full(len(b), row))
-            ids = batch.column("doc_id").take(pa.array(np.concatenate(rows) if rows else np.empty(0, np.int64)))
+            bucket = np.concatenate(buckets)
+            _, first, which, times = np.unique(bucket, return_index=True, return_inverse=True, return_counts=True)
+            later = np.ones(len(bucket), bool)
+            later[first] = False
+            shared = (times[which] > 1) | np.concatenate(again)
+            dealt = np.where(later, bucket + np.arange(1, len(bucket) + 1).astype(np.uint64) * _A, bucket)
             yield pa.RecordBatch.from_arrays(
-                [ids, *(pa.array(np.concatenate(c).view(np.int64)) for c in (buckets, starts, counts))], ["doc_id", "bucket", "start", "count"]
+                [
+                    batch.column("doc_id").take(pa.array(np.concatenate(rows))),
+                    pa.array(dealt.view(np.int64)),
+                    pa.array(np.concatenate(starts)),
+                    pa.array(np.concatenate(counts)),
+                    pa.array(bucket.view(np.int64), mask=~shared),
+                ],
+                ["doc_id", "dealt", "start", "count", "bucket"],
             )
 
     return run
@@ -179,7 +200,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     those of its start and of a later offset. Each string is filed under the
     least gram bucket inside it, so one entry stands for a stretch of
     neighbouring strings. Only buckets with more than one entry are refined
-    further, by sorting their entries and comparing the strings themselves.
+    further, by sorting their entries and comparing the strings themselves. Of
+    documents with equal texts, only the first is looked at.
 
     Returns ``doc_id``, ``n_bytes``, ``removed`` (spans of bytes), ``kept`` (the
     other bytes joined) and ``kept_sha256``.
@@ -191,16 +213,19 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < GRAM:
         raise ValueError(f"length is at least {GRAM}, not {length}")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
-    entries = texts.mapInArrow(_cut(length), f"doc_id {kind}, bucket long, start long, count long")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("entries")).filter("entries > 1")
+    firsts = docs.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("first")).select("first").distinct()
+    texts = docs.select("doc_id", "text").join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left")
+    texts = texts.select("doc_id", "text", (F.col("first").isNull() & F.col("doc_id").isNotNull()).alias("is_copy"))
+    originals = texts.filter(~F.col("is_copy")).select("doc_id", "text")
+    entries = originals.mapInArrow(_cut(length), f"doc_id {kind}, dealt long, start long, count long, bucket long")
     shared = (
-        entries.join(buckets, "bucket", "left_semi")
+        entries.withColumn("entries", F.count("*").over(Window.partitionBy("dealt")))
+        .filter("entries > 1 OR bucket IS NOT NULL")
         .groupBy(F.col("doc_id").alias("of"))
-        .agg(F.collect_set(F.struct("bucket", "start", "count")).alias("shared"))
+        .agg(F.collect_set(F.struct(F.coalesce("bucket", "dealt").alias("bucket"), "start", "count")).alias("shared"))
     )
     found = (
-        texts.join(shared, F.col("doc_id").eqNullSafe(F.col("of")))
+        originals.join(shared, F.col("doc_id").eqNullSafe(F.col("of")))
         .select("doc_id", "text", "shared")
         .mapInArrow(_copied(length), f"doc_id {kind}, bucket long, start long, data binary")
         .repartition("bucket")
@@ -208,8 +233,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .mapInArrow(_seen_before(length), f"doc_id {kind}, start long, end long")
     )
     spans = found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    size = F.octet_length("text").cast("long")
+    whole = F.when(F.col("is_copy") & (size >= length), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
     return (
         texts.join(spans, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-        .select("doc_id", "text", "spans")
+        .select("doc_id", "text", F.coalesce(whole, "spans").alias("spans"))
         .mapInArrow(_remaining, f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, kept_sha256 string")
     )
