@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: A text with fewer copies than this is never treated as a heavy one.
 LEAST_HEAVY = 1000
+#: Characters at the start of a text by which it is sorted first; splitters hold no more of it.
+HEAD = 64
 
 
 def exact_copies(
@@ -22,7 +24,8 @@ def exact_copies(
 
     Texts are range-partitioned by their normalised bytes at sampled
     splitters and sorted, so equal texts become neighbours and are compared in
-    full. A text with so many copies that it would fill a good part of one
+    full. Splitters hold the start of a text and a hash that tells apart texts
+    with the same start, so the sample stays small however long texts are. A text with so many copies that it would fill a good part of one
     partition is settled before the sort by aggregating within each input
     split; there are at most four such texts per partition.
 
@@ -52,14 +55,15 @@ def exact_copies(
     )
     flagged = rows.join(F.broadcast(settled), "text_sha256", "left")
 
-    equal = Window.partitionBy(content)
+    equal = Window.partitionBy("head", "hash", content)
     compared = (
         flagged.filter(F.col("group_size").isNull())
-        .repartitionByRange(content)
+        .withColumns({"head": F.substring(content, 1, HEAD), "hash": F.xxhash64(content)})
+        .repartitionByRange("head", "hash")
         .withColumn("keep_id", best("doc_id").over(equal))
         .withColumn("group_size", F.count("*").over(equal))
     )
-    return compared.unionByName(flagged.filter(F.col("group_size").isNotNull())).select(
+    return compared.drop("head", "hash").unionByName(flagged.filter(F.col("group_size").isNotNull())).select(
         "doc_id",
         "keep_id",
         "group_size",
