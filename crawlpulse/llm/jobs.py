@@ -47,7 +47,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training run of 1.5 times the corpus takes, how often and when, in the order of first use."""
     mixed = mixing.mix(_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
