@@ -92,7 +92,8 @@ def phrases(texts: list[bytes], table: np.ndarray, codes: np.ndarray, width: int
         active = len(size) - np.searchsorted(size[::-1], step, side="right")
         c = read[start[:active] + step]
         following = table[state[:active] * width + c]
-        ended = following == 0
+        # The start is only met again after a byte that no learned text has.
+        ended = (following == 0) | (state[:active] == 0)
         if step:
             count[:active] += ended
         state[:active] = np.where(ended, table[c], following)
