@@ -92,9 +92,8 @@ def token_totals(spark: SparkSession, data_dir: str, rank_file: str | None = Non
 
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, measured against the whole corpus."""
-    good = _table(spark, data_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return lm_scoring.cross_entropy_difference(docs, F.col("good"))
+    good = _table(spark, data_dir, "labels").filter("quality = 1")
+    return lm_scoring.cross_entropy_difference(_table(spark, data_dir, "documents"), good)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlpulse.llm.decontamination import words
@@ -84,10 +84,10 @@ def _models(docs: DataFrame, numbers: dict[bytes, int]) -> tuple[np.ndarray, np.
     return models[0], models[1]
 
 
-def cross_entropy_difference(docs: DataFrame, is_target: Column, size: int = VOCABULARY) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, size: int = VOCABULARY) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``) with how like the target documents it reads.
 
-    ``is_target`` marks the documents to learn the target model from; null is no.
+    ``targets`` (``doc_id``) names the documents to learn the target model from.
     The background model learns from all documents. Both use the same ``size``
     words, the corpus's most frequent, and the same smoothing, so their losses
     can be compared word by word.
@@ -103,7 +103,10 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, size: int = VOC
     numbers = vocabulary(docs, size)
     spark = docs.sparkSession.sparkContext
     held = spark.broadcast(numbers)
-    models = spark.broadcast(_models(docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target")), numbers))
+    # The targets grow with the documents, so they are never sent to every task.
+    named = targets.select("doc_id").distinct().withColumn("is_target", F.lit(True)).hint("merge")
+    marked = docs.select("doc_id", "text").join(named, "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    models = spark.broadcast(_models(marked, numbers))
 
     def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         target, background = models.value

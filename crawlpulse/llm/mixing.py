@@ -126,6 +126,6 @@ def mix(
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The taken documents with all their columns, once for each time they are taken, sorted by training position."""
-    places = mixed.select(F.col("doc_id").alias("taken_id"), F.explode("positions").alias("training_position"))
-    taken = docs.join(places, docs["doc_id"] == places["taken_id"]).drop("taken_id")
+    places = mixed.select("doc_id", F.explode("positions").alias("training_position"))
+    taken = docs.drop("training_position").join(places, "doc_id").select(*[c for c in docs.columns if c != "training_position"], "training_position")
     return taken.orderBy("training_position", "doc_id")
