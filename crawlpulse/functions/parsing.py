@@ -38,13 +38,16 @@ def parse_count(c: str | Column, to: str = "bigint") -> Column:
     """A decimal number, truncated toward zero to an integer; junk becomes null.
 
     Surrounding spaces are ignored. Plain integers take the fast integer
-    cast; anything else must match the number grammar and goes through a
-    wide decimal, so fractions and exponents are exact and values outside
-    the integer range become null instead of failing.
+    cast. In other numbers without an exponent, the fraction is cut off as
+    text, however long it is; those with one go through a wide decimal. Values
+    outside the integer range become null instead of failing.
     """
     c = _col(c)
     t = F.trim(c)
-    slow = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)").try_cast(to))
+    whole = F.regexp_extract(t, r"^[+-]?\d*", 0)
+    cut = F.when(whole.isin("", "+", "-"), F.lit(0).cast(to)).otherwise(whole.try_cast(to))
+    scaled = t.try_cast("decimal(38,18)").try_cast(to)
+    slow = F.when(t.rlike(NUMBER_PATTERN), F.when(F.lower(t).contains("e"), scaled).otherwise(cut))
     return F.coalesce(c.try_cast(to), slow)
 
 

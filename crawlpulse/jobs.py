@@ -11,6 +11,7 @@ as of the latest local crawl date found in the snapshots, the dataset's
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,11 @@ from pyspark.sql import functions as F
 from crawlpulse.config import ReportConfig
 from crawlpulse.operators import eligibility, observations
 from crawlpulse.plans import drilldown, files, growth, lookups, publish, quality, rankings, summaries
-from crawlpulse.sources.crawl_files import read_crawl_lines
-from crawlpulse.sources.snapshots import clean_snapshots as clean_rows
+from crawlpulse.sources.crawl_files import bind_lines, clean_crawl_rows, read_crawl_lines
 from crawlpulse.sources.snapshots import (
     load_snapshots,
     read_clean_snapshots,
     read_raw_snapshots,
-    spread_small_source,
     table_path,
     write_clean_snapshots,
 )
@@ -242,22 +241,43 @@ def comment_labels(spark, data_dir, as_of=None):
     return drilldown.comment_labels(snaps, cfg)
 
 
+def _recent_for_selections(spark, data_dir, recent_days):
+    """Snapshots from the first crawl date that any selection looks at on, and the selections."""
+    snaps, selections = load_snapshots(spark, data_dir), _selections(spark, data_dir)
+    first = selections.agg(F.min("as_of")).first()[0]
+    if first is not None:
+        snaps = snaps.where(F.col("crawl_date") >= F.lit(first - dt.timedelta(days=recent_days)))
+    return snaps, selections
+
+
 def selection_post_series(spark, data_dir, recent_days=7):
     """For each dashboard selection, the selected post's counters over the eight days up to its report date."""
-    snaps = load_snapshots(spark, data_dir)
-    return drilldown.selection_post_series(snaps, _selections(spark, data_dir), recent_days)
+    return drilldown.selection_post_series(*_recent_for_selections(spark, data_dir, recent_days), recent_days)
 
 
 def selection_post_rate(spark, data_dir, recent_days=7):
     """For each dashboard selection, the selected post's per-minute growth over its recent crawls."""
-    snaps = load_snapshots(spark, data_dir)
-    return drilldown.selection_post_rate(snaps, _selections(spark, data_dir), recent_days)
+    return drilldown.selection_post_rate(*_recent_for_selections(spark, data_dir, recent_days), recent_days)
+
+
+def selection_comment_l1_series(spark, data_dir, recent_days=7):
+    """For each dashboard selection, the recent likes and replies of the post's top-level comments."""
+    return drilldown.selection_comment_series(*_recent_for_selections(spark, data_dir, recent_days), 1, recent_days)
+
+
+def selection_comment_l2_series(spark, data_dir, recent_days=7):
+    """For each dashboard selection, the recent likes of the post's nested comments."""
+    return drilldown.selection_comment_series(*_recent_for_selections(spark, data_dir, recent_days), 2, recent_days)
 
 
 def selection_comment_l1_rate(spark, data_dir, recent_days=7):
     """For each dashboard selection, the per-minute growth of the post's recent top-level comments."""
-    snaps = load_snapshots(spark, data_dir)
-    return drilldown.selection_comment_l1_rate(snaps, _selections(spark, data_dir), recent_days)
+    return drilldown.selection_comment_rate(*_recent_for_selections(spark, data_dir, recent_days), 1, recent_days)
+
+
+def selection_comment_l2_rate(spark, data_dir, recent_days=7):
+    """For each dashboard selection, the per-minute growth of the post's recent nested comments."""
+    return drilldown.selection_comment_rate(*_recent_for_selections(spark, data_dir, recent_days), 2, recent_days)
 
 
 def selection_overview(spark, data_dir):
@@ -395,7 +415,7 @@ def approx_daily_comments_seen(spark, data_dir):
 
 
 def _raw(spark, data_dir):
-    return spread_small_source(read_raw_snapshots(spark, table_path(data_dir, "crawl_rows")))
+    return read_raw_snapshots(spark, table_path(data_dir, "crawl_rows"))
 
 
 def parse_failures(spark, data_dir):
@@ -465,6 +485,11 @@ def _lines(spark, data_dir):
     return read_crawl_lines(spark, table_path(data_dir, "crawl_files"))
 
 
+def clean_crawl_files(spark, data_dir):
+    """The cleaned rows of all landed crawl files, each read by its own header."""
+    return clean_crawl_rows(bind_lines(_lines(spark, data_dir)))
+
+
 def late_lines(spark, data_dir):
     """Per landed crawl file: data lines, readable lines and lines from an earlier day."""
     return files.late_lines(_lines(spark, data_dir))
@@ -489,28 +514,29 @@ def output_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/crawlpulse"
 
 
-def _clean_for_writing(spark, data_dir):
-    """Clean snapshots to be written once: an unsplit source is spread before parsing, not copied first."""
-    return clean_rows(spread_small_source(read_raw_snapshots(spark, table_path(data_dir, "crawl_rows"))))
+def _output_folder(spark, data_dir, out_dir, name):
+    """Where a job writes table ``name``; without ``out_dir``, each ``data_dir`` has a folder of its own."""
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{(out_dir or f'{output_root(spark)}/{own}').rstrip('/')}/{name}"
 
 
 def clean_snapshots(spark, data_dir, out_dir=None):
     """Write the clean snapshot table partitioned by crawl date; return it as read back."""
-    path = f"{(out_dir or output_root(spark)).rstrip('/')}/snapshots"
-    write_clean_snapshots(_clean_for_writing(spark, data_dir), path)
+    path = _output_folder(spark, data_dir, out_dir, "snapshots")
+    write_clean_snapshots(load_snapshots(spark, data_dir), path)
     return read_clean_snapshots(spark, path)
 
 
 def quarantine_rows(spark, data_dir, out_dir=None):
     """Write raw rows holding unparseable fields to their own table; return it as read back."""
-    path = f"{(out_dir or output_root(spark)).rstrip('/')}/quarantine"
+    path = _output_folder(spark, data_dir, out_dir, "quarantine")
     quality.quarantine_rows(_raw(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def publish_summaries(spark, data_dir, as_of=None, out_dir=None):
     """Write the summary bundle for ``as_of``; return the manifest of rows written."""
-    snaps = _clean_for_writing(spark, data_dir)
+    snaps = load_snapshots(spark, data_dir)
     cfg = report_config(snaps, as_of)
-    out = f"{(out_dir or output_root(spark)).rstrip('/')}/summaries"
+    out = _output_folder(spark, data_dir, out_dir, "summaries")
     return publish.publish_summaries(spark, snaps, cfg, out)

@@ -188,21 +188,37 @@ def selection_post_rate(snapshots: DataFrame, selections: DataFrame, recent_days
     return _to_selections(rates, keys).select("selection_id", "crawler_time", *POST_METRICS)
 
 
-def selection_comment_l1_rate(snapshots: DataFrame, selections: DataFrame, recent_days: int = 7) -> DataFrame:
-    """(selection_id, crawler_time, comment, action, increase): top-level comment growth per selection."""
-    keys = selection_keys(selections)
+def _group_comments(snapshots: DataFrame, keys: DataFrame, level: int, recent_days: int) -> DataFrame:
+    """Distinct recent observations of own comments at ``level`` for each selected post and report date."""
+    metrics = L1_METRICS if level == 1 else L2_METRICS
     cond = (
-        (F.col("child_comment_level") == 1)
+        (F.col("child_comment_level") == level)
         & is_present(F.col(COMMENT_ID))
-        & all_present(*POST_KEY, "crawler_time", *L1_METRICS)
-    )
-    obs = _selected(
-        snapshots.where(cond).select(*POST_KEY, COMMENT_ID, "crawler_time", *L1_METRICS).distinct(), keys
+        & all_present(*POST_KEY, "crawler_time", *metrics)
     )
-    per_group = _join_groups(obs, _selection_groups(keys), recent_days).select(
-        *SELECTION_GROUP, COMMENT_ID, "crawler_time", *L1_METRICS
+    obs = _selected(snapshots.where(cond).select(*POST_KEY, COMMENT_ID, "crawler_time", *metrics).distinct(), keys)
+    return _join_groups(obs, _selection_groups(keys), recent_days).select(
+        *SELECTION_GROUP, COMMENT_ID, "crawler_time", *metrics
     )
-    rates = rate_per_minute(per_group, [*SELECTION_GROUP, COMMENT_ID], ["crawler_time", *L1_METRICS], L1_METRICS)
+
+
+def selection_comment_series(
+    snapshots: DataFrame, selections: DataFrame, level: int, recent_days: int = 7
+) -> DataFrame:
+    """(selection_id, crawler_time, comment, action, value): the selected post's comment totals at ``level``."""
+    keys = selection_keys(selections)
+    labelled = label_comments(_group_comments(snapshots, keys, level, recent_days), list(SELECTION_GROUP))
+    metrics = L1_METRICS if level == 1 else L2_METRICS
+    long = unpivot_actions(labelled, [*SELECTION_GROUP, "crawler_time", "comment"], metrics, "value")
+    return _to_selections(long, keys).select("selection_id", "crawler_time", "comment", "action", "value")
+
+
+def selection_comment_rate(snapshots: DataFrame, selections: DataFrame, level: int, recent_days: int = 7) -> DataFrame:
+    """(selection_id, crawler_time, comment, action, increase): the selected post's comment growth at ``level``."""
+    keys = selection_keys(selections)
+    metrics = L1_METRICS if level == 1 else L2_METRICS
+    per_group = _group_comments(snapshots, keys, level, recent_days)
+    rates = rate_per_minute(per_group, [*SELECTION_GROUP, COMMENT_ID], ["crawler_time", *metrics], metrics)
     labelled = label_comments(rates, list(SELECTION_GROUP))
-    long = unpivot_actions(labelled, [*SELECTION_GROUP, "crawler_time", "comment"], L1_METRICS, "increase")
+    long = unpivot_actions(labelled, [*SELECTION_GROUP, "crawler_time", "comment"], metrics, "increase")
     return _to_selections(long, keys).select("selection_id", "crawler_time", "comment", "action", "increase")

@@ -248,7 +248,7 @@ COMMENT_REPLY_RATIO_SQL = with_clean(
     """
 SELECT "user", post_time, count(*) AS comments, CAST(sum(lk) AS BIGINT) AS like_gain,
   CAST(sum(rp) AS BIGINT) AS reply_gain,
-  CASE WHEN sum(lk) <> 0 THEN sum(rp) / sum(lk) END AS replies_per_like
+  CASE WHEN sum(lk) > 0 THEN sum(rp) / sum(lk) END AS replies_per_like
 FROM (
   SELECT "user", post_time, child_comment_comment_id,
     arg_max(child_comment_like, (crawler_time, child_comment_like, child_comment_reply))

@@ -125,5 +125,5 @@ def comment_reply_ratio(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
         F.sum("_like").cast("bigint").alias("like_gain"),
         F.sum("_reply").cast("bigint").alias("reply_gain"),
     )
-    ratio = F.when(F.col("like_gain") != 0, F.col("reply_gain") / F.col("like_gain"))
+    ratio = F.when(F.col("like_gain") > 0, F.col("reply_gain") / F.col("like_gain"))
     return per_post.withColumn("replies_per_like", ratio)

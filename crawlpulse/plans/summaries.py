@@ -334,9 +334,10 @@ def week_over_week(snapshots: DataFrame, cfg: ReportConfig) -> DataFrame:
 
     Each daily row spreads to the report dates within 13 days after it and is
     counted in this week (0-6 days back) or last week (7-13 days back); one
-    aggregation sums both. Days without a row add 0.
+    aggregation sums both. Days without a row add 0. Engagement is computed
+    from 13 days before the first report date, so its weeks are whole too.
     """
-    daily = daily_engagement(snapshots, cfg)
+    daily = daily_engagement(snapshots, cfg.with_(first_report=cfg.first_report_date - dt.timedelta(days=13)))
     hi = F.least(F.date_add("date", 13), F.lit(cfg.as_of))
     spread = daily.select(
         F.explode(F.sequence(F.col("date"), hi)).alias("_d"), "date", "user", "score"

@@ -364,7 +364,10 @@ SELECT s.date, e."user",
 FROM spine s JOIN (
   SELECT date, "user", "like" + "comment" + forward + child_comment_like + child_comment_reply AS score
   FROM breakdown) e ON e.date BETWEEN s.date - 13 AND s.date
+WHERE s.date >= (SELECT as_of - 30 FROM params)
 GROUP BY s.date, e."user"
 """,
-    _ELIGIBILITY + "," + _DAILY,
+    (_ELIGIBILITY + "," + _DAILY)
+    .replace("generate_series(p.as_of - 30, p.as_of", "generate_series(p.as_of - 43, p.as_of")
+    .replace("BETWEEN params.as_of - 30 AND params.as_of", "BETWEEN params.as_of - 43 AND params.as_of"),
 )

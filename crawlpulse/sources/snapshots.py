@@ -8,7 +8,6 @@ denormalization with distinct projections.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,44 +74,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def is_unsplit_source(df: DataFrame) -> bool:
-    """True when a file source has fewer files than the cluster has cores.
-
-    Such a source (typically one file with one row group) is read by very
-    few tasks, so per-row work placed in its scan stage runs on few cores.
-    """
-    return len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread_small_source(df: DataFrame) -> DataFrame:
-    """Round-robin an unsplit source over every core; large sources are left as they are."""
-    if is_unsplit_source(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 def read_raw_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Raw snapshot rows from Parquet, every field as text, bound by name."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
 
 
-def read_snapshots_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw snapshot rows from CSV files with a header, every field as text.
-
-    Columns are bound by the header's names, whatever their order; comment
-    ids are never inferred as numbers.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", False)
-        .csv(path)
-    )
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
-
-
 def raw_fields_parsed(raw: DataFrame) -> dict[str, F.Column]:
     """The cleaned expression of every parsed raw column, keyed by column name."""
     exprs = {c: parse_local_time(raw[c]) for c in TIME_COLUMNS}
@@ -150,24 +117,8 @@ def clean_snapshots(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def load_snapshots(spark: SparkSession, data_dir: str, table: str = "crawl_rows") -> DataFrame:
-    """Clean snapshots of the raw table ``table`` in ``data_dir``.
-
-    Normally lazy: every query parses the columns it needs inside its own
-    scan, which runs on as many tasks as the source has splits. A source
-    that sits in fewer files than the cluster has cores would be parsed on
-    a few cores, once per branch of the query; when the session names a
-    checkpoint folder, such a source is instead hash-spread over every core,
-    cleaned once and written as Parquet under that folder, and the query
-    reads typed rows from there.
-    """
-    raw = read_raw_snapshots(spark, table_path(data_dir, table))
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder and is_unsplit_source(raw):
-        spread = raw.repartition(spark.sparkContext.defaultParallelism, "crawler_time", "link")
-        path = f"{folder.rstrip('/')}/clean-snapshots-{uuid.uuid4().hex}"
-        clean_snapshots(spread).write.parquet(path)
-        return spark.read.schema(CLEAN_SCHEMA).parquet(path)
-    return clean_snapshots(raw)
+    """Clean snapshots of the raw table ``table`` in ``data_dir``, parsed lazily inside each query's own scan."""
+    return clean_snapshots(read_raw_snapshots(spark, table_path(data_dir, table)))
 
 
 def write_clean_snapshots(snapshots: DataFrame, path: str) -> None:

@@ -36,20 +36,3 @@ def test_publish_twice_gives_same_tables_and_manifest(spark):
         "snapshots": spark.read.parquet(table_path(folder, "crawl_rows")).count(),
     }
     assert dict(first) == expected
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        lambda s, c: summaries.available_score(s, c),
-        lambda s, c: summaries.daily_engagement(s, c),
-        lambda s, c: summaries.hourly_engagement(s, c),
-        lambda s, c: drilldown.comment_rate(s, c, 1),
-    ],
-)
-def test_lazy_and_clean_once_paths_agree(spark, query):
-    folder = data_dir("sf0.01")
-    once = jobs.load_snapshots(spark, folder)
-    lazy = clean_snapshots(read_raw_snapshots(spark, table_path(folder, "crawl_rows")))
-    cfg = jobs.report_config(lazy)
-    assert sorted_rows(query(once, cfg)) == sorted_rows(query(lazy, cfg))

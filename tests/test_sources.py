@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from crawlpulse.sources.crawl_files import read_snapshots_csv
 from crawlpulse.sources.snapshots import (
     RAW_COLUMNS,
     clean_snapshots,
     read_clean_snapshots,
     read_raw_snapshots,
-    read_snapshots_csv,
     table_path,
     write_clean_snapshots,
 )
