@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crawlpulse.config import ReportConfig
 from crawlpulse.operators import eligibility, observations
-from crawlpulse.plans import drilldown, files, growth, lookups, publish, quality, rankings, summaries
+from crawlpulse.plans import drilldown, files, growth, lookups, publish, quality, rankings, revisions, summaries
 from crawlpulse.sources.crawl_files import bind_lines, clean_crawl_rows, read_crawl_lines
 from crawlpulse.sources.snapshots import (
     load_snapshots,
@@ -364,6 +364,11 @@ def post_growth_summary(spark, data_dir):
     return growth.post_growth_summary(load_snapshots(spark, data_dir))
 
 
+def engagement_by_post_age(spark, data_dir):
+    """What each account's posts gain at each age in days, to judge how long a post is worth watching."""
+    return growth.engagement_by_post_age(load_snapshots(spark, data_dir))
+
+
 def negative_growth_events(spark, data_dir):
     """Every consecutive-crawl drop of a cumulative counter (deleted likes, comments, reposts, replies)."""
     return growth.negative_growth_events(load_snapshots(spark, data_dir))
@@ -409,6 +414,12 @@ def account_daily_activity(spark, data_dir):
     return quality.account_daily_activity(load_snapshots(spark, data_dir))
 
 
+def tracked_account_coverage(spark, data_dir, as_of=None):
+    """Whether the crawler has covered every followed account since tracking began."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return quality.tracked_account_coverage(snaps, spark.read.parquet(table_path(data_dir, "tracked_accounts")), cfg.as_of)
+
+
 def approx_daily_comments_seen(spark, data_dir):
     """HyperLogLog estimate of distinct own comments per account and crawl day."""
     return quality.approx_daily_comments_seen(load_snapshots(spark, data_dir))
@@ -490,6 +501,12 @@ def clean_crawl_files(spark, data_dir):
     return clean_crawl_rows(bind_lines(_lines(spark, data_dir)))
 
 
+def daily_engagement_revisions(spark, data_dir, as_of=None):
+    """How far each day's engagement changed after its first full report, as crawl lines landed late."""
+    rows = clean_crawl_rows(bind_lines(_lines(spark, data_dir)), keys=("landed_at",))
+    return revisions.daily_engagement_revisions(rows, report_config(rows, as_of))
+
+
 def late_lines(spark, data_dir):
     """Per landed crawl file: data lines, readable lines and lines from an earlier day."""
     return files.late_lines(_lines(spark, data_dir))
@@ -535,8 +552,21 @@ def quarantine_rows(spark, data_dir, out_dir=None):
 
 
 def publish_summaries(spark, data_dir, as_of=None, out_dir=None):
-    """Write the summary bundle for ``as_of``; return the manifest of rows written."""
-    snaps = load_snapshots(spark, data_dir)
-    cfg = report_config(snaps, as_of)
+    """Write the clean table and the summary bundle for ``as_of``; return the manifest of rows written."""
     out = _output_folder(spark, data_dir, out_dir, "summaries")
-    return publish.publish_summaries(spark, snaps, cfg, out)
+    clean_path = publish.summary_path(out, "snapshots")
+    write_clean_snapshots(load_snapshots(spark, data_dir), clean_path)
+    cfg = report_config(read_clean_snapshots(spark, clean_path), as_of)
+    return publish.publish_summaries(spark, clean_path, cfg, out)
+
+
+def publish_post_pages(spark, data_dir, out_dir=None):
+    """Write the single-post page of every selection as seven tables; return how many rows each selection has in each."""
+    out = _output_folder(spark, data_dir, out_dir, "post_pages")
+    return publish.publish_post_pages(spark, load_snapshots(spark, data_dir), _selections(spark, data_dir), out)
+
+
+def consolidate_snapshots(spark, data_dir, out_dir=None):
+    """Merge the snapshot history and all landed crawl files into one clean table without repeated rows."""
+    out = _output_folder(spark, data_dir, out_dir, "history")
+    return publish.consolidate_snapshots(spark, load_snapshots(spark, data_dir), _lines(spark, data_dir), out)

@@ -138,6 +138,11 @@ def _selected(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
     return snapshots.join(wanted, list(POST_KEY), "left_semi")
 
 
+def selected_snapshots(snapshots: DataFrame, selections: DataFrame) -> DataFrame:
+    """All snapshot rows of the posts that some selection picks."""
+    return _selected(snapshots, selection_keys(selections))
+
+
 SELECTION_GROUP = ("_sel_user", "_sel_time", "_sel_as_of")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlpulse.functions import local_date
@@ -164,3 +164,22 @@ def post_first_day_growth(snapshots: DataFrame) -> DataFrame:
         ["_created", "crawler_time", *POST_METRICS],
     )
     return kept.select("user", "link", F.col("_created").alias("post_time"), "crawler_time", *POST_METRICS)
+
+
+def engagement_by_post_age(snapshots: DataFrame) -> DataFrame:
+    """(user, age_days, posts, like, comment, forward, share_so_far): what posts gain at each age in days.
+
+    A post's age counts from the local date of its earliest creation time. A
+    gain counts at the age at which it was seen. ``share_so_far`` is the part of
+    the account's whole gain that its posts had by that age; it shows how long
+    posts are worth watching. Null when the whole gain is 0.
+    """
+    created = snapshots.where(F.col("post_time").isNotNull()).groupBy("user", "link").agg(local_date(F.min("post_time")).alias("created"))
+    gains = summaries.daily_post_deltas(snapshots).join(created, ["user", "link"])
+    per_age = gains.groupBy("user", F.datediff("date", "created").alias("age_days")).agg(
+        F.count(F.lit(1)).alias("posts"), *[F.sum(m).alias(m) for m in POST_METRICS]
+    )
+    account = Window.partitionBy("user")
+    gained = sum((F.col(m) for m in POST_METRICS[1:]), F.col(POST_METRICS[0]))
+    so_far = F.sum(gained).over(account.orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0))
+    return per_age.withColumn("share_so_far", F.try_divide(so_far.cast("double"), F.sum(gained).over(account).cast("double")))

@@ -9,11 +9,13 @@ is overwritten whole, so a rerun leaves the same tables and manifest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlpulse.config import ReportConfig
-from crawlpulse.plans import lookups, summaries
-from crawlpulse.sources.snapshots import read_clean_snapshots, write_clean_snapshots
+from crawlpulse.plans import drilldown, lookups, summaries
+from crawlpulse.sources.crawl_files import bind_lines, clean_crawl_rows, quarantined_lines
+from crawlpulse.sources.snapshots import CLEAN_SCHEMA, read_clean_snapshots, write_clean_snapshots
 
 SUMMARY_TABLES = ("available_score", "daily_engagement", "hourly_engagement", "accounts", "snapshots")
 
@@ -48,16 +50,55 @@ def manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def publish_summaries(spark: SparkSession, snapshots: DataFrame, cfg: ReportConfig, out_dir: str) -> DataFrame:
-    """Write snapshots and the four summaries under ``out_dir``; return the manifest."""
-    snap_path = summary_path(out_dir, "snapshots")
-    write_clean_snapshots(snapshots, snap_path)
-    clean = read_clean_snapshots(spark, snap_path)
-    paths = write_summaries(spark, clean, cfg, out_dir)
-    paths["snapshots"] = snap_path
+def publish_summaries(spark: SparkSession, clean_path: str, cfg: ReportConfig, out_dir: str) -> DataFrame:
+    """Write the four summaries of the clean table at ``clean_path``; return the manifest, that table included."""
+    paths = write_summaries(spark, read_clean_snapshots(spark, clean_path), cfg, out_dir)
+    paths["snapshots"] = clean_path
     return manifest(spark, {name: paths[name] for name in SUMMARY_TABLES})
 
 
 def read_summary(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Read back one published table."""
     return spark.read.parquet(summary_path(out_dir, table))
+
+
+def publish_post_pages(spark: SparkSession, snapshots: DataFrame, selections: DataFrame, out_dir: str, recent_days: int = 7) -> DataFrame:
+    """Write the single-post page of every selection: its overview and six charts, each as a table.
+
+    The snapshots of the selected posts are set aside first, so that the raw
+    rows are read once and not for each table. Returns (selection_id, output,
+    rows): how many rows each selection has in each table, 0 for an empty chart.
+    """
+    source = summary_path(out_dir, "selected_snapshots")
+    write_clean_snapshots(drilldown.selected_snapshots(snapshots, selections), source)
+    snaps = read_clean_snapshots(spark, source)
+    pages = {
+        "overview": lookups.selection_overview(snaps, selections),
+        "post_series": drilldown.selection_post_series(snaps, selections, recent_days),
+        "post_rate": drilldown.selection_post_rate(snaps, selections, recent_days),
+        "comment_l1_series": drilldown.selection_comment_series(snaps, selections, 1, recent_days),
+        "comment_l1_rate": drilldown.selection_comment_rate(snaps, selections, 1, recent_days),
+        "comment_l2_series": drilldown.selection_comment_series(snaps, selections, 2, recent_days),
+        "comment_l2_rate": drilldown.selection_comment_rate(snaps, selections, 2, recent_days),
+    }
+    every = selections.select("selection_id", F.explode(F.array(*map(F.lit, pages))).alias("output"), F.lit(0).alias("n"))
+    for name, page in pages.items():
+        page.write.mode("overwrite").parquet(summary_path(out_dir, name))
+        written = spark.read.parquet(summary_path(out_dir, name))
+        every = every.unionByName(written.select("selection_id", F.lit(name).alias("output"), F.lit(1).alias("n")))
+    return every.groupBy("selection_id", "output").agg(F.sum("n").alias("rows"))
+
+
+def consolidate_snapshots(spark: SparkSession, snapshots: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Merge clean snapshots and the lines of landed crawl files into one clean table without repeated rows.
+
+    Writes ``consolidated``, partitioned by crawl date, and ``malformed_lines``
+    (file_name, line_no, line), and returns the first as read back. Rows are
+    repeats when all clean columns are equal, null included.
+    """
+    bound = bind_lines(lines)
+    quarantined_lines(bound).write.mode("overwrite").parquet(summary_path(out_dir, "malformed_lines"))
+    landed = clean_crawl_rows(bound).select(*CLEAN_SCHEMA.fieldNames())
+    merged = summary_path(out_dir, "consolidated")
+    write_clean_snapshots(snapshots.unionByName(landed).distinct(), merged)
+    return read_clean_snapshots(spark, merged)
