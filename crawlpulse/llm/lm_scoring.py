@@ -2,122 +2,190 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlpulse.llm.decontamination import words
 
-#: Words that both models tell apart, with one more for all others; the models' size is its square.
-VOCABULARY = 2047
 #: The share of a word's probability that comes from the word before it.
 BIGRAM_SHARE = 0.7
+#: The target's single words are smoothed with so many words drawn from the corpus.
+PRIOR_WORDS = 1000
+#: Bytes of text that are counted and scored together.
+PIECE_BYTES = 8 << 20
 
+_START = np.uint64(0xD6E8FEB86659FD93)
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-def _mapped(df: DataFrame, run: Callable[[pa.RecordBatch], dict[str, pa.Array]], schema: str) -> DataFrame:
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict(run(batch))
 
-    return df.mapInArrow(each, schema)
+class _Hashes(dict):
+    """64-bit hashes of words, each computed once."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
 
-def vocabulary(docs: DataFrame, size: int) -> dict[bytes, int]:
-    """The ``size`` most frequent words of all documents, numbered from 0; ties go to the first by bytes."""
 
-    def count(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        seen: Counter[bytes] = Counter()
-        for text in batch.column("text"):
-            seen.update(words(text.as_py()))
-        return {"word": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())}
-
-    counted = _mapped(docs.select("text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): i for i, r in enumerate(counted.orderBy(F.desc("n"), "word").limit(size).collect())}
-
-
-def _numbers(text: str | None, numbers: dict[bytes, int]) -> np.ndarray:
-    """A text's words by number; one past the last for the start of the text and for unknown words."""
-    other = len(numbers)
-    return np.array([other, *(numbers.get(w, other) for w in words(text))], dtype=np.int64)
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The bits that each word costs after each other word, from the counts of pairs."""
-    pairs = counts.astype(np.float64)
-    single = pairs.sum(axis=0) + 1
-    before = pairs.sum(axis=1, keepdims=True)
-    share = np.where(before > 0, BIGRAM_SHARE, 0.0)
-    return -np.log2(share * pairs / np.maximum(before, 1) + (1 - share) * single / single.sum()).astype(np.float32)
-
-
-def _models(docs: DataFrame, numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The losses of the target and the background model, from the pairs of words of all documents."""
-    width = len(numbers) + 1
-    held = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def count(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        every: list[np.ndarray] = []
-        chosen: list[np.ndarray] = []
-        for text, target in zip(batch.column("text"), batch.column("is_target")):
-            n = _numbers(text.as_py(), held.value)
-            every.append(n[:-1] * width + n[1:])
-            if target.as_py():
-                chosen.append(every[-1])
-        pair, n = np.unique(np.concatenate([*every, np.empty(0, np.int64)]), return_counts=True)
-        own, m = np.unique(np.concatenate([*chosen, np.empty(0, np.int64)]), return_counts=True)
-        target = np.zeros(len(pair), np.int64)
-        target[np.searchsorted(pair, own)] = m
-        return {"pair": pa.array(pair), "n": pa.array(n.astype(np.int64)), "target": pa.array(target)}
-
-    counted = _mapped(docs.select("text", "is_target"), count, "pair long, n long, target long").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-    table = counted.toArrow()
-    pair = table["pair"].to_numpy()
-    models = []
-    for column in ("target", "n"):
-        counts = np.zeros(width * width, np.float32)
-        counts[pair] = table[column].to_numpy()
-        models.append(losses(counts.reshape(width, width)))
-    return models[0], models[1]
+@dataclass
+class Ngrams:
+    """The distinct n-grams of some texts by hash: all words together first, then single words and pairs in order.
 
+    ``single`` names the n-gram at each place, the start of each text included,
+    and ``text`` the text that it is in. ``at`` lists the places of words, and
+    ``pair`` the n-gram of each with what stands before it.
+    """
 
-def cross_entropy_difference(docs: DataFrame, targets: DataFrame, size: int = VOCABULARY) -> DataFrame:
+    keys: np.ndarray
+    n: np.ndarray
+    target: np.ndarray
+    text: np.ndarray
+    single: np.ndarray
+    at: np.ndarray
+    pair: np.ndarray
+
+
+def ngrams(texts: Iterable[str | None], is_target: np.ndarray) -> Ngrams:
+    """Count the n-grams of ``texts``, and of those that are targets apart."""
+    hashes, runs = _Hashes(), [np.empty(0, np.uint64)]
+    for text in texts:
+        w = words(text)
+        runs += [np.array([_START]), np.fromiter(map(hashes.__getitem__, w), np.uint64, len(w))]
+    single = np.concatenate(runs)
+    text = np.repeat(np.arange(len(is_target)), [len(r) + 1 for r in runs[2::2]])
+    at = np.flatnonzero(np.r_[False, text[1:] == text[:-1]]) if len(text) else text
+    every = np.concatenate([single, single[at - 1] * _A + single[at] * _B])
+    keys, which, n = np.unique(every, return_inverse=True, return_counts=True)
+    wanted = is_target[np.concatenate([text, text[at]])]
+    target = np.bincount(which[wanted], minlength=len(keys))
+    return Ngrams(
+        np.r_[np.uint64(0), keys],
+        np.r_[len(at), n].astype(np.int64),
+        np.r_[is_target[text[at]].sum(), target].astype(np.int64),
+        text,
+        which[: len(single)] + 1,
+        at,
+        which[len(single) :] + 1,
+    )
+
+
+def losses(own: Ngrams, n: np.ndarray, target: np.ndarray, is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each word costs under the target and the background model, whose counts are ``target`` and ``n``.
+
+    What a text itself adds to the counts is taken off before it is scored.
+    """
+    text = own.text[own.at]
+    size = np.bincount(text, minlength=len(is_target))[text]
+    chosen = is_target[text]
+    word, before = own.single[own.at], own.single[own.at - 1]
+
+    def times(text: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """How often the text at each place has the n-gram there."""
+        _, place, found = np.unique(text * len(own.keys) + which, return_inverse=True, return_counts=True)
+        return found[place]
+
+    own_single, own_pair = times(own.text, own.single), times(text, own.pair)
+    own_word, own_before = own_single[own.at], own_single[own.at - 1]
+
+    def bits(counts: np.ndarray, taken: np.ndarray | int, single: np.ndarray) -> np.ndarray:
+        others = counts[before] - taken * own_before
+        share = np.where(others > 0, BIGRAM_SHARE, 0.0)
+        return -np.log2(share * (counts[own.pair] - taken * own_pair) / np.maximum(others, 1) + (1 - share) * single)
+
+    # A word that no other text has counts as if one had it.
+    corpus = np.maximum(n[word] - own_word, 1) / max(n[0], 1)
+    wanted = (target[word] - chosen * own_word + PRIOR_WORDS * corpus) / (target[0] - chosen * size + PRIOR_WORDS)
+    return bits(target, chosen, wanted), bits(n, 1, corpus)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _rows(piece: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A piece's documents, and which of them are targets."""
+    docs = piece.filter(pc.invert(piece["names_target"]))
+    named = piece.filter(piece["names_target"])["doc_id"]
+    return docs, pc.is_in(docs["doc_id"], value_set=named.combine_chunks()).to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _asked(buckets: int):
+    """One row per bucket of hashes with what a piece counted there."""
+    bounds = np.array([b * (1 << 64) // buckets for b in range(1, buckets)], np.uint64)
+
+    def ask(piece: pa.Table) -> pa.Table:
+        docs, is_target = _rows(piece)
+        own = ngrams(map(pa.StringScalar.as_py, docs["text"]), is_target)
+        cuts = np.r_[0, np.searchsorted(own.keys, bounds), len(own.keys)]
+        full = np.flatnonzero(cuts[1:] > cuts[:-1])
+        parts = [[a[cuts[b] : cuts[b + 1]].tobytes() for b in full] for a in (own.keys, own.n.astype(np.uint32), own.target.astype(np.uint32))]
+        number = pa.array(np.full(len(full), piece["piece"][0].as_py()))
+        return pa.table([number, pa.array(full), pa.array(cuts[full]), *(pa.array(p, pa.binary()) for p in parts)], ["piece", "bucket", "first", "keys", "n", "target"])
+
+    return ask
+
+
+def _answered(bucket: pa.Table) -> pa.Table:
+    """For each piece, the sums over all pieces of those n-grams that others have too, by their places in its list."""
+    keys, n, target = (_joined(bucket[c], k) for c, k in (("keys", np.uint64), ("n", np.uint32), ("target", np.uint32)))
+    _, which = np.unique(keys, return_inverse=True)
+    every, wanted = (np.bincount(which, weights=x).astype(np.int64)[which] for x in (n, target))
+    ends = np.cumsum([len(k) // 8 for k in bucket["keys"].to_pylist()])
+    rows = []
+    for first, start, end in zip(bucket["first"].to_pylist(), np.r_[0, ends[:-1]], ends):
+        more = start + np.flatnonzero(every[start:end] > n[start:end])
+        rows.append(((more - start + first).astype(np.uint32).tobytes(), every[more].tobytes(), wanted[more].tobytes()))
+    return pa.table([bucket["piece"], *(pa.array(c, pa.binary()) for c in zip(*rows))], ["piece", "places", "n", "target"])
+
+
+def _scored(piece: pa.Table, answers: pa.Table) -> pa.Table:
+    docs, is_target = _rows(piece)
+    own = ngrams(map(pa.StringScalar.as_py, docs["text"]), is_target)
+    n, target, places = own.n.copy(), own.target.copy(), _joined(answers["places"], np.uint32)
+    n[places], target[places] = _joined(answers["n"], np.int64), _joined(answers["target"], np.int64)
+    text = own.text[own.at]
+    size = np.bincount(text, minlength=len(is_target))
+    means = [np.bincount(text, weights=bits, minlength=len(is_target)) / np.maximum(size, 1) for bits in losses(own, n, target, is_target)]
+    return pa.table([docs["doc_id"], pa.array(size), *map(pa.array, means)], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``) with how like the target documents it reads.
 
     ``targets`` (``doc_id``) names the documents to learn the target model from.
-    The background model learns from all documents. Both use the same ``size``
-    words, the corpus's most frequent, and the same smoothing, so their losses
-    can be compared word by word.
+    The background model learns from all documents. Both hold every word and
+    every pair of words of the corpus and are smoothed alike, so their losses
+    can be compared word by word. A document is scored by what the others have.
+
+    Documents are dealt by id into pieces of about ``piece_bytes`` of text. Each
+    piece sends its counts to the buckets of their hashes, where all pieces'
+    counts are added up, and gets back the sums it can't know by itself. So no
+    task holds more of the models than its own documents need.
 
     Returns ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss``
     (mean bits per word) and ``score``, the first less the second: the lower, the
     more like the target.
 
     Texts without words have losses and score 0. Without target documents, the
-    target model holds all words for equally likely. Repeated rows are scored
-    alike and count as often as given.
+    target model knows how frequent single words are in the corpus, and no pairs.
+    Repeated rows are scored alike and count as often as given. A null id names
+    no target.
     """
-    numbers = vocabulary(docs, size)
-    spark = docs.sparkSession.sparkContext
-    held = spark.broadcast(numbers)
-    # The targets grow with the documents, so they are never sent to every task.
-    named = targets.select("doc_id").distinct().withColumn("is_target", F.lit(True)).hint("merge")
-    marked = docs.select("doc_id", "text").join(named, "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    models = spark.broadcast(_models(marked, numbers))
-
-    def score(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        target, background = models.value
-        found = []
-        for text in batch.column("text"):
-            n = _numbers(text.as_py(), held.value)
-            at = (n[:-1], n[1:])
-            found.append((len(n) - 1, *(float(m[at].mean(dtype=np.float64)) if len(n) > 1 else 0.0 for m in (target, background))))
-        count, a, b = zip(*found) if found else ((), (), ())
-        return {"doc_id": batch.column("doc_id"), "n_words": pa.array(count, pa.int64()), "target_loss": pa.array(a, pa.float64()), "background_loss": pa.array(b, pa.float64())}
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = _mapped(docs.select("doc_id", "text"), score, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pieces = int(size // piece_bytes) + 1
+    named = targets.select(F.col("doc_id").cast(kind).alias("doc_id"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("names_target"))
+    rows = docs.select("doc_id", "text", F.lit(False).alias("names_target")).union(named.filter("doc_id IS NOT NULL").distinct())
+    dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    rows = rows.withColumn("piece", F.pmod(dealt, F.lit(pieces)))
+
+    asked = rows.groupBy("piece").applyInArrow(_asked(pieces), "piece long, bucket long, first long, keys binary, n binary, target binary")
+    answers = asked.groupBy("bucket").applyInArrow(_answered, "piece long, places binary, n binary, target binary")
+    scored = rows.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(_scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,6 +105,35 @@ def test_documents_like_the_target_lose_fewer_bits(spark):
     assert [(r["n_words"], r["score"]) for r in found if r["doc_id"] == 900] == [(0, 0.0)]
 
 
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 500])
+def test_losses_count_every_other_document(spark, docs, texts, piece_bytes):
+    targets = set(range(0, len(texts), 3))
+    split = [[None, *(w.encode() for w in words(t))] for t in texts]
+    models = []
+    for chosen in (targets, set(range(len(texts)))):
+        single, pairs = Counter(), Counter()
+        for i in chosen:
+            single.update(split[i])
+            pairs.update(zip(split[i], split[i][1:]))
+        models.append((chosen, single, pairs, sum(len(split[i]) - 1 for i in chosen)))
+    found = {r["doc_id"]: r for r in lm_scoring.cross_entropy_difference(docs, docs.filter("doc_id % 3 = 0"), piece_bytes).collect()}
+    assert len(found) == len(texts)
+    for i, w in enumerate(split):
+        own, own_pairs = Counter(w), Counter(zip(w, w[1:]))
+        totals = [0.0, 0.0]
+        for v, x in zip(w, w[1:]):
+            corpus = max(models[1][1][x] - own[x], 1) / models[1][3]
+            for m, (chosen, single, pairs, size) in enumerate(models):
+                mine = i in chosen
+                p = corpus if m else (single[x] - mine * own[x] + 1000 * corpus) / (size - mine * (len(w) - 1) + 1000)
+                before = single[v] - mine * own[v]
+                if before:
+                    p = 0.7 * (pairs[v, x] - mine * own_pairs[v, x]) / before + 0.3 * p
+                totals[m] -= math.log2(p)
+        assert found[i]["n_words"] == len(w) - 1
+        assert [found[i]["target_loss"], found[i]["background_loss"]] == pytest.approx([t / max(len(w) - 1, 1) for t in totals])
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
