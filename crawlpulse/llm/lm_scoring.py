@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -21,21 +24,15 @@ PRIOR_WORDS = 1000
 #: Bytes of text that are counted and scored together.
 PIECE_BYTES = 8 << 20
 
-_START = np.uint64(0xD6E8FEB86659FD93)
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-class _Hashes(dict):
-    """64-bit hashes of words, each computed once."""
+#: Bytes that tell apart the n-grams of one bucket. A bucket's size doesn't grow with the corpus.
+KEY_BYTES = 5
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 @dataclass
 class Ngrams:
-    """The distinct n-grams of some texts by hash: all words together first, then single words and pairs in order.
+    """The distinct n-grams of some texts by hash: one for all words together first, then single words and pairs.
 
     ``single`` names the n-gram at each place, the start of each text included,
     and ``text`` the text that it is in. ``at`` lists the places of words, and
@@ -53,26 +50,27 @@ class Ngrams:
 
 def ngrams(texts: Iterable[str | None], is_target: np.ndarray) -> Ngrams:
     """Count the n-grams of ``texts``, and of those that are targets apart."""
-    hashes, runs = _Hashes(), [np.empty(0, np.uint64)]
+    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+    runs = [np.empty(0, np.int64)]
     for text in texts:
-        w = words(text)
-        runs += [np.array([_START]), np.fromiter(map(hashes.__getitem__, w), np.uint64, len(w))]
+        # The empty word stands for the start.
+        w = [b"", *words(text)]
+        runs.append(np.fromiter(map(numbers.__getitem__, w), np.int64, len(w)))
     single = np.concatenate(runs)
-    text = np.repeat(np.arange(len(is_target)), [len(r) + 1 for r in runs[2::2]])
-    at = np.flatnonzero(np.r_[False, text[1:] == text[:-1]]) if len(text) else text
-    every = np.concatenate([single, single[at - 1] * _A + single[at] * _B])
-    keys, which, n = np.unique(every, return_inverse=True, return_counts=True)
-    wanted = is_target[np.concatenate([text, text[at]])]
-    target = np.bincount(which[wanted], minlength=len(keys))
-    return Ngrams(
-        np.r_[np.uint64(0), keys],
-        np.r_[len(at), n].astype(np.int64),
-        np.r_[is_target[text[at]].sum(), target].astype(np.int64),
-        text,
-        which[: len(single)] + 1,
-        at,
-        which[len(single) :] + 1,
-    )
+    text = np.repeat(np.arange(len(is_target)), [len(r) for r in runs[1:]])
+    at = np.flatnonzero(np.diff(text, prepend=-1) == 0)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+    pair, pairs = pd.factorize(hashes[single[at - 1]] * _A + hashes[single[at]] * _B)
+
+    keys = np.concatenate([hashes, pairs])
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(1, len(keys) + 1)
+    single, pair = place[single], place[pair + len(hashes)]
+    wanted = is_target[text]
+    n, target = (np.bincount(np.r_[single[of], pair[of[at]]], minlength=len(keys) + 1) for of in (np.ones(len(text), bool), wanted))
+    n[0], target[0] = len(at), wanted[at].sum()
+    return Ngrams(np.r_[np.uint64(0), keys[order]], n, target, text, single, at, pair)
 
 
 def losses(own: Ngrams, n: np.ndarray, target: np.ndarray, is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +85,8 @@ def losses(own: Ngrams, n: np.ndarray, target: np.ndarray, is_target: np.ndarray
 
     def times(text: np.ndarray, which: np.ndarray) -> np.ndarray:
         """How often the text at each place has the n-gram there."""
-        _, place, found = np.unique(text * len(own.keys) + which, return_inverse=True, return_counts=True)
-        return found[place]
+        place, _ = pd.factorize(text * len(own.keys) + which)
+        return np.bincount(place)[place]
 
     own_single, own_pair = times(own.text, own.single), times(text, own.pair)
     own_word, own_before = own_single[own.at], own_single[own.at - 1]
@@ -108,51 +106,58 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _rows(piece: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """A piece's documents, and which of them are targets."""
-    docs = piece.filter(pc.invert(piece["names_target"]))
-    named = piece.filter(piece["names_target"])["doc_id"]
-    return docs, pc.is_in(docs["doc_id"], value_set=named.combine_chunks()).to_numpy(zero_copy_only=False).astype(bool)
+def _texts(piece: pa.Table) -> tuple[Iterator[str | None], np.ndarray]:
+    """The texts of a piece's documents, and which of them are targets."""
+    docs = _documents(piece)
+    named = piece.filter(piece["names_target"])["doc_id"].combine_chunks()
+    return map(pa.StringScalar.as_py, docs["text"]), pc.is_in(docs["doc_id"], value_set=named).to_numpy()
+
+
+def _documents(piece: pa.Table) -> pa.Table:
+    return piece.filter(pc.invert(piece["names_target"]))
 
 
 def _asked(buckets: int):
     """One row per bucket of hashes with what a piece counted there."""
-    bounds = np.array([b * (1 << 64) // buckets for b in range(1, buckets)], np.uint64)
+    width = -(-(1 << 64) // buckets)
+    bounds = np.array([b * width for b in range(buckets)], np.uint64)
+    shift = np.uint64(max(0, width.bit_length() - 8 * KEY_BYTES))
 
     def ask(piece: pa.Table) -> pa.Table:
-        docs, is_target = _rows(piece)
-        own = ngrams(map(pa.StringScalar.as_py, docs["text"]), is_target)
-        cuts = np.r_[0, np.searchsorted(own.keys, bounds), len(own.keys)]
+        own = ngrams(*_texts(piece))
+        cuts = np.r_[np.searchsorted(own.keys, bounds), len(own.keys)]
         full = np.flatnonzero(cuts[1:] > cuts[:-1])
-        parts = [[a[cuts[b] : cuts[b + 1]].tobytes() for b in full] for a in (own.keys, own.n.astype(np.uint32), own.target.astype(np.uint32))]
-        number = pa.array(np.full(len(full), piece["piece"][0].as_py()))
-        return pa.table([number, pa.array(full), pa.array(cuts[full]), *(pa.array(p, pa.binary()) for p in parts)], ["piece", "bucket", "first", "keys", "n", "target"])
+        within = (own.keys - np.repeat(bounds, np.diff(cuts))) >> shift
+        keys = within.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        parts = [pa.array([a[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()) for a in (keys, own.n.astype(np.uint32), own.target.astype(np.uint32))]
+        return pa.table([pa.array(np.full(len(full), piece["piece"][0].as_py())), pa.array(full), *parts], ["piece", "bucket", "keys", "n", "target"])
 
     return ask
 
 
 def _answered(bucket: pa.Table) -> pa.Table:
-    """For each piece, the sums over all pieces of those n-grams that others have too, by their places in its list."""
-    keys, n, target = (_joined(bucket[c], k) for c, k in (("keys", np.uint64), ("n", np.uint32), ("target", np.uint32)))
-    _, which = np.unique(keys, return_inverse=True)
-    every, wanted = (np.bincount(which, weights=x).astype(np.int64)[which] for x in (n, target))
-    ends = np.cumsum([len(k) // 8 for k in bucket["keys"].to_pylist()])
-    rows = []
-    for first, start, end in zip(bucket["first"].to_pylist(), np.r_[0, ends[:-1]], ends):
-        more = start + np.flatnonzero(every[start:end] > n[start:end])
-        rows.append(((more - start + first).astype(np.uint32).tobytes(), every[more].tobytes(), wanted[more].tobytes()))
-    return pa.table([bucket["piece"], *(pa.array(c, pa.binary()) for c in zip(*rows))], ["piece", "places", "n", "target"])
+    """The sums over all pieces for each piece's n-grams of a bucket, in its own order."""
+    short = _joined(bucket["keys"], np.uint8).reshape(-1, KEY_BYTES)
+    keys = np.zeros((len(short), 8), np.uint8)
+    keys[:, :KEY_BYTES] = short
+    which, _ = pd.factorize(keys.view(np.int64).reshape(-1))
+    ends = np.cumsum([len(k) // KEY_BYTES for k in bucket["keys"].to_pylist()])
+    sums = []
+    for column in ("n", "target"):
+        every = np.bincount(which, weights=_joined(bucket[column], np.uint32)).astype(np.int64)[which]
+        sums.append(pa.array([every[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()))
+    return pa.table([bucket["piece"], bucket["bucket"], *sums], ["piece", "bucket", "n", "target"])
 
 
 def _scored(piece: pa.Table, answers: pa.Table) -> pa.Table:
-    docs, is_target = _rows(piece)
-    own = ngrams(map(pa.StringScalar.as_py, docs["text"]), is_target)
-    n, target, places = own.n.copy(), own.target.copy(), _joined(answers["places"], np.uint32)
-    n[places], target[places] = _joined(answers["n"], np.int64), _joined(answers["target"], np.int64)
+    texts, is_target = _texts(piece)
+    own = ngrams(texts, is_target)
+    answers = answers.sort_by("bucket")
+    n, target = _joined(answers["n"], np.int64), _joined(answers["target"], np.int64)
     text = own.text[own.at]
     size = np.bincount(text, minlength=len(is_target))
     means = [np.bincount(text, weights=bits, minlength=len(is_target)) / np.maximum(size, 1) for bits in losses(own, n, target, is_target)]
-    return pa.table([docs["doc_id"], pa.array(size), *map(pa.array, means)], ["doc_id", "n_words", "target_loss", "background_loss"])
+    return pa.table([_documents(piece)["doc_id"], pa.array(size), *map(pa.array, means)], ["doc_id", "n_words", "target_loss", "background_loss"])
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -165,8 +170,7 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: i
 
     Documents are dealt by id into pieces of about ``piece_bytes`` of text. Each
     piece sends its counts to the buckets of their hashes, where all pieces'
-    counts are added up, and gets back the sums it can't know by itself. So no
-    task holds more of the models than its own documents need.
+    counts are added up, and gets back the sums for its own n-grams. So no holds more of the models than its own documents need.
 
     Returns ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss``
     (mean bits per word) and ``score``, the first less the second: the lower, the
@@ -185,7 +189,7 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: i
     dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     rows = rows.withColumn("piece", F.pmod(dealt, F.lit(pieces)))
 
-    asked = rows.groupBy("piece").applyInArrow(_asked(pieces), "piece long, bucket long, first long, keys binary, n binary, target binary")
-    answers = asked.groupBy("bucket").applyInArrow(_answered, "piece long, places binary, n binary, target binary")
+    asked = rows.groupBy("piece").applyInArrow(_asked(pieces), "piece long, bucket long, keys binary, n binary, target binary")
+    answers = asked.groupBy("bucket").applyInArrow(_answered, "piece long, bucket long, n binary, target binary")
     scored = rows.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(_scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
