@@ -12,11 +12,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlpulse.llm.decontamination import words
-
 #: The share of a word's probability that comes from the word before it.
 BIGRAM_SHARE = 0.7
 #: The target's single words are smoothed with so many words drawn from the corpus.
@@ -30,6 +29,11 @@ KEY_BYTES = 5
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def words(text: str | None) -> list[bytes]:
+    """What white space separates, as written: case and punctuation tell good texts from poor ones too."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
+
+
 @dataclass
 class Ngrams:
     """The distinct n-grams of some texts by hash: one for all words together first, then single words and pairs.
@@ -102,8 +106,13 @@ def losses(own: Ngrams, n: np.ndarray, target: np.ndarray, is_target: np.ndarray
     return bits(target, chosen, wanted), bits(n, 1, corpus)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _packed(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Counts as compressed bytes; most are small."""
+    return pa.array([zstandard.compress(p.tobytes()) for p in parts], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), np.int64)
 
 
 def _texts(piece: pa.Table) -> tuple[Iterator[str | None], np.ndarray]:
@@ -129,23 +138,26 @@ def _asked(buckets: int):
         full = np.flatnonzero(cuts[1:] > cuts[:-1])
         within = (own.keys - np.repeat(bounds, np.diff(cuts))) >> shift
         keys = within.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        parts = [pa.array([a[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()) for a in (keys, own.n.astype(np.uint32), own.target.astype(np.uint32))]
-        return pa.table([pa.array(np.full(len(full), piece["piece"][0].as_py())), pa.array(full), *parts], ["piece", "bucket", "keys", "n", "target"])
+        slices = [slice(cuts[b], cuts[b + 1]) for b in full]
+        number = pa.array(np.full(len(full), piece["piece"][0].as_py()))
+        short = pa.array([keys[s].tobytes() for s in slices], pa.binary())
+        counts = [_packed(a[s] for s in slices) for a in (own.n, own.target)]
+        return pa.table([number, pa.array(full), short, *counts], ["piece", "bucket", "keys", "n", "target"])
 
     return ask
 
 
 def _answered(bucket: pa.Table) -> pa.Table:
     """The sums over all pieces for each piece's n-grams of a bucket, in its own order."""
-    short = _joined(bucket["keys"], np.uint8).reshape(-1, KEY_BYTES)
+    short = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
     keys = np.zeros((len(short), 8), np.uint8)
     keys[:, :KEY_BYTES] = short
     which, _ = pd.factorize(keys.view(np.int64).reshape(-1))
     ends = np.cumsum([len(k) // KEY_BYTES for k in bucket["keys"].to_pylist()])
     sums = []
     for column in ("n", "target"):
-        every = np.bincount(which, weights=_joined(bucket[column], np.uint32)).astype(np.int64)[which]
-        sums.append(pa.array([every[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()))
+        every = np.bincount(which, weights=_unpacked(bucket[column])).astype(np.int64)[which]
+        sums.append(_packed(every[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends)))
     return pa.table([bucket["piece"], bucket["bucket"], *sums], ["piece", "bucket", "n", "target"])
 
 
@@ -153,7 +165,7 @@ def _scored(piece: pa.Table, answers: pa.Table) -> pa.Table:
     texts, is_target = _texts(piece)
     own = ngrams(texts, is_target)
     answers = answers.sort_by("bucket")
-    n, target = _joined(answers["n"], np.int64), _joined(answers["target"], np.int64)
+    n, target = _unpacked(answers["n"]), _unpacked(answers["target"])
     text = own.text[own.at]
     size = np.bincount(text, minlength=len(is_target))
     means = [np.bincount(text, weights=bits, minlength=len(is_target)) / np.maximum(size, 1) for bits in losses(own, n, target, is_target)]

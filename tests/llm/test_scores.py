@@ -108,7 +108,7 @@ def test_documents_like_the_target_lose_fewer_bits(spark):
 @pytest.mark.parametrize("piece_bytes", [1 << 20, 500])
 def test_losses_count_every_other_document(spark, docs, texts, piece_bytes):
     targets = set(range(0, len(texts), 3))
-    split = [[None, *(w.encode() for w in words(t))] for t in texts]
+    split = [[None, *(t or "").encode().split()] for t in texts]
     models = []
     for chosen in (targets, set(range(len(texts)))):
         single, pairs = Counter(), Counter()
