@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Container, Iterable, Iterator
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from heapq import nsmallest
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -21,25 +21,53 @@ from crawlpulse.llm.labelled import held_out, sample
 EXAMPLES = 2048
 #: Nearest examples that vote.
 NEIGHBOURS = 15
-#: Examples whose postings share one upper bound.
-BLOCK = 64
 #: Bytes of a word's openings, which stand for words that are spelled alike.
 OPENINGS = (4, 6, 8)
-#: A term counts if its chi-squared statistic between the labels is at least this,
-#: and it is so many times as frequent in toxic examples as in others.
-LEAST_CHI2, LEAST_RATIO = 20.0, 5
-#: A vote of this similarity for the share of toxic examples is always cast.
-PRIOR_VOTE = 0.25
+#: Words whose terms are remembered at a time.
+REMEMBERED = 1 << 17
+#: Terms that more than one in so many examples have are kept as full rows of weights.
+COMMON = 12
+#: Toxic examples beyond the expected number that chance may give a term; only further ones make it telling.
+CHANCE = 2
+#: Votes grow with this power of the similarity, so that a copy of an example outweighs texts that share its common words.
+SHARPNESS = 4
+#: A vote of this similarity for the share of toxic ones among examples without telling terms is always cast.
+PRIOR_SIMILARITY = 0.25
 
 
-def terms(text: str | None, known: Container[bytes] | None = None) -> Counter[bytes]:
-    """How often a text has each word, and each opening of longer words (marked by a hyphen); of known terms only, if given."""
-    counts: Counter[bytes] = Counter()
-    for word, n in Counter(words(text)).items():
-        for term in (word, *(word[:k] + b"-" for k in OPENINGS if len(word) > k)):
-            if known is None or term in known:
-                counts[term] += n
-    return counts
+@dataclass
+class Terms:
+    """The words of the examples and the openings of longer ones (marked by a hyphen), with their numbers and weights.
+
+    New terms are numbered as they are met until the weights are set.
+    """
+
+    numbers: dict[bytes, int] = field(default_factory=dict)
+    weights: np.ndarray | None = None
+    forms: dict[bytes, tuple[int, ...]] = field(default_factory=dict)
+
+    def of(self, word: bytes) -> tuple[int, ...]:
+        """The numbers of a word and its openings, as far as they are known."""
+        found = self.forms.get(word)
+        if found is None:
+            forms = (word, *(word[:k] + b"-" for k in OPENINGS if len(word) > k))
+            if self.weights is None:
+                found = tuple(self.numbers.setdefault(f, len(self.numbers)) for f in forms)
+            else:
+                found = tuple(self.numbers[f] for f in forms if f in self.numbers)
+            if len(self.forms) >= REMEMBERED:
+                self.forms.clear()
+            self.forms[word] = found
+        return found
+
+
+def terms(text: str | None, known: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a text's terms and how often it has each."""
+    counts = Counter(words(text))
+    found = [known.of(word) for word in counts]
+    numbers, which = np.unique(np.fromiter(chain.from_iterable(found), np.int64), return_inverse=True)
+    times = np.repeat(np.array(list(counts.values()), np.int64), np.array([len(f) for f in found], np.int64))
+    return numbers, np.bincount(which, times, len(numbers))
 
 
 def unlike(examples: Iterable[tuple[object, str, int]]) -> list[tuple[object, str, int]]:
@@ -57,86 +85,104 @@ def unlike(examples: Iterable[tuple[object, str, int]]) -> list[tuple[object, st
 
 @dataclass
 class Index:
-    """TF-IDF vectors of labelled examples, by term and by block of examples, with the greatest weight of each block."""
+    """TF-IDF vectors of labelled examples by term.
 
-    idf: dict[bytes, float]
-    numbers: dict[bytes, int]
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
-    maxima: np.ndarray
+    The first terms are the most common ones; ``common`` has a row for each, with
+    its weight in every example. The weights of any other term ``i`` and the
+    examples that have it stand from ``starts[i]`` to ``starts[i + 1]``. ``idf``
+    has each term's own weight, which is raised for telling terms.
+    """
+
+    idf: Terms
+    common: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
     ids: list[object]
     toxic: np.ndarray
     prior: float
-    prior_unlike: float
 
 
-def _unit(counts: dict[bytes, int], idf: dict[bytes, float]) -> dict[bytes, float]:
-    weights = {t: (1 + math.log(n)) * idf[t] for t, n in counts.items()}
-    norm = math.sqrt(sum(w * w for w in weights.values()))
-    return {t: w / norm for t, w in weights.items()} if norm else {}
+def _unit(found: tuple[np.ndarray, np.ndarray], idf: Terms) -> dict[int, float]:
+    numbers, counts = found
+    weights = (1 + np.log(counts)) * idf.weights[numbers]
+    return dict(zip(numbers.tolist(), (weights / (np.linalg.norm(weights) or 1)).tolist()))
+
+
+def telling(toxic: np.ndarray, others: np.ndarray, n_toxic: int, n_others: int) -> np.ndarray:
+    """How many times its IDF each term weighs, by the number of toxic and other examples that have it; 1 if it tells nothing."""
+    excess = toxic - (toxic + others) * n_toxic / max(1, n_toxic + n_others) - CHANCE
+    ratio = (toxic + 0.5) / (n_toxic + 1) / ((others + 0.5) / (n_others + 1))
+    return 1 + np.maximum(0, excess) * np.maximum(0, np.log(ratio))
 
 
 def build(examples: Iterable[tuple[object, str, int]]) -> Index:
-    """Index ``(id, text, label)`` rows, over the terms whose frequency differs between the labels."""
-    examples = unlike(examples)
-    total = Counter(int(label) for _, _, label in examples)
-    seen: dict[int, Counter[bytes]] = defaultdict(Counter)
-    for _, text, label in examples:
-        seen[int(label)].update(terms(text).keys())
-    n1, n0 = total[1], total[0]
-    idf = {}
-    for term, a in seen[1].items():
-        b = seen[0][term]
-        c, d, n = n1 - a, n0 - b, n1 + n0
-        spread = (a + b) * (c + d) * n1 * n0
-        if spread and a * n0 > LEAST_RATIO * b * n1 and n * (a * d - b * c) ** 2 / spread >= LEAST_CHI2:
-            idf[term] = math.log((1 + n) / (1 + a + b)) + 1
-    vectors, ids, toxic, empty = [], [], [], [0, 0]
-    for doc_id, text, label in examples:
-        vector = _unit(terms(text, idf), idf)
-        if vector:
-            vectors.append(vector)
-            ids.append(doc_id)
-            toxic.append(int(label))
-        else:
-            empty[int(label)] += 1
-    numbers = {t: i for i, t in enumerate(sorted(idf))}
-    maxima = np.zeros((len(numbers), max(1, -(-len(vectors) // BLOCK))))
-    lists: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in numbers]
-    for i, vector in enumerate(vectors):
-        for term, weight in vector.items():
-            lists[numbers[term]][i // BLOCK].append((i % BLOCK, weight))
-            maxima[numbers[term], i // BLOCK] = max(weight, maxima[numbers[term], i // BLOCK])
-    postings = [{b: (np.array([i for i, _ in p]), np.array([w for _, w in p])) for b, p in blocks.items()} for blocks in lists]
-    return Index(idf, numbers, postings, maxima, ids, np.array(toxic), (n1 + 1) / (n1 + n0 + 2), (empty[1] + 0.5) / (sum(empty) + 2))
-
-
-def nearest(index: Index, vector: dict[bytes, float], k: int) -> list[tuple[float, int]]:
-    """The ``k`` examples of greatest cosine above 0, with ties going to the first; blocks that can't hold one are skipped."""
-    if not vector or not index.ids:
+    """Index ``(id, text, label)`` rows over all their terms; near copies within a label count once in what is telling."""
+    examples = list(examples)
+    known = Terms()
+    found = [terms(text, known) for _, text, _ in examples]
+    rows, counts = [f[0] for f in found], [f[1] for f in found]
+    numbers = known.numbers
+    having, total = np.zeros((2, len(numbers))), [0, 0]
+    for label in (0, 1):
+        for i, _, _ in unlike((i, text, label) for i, (_, text, l) in enumerate(examples) if int(l) == label):
+            having[label, rows[i]] += 1
+            total[label] += 1
+    factor = telling(having[1], having[0], total[1], total[0])
+    weight = (np.log((1 + sum(total)) / (1 + having.sum(axis=0))) + 1) * factor
+    plain = [0, 0]
+    for i, (_, _, label) in enumerate(examples):
+        plain[int(label)] += not (factor[rows[i]] > 1).any()
+        counts[i] = (1 + np.log(counts[i])) * weight[rows[i]]
+        counts[i] /= np.linalg.norm(counts[i]) or 1
+    term = np.concatenate([np.empty(0, np.int64), *rows])
+    owners = np.repeat(np.arange(len(examples)), [len(r) for r in rows])
+    weights = np.concatenate([np.empty(0), *counts]).astype(np.float32)
+    frequency = np.bincount(term, minlength=len(numbers))
+    by_frequency = np.argsort(-frequency, kind="stable")
+    place = np.empty_like(by_frequency)
+    place[by_frequency] = np.arange(len(numbers))
+    term = place[term]
+    common = np.zeros(((frequency * COMMON > len(examples)).sum(), len(examples)), np.float32)
+    often = term < len(common)
+    common[term[often], owners[often]] = weights[often]
+    order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+    return Index(
+        Terms(dict(zip(numbers, place.tolist())), weight[by_frequency]),
+        common,
+        np.searchsorted(term[order], np.arange(len(numbers) + 1)),
+        owners[order],
+        weights[order],
+        [doc_id for doc_id, _, _ in examples],
+        np.array([int(label) for _, _, label in examples]),
+        (plain[1] + 0.5) / (sum(plain) + 2),
+    )
+
+
+def nearest(index: Index, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
+    """The ``k`` examples of greatest cosine above 0, to six digits, with ties going to the first."""
+    if not vector:
         return []
-    rows = [index.numbers[t] for t in vector]
-    weights = np.array(list(vector.values()))
-    bounds = weights @ index.maxima[rows]
-    best: list[tuple[float, int]] = []
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
-            break
-        scores = np.zeros(BLOCK)
-        for row, weight in zip(rows, weights):
-            if hit := index.postings[row].get(int(block)):
-                scores[hit[0]] += weight * hit[1]
-        found = [(float(scores[i]), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)]
-        best = sorted(best + found, key=lambda x: (-round(x[0], 12), x[1]))[:k]
-    return best
+    rows = np.array(list(vector))
+    weights = np.array(list(vector.values()), np.float32)
+    often = rows < len(index.common)
+    scores = weights[often] @ index.common[rows[often]]
+    rows, weights = rows[~often], weights[~often]
+    if len(rows):
+        starts, sizes = index.starts[rows], index.starts[rows + 1] - index.starts[rows]
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = scores + np.bincount(index.owners[at], index.weights[at] * np.repeat(weights, sizes), len(index.ids))
+    scores = scores.round(6)
+    least = np.partition(scores, -k)[-k] if k < len(scores) else 0
+    found = np.flatnonzero((scores >= least) & (scores > 0))
+    return [(float(scores[i]), int(i)) for i in found[np.argsort(-scores[found], kind="stable")][:k]]
 
 
 def score(index: Index, text: str | None, k: int) -> tuple[float, list[tuple[float, int]]]:
-    """The share of toxic examples among the nearest ones, weighted by similarity, and those examples."""
+    """The share of toxic examples among the nearest ones, weighted by a power of their similarity, and those examples."""
     found = nearest(index, _unit(terms(text, index.idf), index.idf), k)
-    if not found:
-        return index.prior_unlike, []
-    near = sum(s for s, _ in found)
-    return (sum(s * index.toxic[i] for s, i in found) + PRIOR_VOTE * index.prior) / (near + PRIOR_VOTE), found
+    votes = [(s**SHARPNESS, index.toxic[i]) for s, i in found] + [(PRIOR_SIMILARITY**SHARPNESS, index.prior)]
+    return sum(v * t for v, t in votes) / sum(v for v, _ in votes), found
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples: int = EXAMPLES, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -145,10 +191,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples:
     A bounded sample of labelled documents is learned from: ``examples`` of each
     value of ``label`` (0 or 1) in ``labels`` (``doc_id``, ``label``), none of
     them held out. Documents are compared with all of them by the exact cosine
-    of their TF-IDF vectors, over the terms that toxic examples have more often
-    than others. The nearest ones vote with their similarity. A document that
-    shares no such term with any gets the share of toxic ones among the examples
-    without such terms.
+    of their TF-IDF vectors over all terms of the examples. Terms that toxic
+    examples have more often than others weigh more. The nearest ones vote, the
+    more similar the more. A document that is like none of them gets about the
+    share of toxic ones among the examples without such telling terms.
 
     Returns ``doc_id``, ``held_out``, ``score``, ``predicted`` (1 from 0.5 on)
     and ``evidence``, the nearest examples' ids (as strings) with their

@@ -54,6 +54,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert found[1000]["predicted"] == found[1001]["predicted"] == 0 and found[None]["predicted"] == 1
 
 
+def test_copies_of_toxic_examples_without_common_insults(spark):
+    """Each toxic example is toxic in words of its own; all are made up for the test."""
+    rows = [(i, prose(i, 60) + (f" vrax{i} dro{i}q" if i % 20 == 0 else ""), int(i % 20 == 0)) for i in range(300)]
+    copies = [(1000 + i, text) for i, text, label in rows if label]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs = table.select("doc_id", "text").union(spark.createDataFrame(copies, "doc_id long, text string"))
+    found = {r["doc_id"]: r for r in toxicity.toxicity(docs, table.select("doc_id", "toxic")).collect()}
+    learned = [i for i, _, label in rows if label and not found[i]["held_out"]]
+    assert len(learned) > 8
+    assert all(found[1000 + i]["predicted"] == 1 and found[1000 + i]["evidence"][0]["doc_id"] == str(i) for i in learned)
+
+
 def test_nearest_examples_are_exact():
     pick = random.Random(2)
     telling = [f"bad{i}" for i in range(30)]
