@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crawlpulse.llm import decontamination, language, lm_scoring, toxicity
+from crawlpulse.llm import decontamination, labelled, language, lm_scoring, toxicity
 from tests.llm.conftest import prose
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -43,6 +43,13 @@ def test_benchmark_hits(spark, docs, texts, block_windows):
     assert sum(e[2] > 0 for e in expected) > 3
 
 
+def test_samples_are_spread_over_all_ids(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", "id % 2 AS label")
+    ids = [doc_id for doc_id, _, _ in labelled.sample(docs, docs, "label", 64)]
+    assert len(ids) == 128 and ids == [r[0] for r in labelled.sample(docs.repartition(7), docs, "label", 64)]
+    assert all(sum(a <= i < a + 5000 for i in ids) > 12 for a in range(0, 20_000, 5000))
+
+
 def test_toxicity_on_held_out_documents(spark):
     """The insults are made up for the test."""
     pick = random.Random(1)
