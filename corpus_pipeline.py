@@ -8,6 +8,7 @@ the folder that all executors share.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlpulse.llm import decontamination, exact_copies, mixing, simhash, toxicity
 from crawlpulse.llm.storage import new_folder
@@ -24,10 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each set of equal texts, the newest."""
+    """One document of each set of equal texts, the newest, in a single row however often it is given."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     kept = exact_copies.exact_copies(docs, keep="largest", carry=others).filter("kept")
-    return kept.select("doc_id", "text", "carried.*").select(docs.columns)
+    carried = ["carried"] if others else []
+    # Rows that repeat an id and text may differ elsewhere; which one stays must not depend on their order.
+    order = F.xxhash64(F.to_json(F.struct(F.col("text").isNull().alias("missing"), *carried)))
+    rows = kept.groupBy("text_sha256").agg(F.min_by(F.struct("doc_id", "text", *carried), order).alias("row")).select("row.*")
+    return rows.select("doc_id", "text", *(f"{c}.*" for c in carried)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in training order, once for each time the mix takes them, with their ``training_position``."""
-    return mixing.training_order(docs, mixing.mix(docs))
+    return mixing.training_order(docs)
 
 
 STAGES = [

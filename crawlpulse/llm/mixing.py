@@ -67,6 +67,7 @@ def mix(
     most: float = 2.0,
     weights: Sequence[float] = WEIGHTS,
     schedules: Sequence[tuple[float, float]] = SCHEDULES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``, ``source``) with its places in the training order.
 
@@ -78,8 +79,9 @@ def mix(
     due by a time; its inverse gives each taken document its time.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target``, ``taken`` (words the mix takes, repeats counted) and
-    ``positions`` (a time from 0 to 1 for each time the document is taken).
+    ``target``, ``taken`` (words the mix takes, repeats counted),
+    ``positions`` (a time from 0 to 1 for each time the document is taken) and,
+    as the struct ``carried``, the columns named in ``carry``.
 
     Null and blank texts have size 0 and are never taken. Null sources form one
     source. Rows that repeat an id count as documents of their own. An empty
@@ -89,19 +91,22 @@ def mix(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id").alias("draw"),
+        # Documents without an id are drawn by their text.
+        F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("draw"),
+        F.xxhash64("text").alias("content"),
+        *([F.struct(*carry).alias("carried")] if carry else []),
     )
     # Each source is cut along its order into about as many pieces as a piece has documents.
     bits = max(1, docs.count().bit_length() // 2)
-    sizes = settled(sizes.withColumn("piece", F.shiftright("draw", 64 - bits)))
-    targets = source_targets(sizes, share, most, weights, schedules)
+    sizes = sizes.withColumn("piece", F.shiftright("draw", 64 - bits))
+    pieces = settled(sizes.groupBy("source", "piece").agg(F.sum("size").alias("piece_size")))
+    targets = source_targets(pieces.withColumnRenamed("piece_size", "size"), share, most, weights, schedules)
 
     along = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = sizes.groupBy("source", "piece").agg(F.sum("size").alias("piece_size"))
     pieces = pieces.withColumn("ahead", F.coalesce(F.sum("piece_size").over(along), F.lit(0)))
     pieces = pieces.join(targets, pieces["source"].eqNullSafe(targets["source"])).drop(targets["source"])
 
-    within = Window.partitionBy("source", "piece").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "piece").orderBy("draw", "doc_id", "size", "content").rowsBetween(Window.unboundedPreceding, 0)
     placed = sizes.withColumn("upto", F.sum("size").over(within))
     placed = placed.join(
         pieces.withColumnsRenamed({"source": "of_source", "piece": "of_piece"}),
@@ -120,12 +125,12 @@ def mix(
         placed.withColumn("middle", middle)
         .withColumn("passes", passes)
         .withColumn("positions", F.when(F.col("passes") > 0, F.transform(F.sequence(F.lit(0), F.col("passes") - 1), time)).otherwise(F.array().cast("array<double>")))
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "positions")
+        .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "positions", *(["carried"] if carry else []))
     )
 
 
-def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The taken documents with all their columns, once for each time they are taken, sorted by training position."""
-    places = mixed.select("doc_id", F.explode("positions").alias("training_position"))
-    taken = docs.drop("training_position").join(places, "doc_id").select(*[c for c in docs.columns if c != "training_position"], "training_position")
-    return taken.orderBy("training_position", "doc_id")
+def training_order(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes with all their columns, once for each time they are taken, sorted by ``training_position``."""
+    columns = [c for c in docs.columns if c != "training_position"]
+    taken = mix(docs, carry=columns).select("carried", F.explode("positions").alias("training_position"))
+    return taken.select(*[F.col("carried")[c].alias(c) for c in columns], "training_position").orderBy("training_position", "doc_id")

@@ -75,6 +75,18 @@ def test_mix_meets_targets(docs, texts):
     assert all(abs(taken[s] - targets[s]) <= max(r["size"] for r in rows if r["source"] == s) / 2 + 1 for s in sizes)
 
 
+def test_repeated_rows_and_missing_ids_in_the_training_order(spark):
+    rows = [(1, "one two", "a"), (1, "one two", "a"), (1, "one two", "b"), (2, "three four", "a"), (2, "five six", "a"), (None, "seven eight", "b"), (None, "nine ten", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = Counter()
+    for r in mixing.mix(docs).collect():
+        places[r["doc_id"], r["source"]] += len(r["positions"])
+    order = mixing.training_order(docs).collect()
+    assert Counter((r["doc_id"], r["source"]) for r in order) == +places and any(r["doc_id"] is None for r in order)
+    once = corpus_pipeline.drop_copies(spark, docs, "").collect()
+    assert sorted(r["text"] for r in once) == sorted({text for _, text, _ in rows})
+
+
 def test_pipeline_stages(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
