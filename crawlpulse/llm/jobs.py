@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlpulse.llm import decontamination, exact_copies, language, lm_scoring, mixing, repeats, simhash, token_counts, toxicity, warc
+from crawlpulse.llm import decontamination, exact_copies, language, lm_scoring, mixing, neighbours, repeats, simhash, token_alignment, token_counts, toxicity, warc
 from crawlpulse.llm.storage import new_folder, settled
 
 
@@ -101,3 +101,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.without_repeats(_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level vocabulary's tokens lie over a SentencePiece model's in each document, and how usual those links are.
+
+    Both files are in ``tokenizer_dir``, which defaults to the folder ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = token_alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most similar vectors for every vector whose id is divisible by 20."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0), 20)
