@@ -34,20 +34,33 @@ def parse_local_time(c: str | Column) -> Column:
     )
 
 
+def _shifted(t: Column, to: str) -> Column:
+    """A number with an exponent, its point moved as text and the fraction cut off."""
+    whole = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
+    digits = F.concat(whole, F.regexp_extract(t, r"\.(\d*)", 1))
+    exponent = F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int")
+    zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
+    # How many digits stand before the point, leading zeros left out. No integer has over 19.
+    size = F.length(whole).cast("bigint") + exponent - zeros
+    significant = F.substring(digits, zeros + 1, F.greatest(size, F.lit(0)).cast("int"))
+    sign = F.when(t.startswith("-"), "-").otherwise("")
+    number = F.concat(sign, F.rpad(significant, F.least(size, F.lit(20)).cast("int"), F.lit("0"))).try_cast(to)
+    none = (zeros == F.length(digits)) | (size <= 0) | (exponent.isNull() & t.rlike("[eE]-"))
+    return F.when(none, F.lit(0).cast(to)).when(size <= 19, number)
+
+
 def parse_count(c: str | Column, to: str = "bigint") -> Column:
     """A decimal number, truncated toward zero to an integer; junk becomes null.
 
     Surrounding spaces are ignored. Plain integers take the fast integer
-    cast. In other numbers without an exponent, the fraction is cut off as
-    text, however long it is; those with one go through a wide decimal. Values
-    outside the integer range become null instead of failing.
+    cast. In other numbers the fraction is cut off as text, however long it is.
+    Values outside the integer range become null instead of failing.
     """
     c = _col(c)
     t = F.trim(c)
     whole = F.regexp_extract(t, r"^[+-]?\d*", 0)
     cut = F.when(whole.isin("", "+", "-"), F.lit(0).cast(to)).otherwise(whole.try_cast(to))
-    scaled = t.try_cast("decimal(38,18)").try_cast(to)
-    slow = F.when(t.rlike(NUMBER_PATTERN), F.when(F.lower(t).contains("e"), scaled).otherwise(cut))
+    slow = F.when(t.rlike(NUMBER_PATTERN), F.when(F.lower(t).contains("e"), _shifted(t, to)).otherwise(cut))
     return F.coalesce(c.try_cast(to), slow)
 
 

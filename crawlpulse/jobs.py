@@ -553,11 +553,21 @@ def quarantine_rows(spark, data_dir, out_dir=None):
 
 def publish_summaries(spark, data_dir, as_of=None, out_dir=None):
     """Write the clean table and the summary bundle for ``as_of``; return the manifest of rows written."""
-    out = _output_folder(spark, data_dir, out_dir, "summaries")
-    clean_path = publish.summary_path(out, "snapshots")
-    write_clean_snapshots(load_snapshots(spark, data_dir), clean_path)
-    cfg = report_config(read_clean_snapshots(spark, clean_path), as_of)
-    return publish.publish_summaries(spark, clean_path, cfg, out)
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return publish.publish_summaries(spark, snaps, cfg, _output_folder(spark, data_dir, out_dir, "summaries"))
+
+
+def publish_dated_reports(spark, data_dir, as_of=None, out_dir=None, days=7):
+    """Publish the summaries for each of the last ``days`` report dates, each as it stood on its date."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    reports = [cfg.with_(as_of=cfg.as_of - dt.timedelta(days=d)) for d in reversed(range(days))]
+    return publish.publish_dated_reports(spark, snaps, reports, _output_folder(spark, data_dir, out_dir, "reports"))
+
+
+def carry_counter_baselines(spark, data_dir, as_of=None, out_dir=None):
+    """Every post's and own comment's last counters before the report window, from which the report then starts."""
+    snaps, cfg = _setup(spark, data_dir, as_of)
+    return publish.carry_baselines(spark, snaps, cfg, _output_folder(spark, data_dir, out_dir, "baselines"))
 
 
 def publish_post_pages(spark, data_dir, out_dir=None):

@@ -2,20 +2,26 @@
 
 The clean snapshot table is written once, partitioned by crawl date, and the
 summaries are computed from that written table: the lineage back to the raw
-text is cut, and reports read only the partitions they filter on. Every table
-is overwritten whole, so a rerun leaves the same tables and manifest.
+text is cut, and reports read only the partitions they filter on. Tables that
+belong together become current together (see ``sources.versions``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlpulse.config import ReportConfig
-from crawlpulse.plans import drilldown, lookups, summaries
+from crawlpulse.plans import drilldown, lookups, state, summaries
+from crawlpulse.sources import folders
 from crawlpulse.sources.crawl_files import bind_lines, clean_crawl_rows, quarantined_lines
 from crawlpulse.sources.snapshots import CLEAN_SCHEMA, read_clean_snapshots, write_clean_snapshots
+from crawlpulse.sources.versions import Versions
 
 SUMMARY_TABLES = ("available_score", "daily_engagement", "hourly_engagement", "accounts", "snapshots")
 
@@ -28,38 +34,96 @@ def summary_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
 
 
-def write_summaries(spark: SparkSession, clean: DataFrame, cfg: ReportConfig, out_dir: str) -> dict[str, str]:
-    """Write the four summary tables computed from a clean snapshot table; return their paths."""
-    parts = {
-        "available_score": summaries.available_score(clean, cfg),
-        "daily_engagement": summaries.daily_engagement(clean, cfg),
-        "hourly_engagement": summaries.hourly_engagement(clean, cfg),
-        "accounts": lookups.list_accounts(clean),
-    }
-    paths = {}
-    for name, df in parts.items():
-        path = summary_path(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
-
-
 def manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """(output, rows) for written tables; counts come from the tables as written."""
     rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def publish_summaries(spark: SparkSession, clean_path: str, cfg: ReportConfig, out_dir: str) -> DataFrame:
-    """Write the four summaries of the clean table at ``clean_path``; return the manifest, that table included."""
-    paths = write_summaries(spark, read_clean_snapshots(spark, clean_path), cfg, out_dir)
-    paths["snapshots"] = clean_path
-    return manifest(spark, {name: paths[name] for name in SUMMARY_TABLES})
+def publish_summaries(spark: SparkSession, snapshots: DataFrame, cfg: ReportConfig, out_dir: str) -> DataFrame:
+    """Write the clean table and the summaries computed from it as a new version; return the manifest.
+
+    Readers get the new tables (``read_summary``) once all five are written.
+    """
+
+    def write(folder: str) -> None:
+        write_clean_snapshots(snapshots, summary_path(folder, "snapshots"))
+        clean = read_clean_snapshots(spark, summary_path(folder, "snapshots"))
+        parts = {
+            "available_score": summaries.available_score(clean, cfg),
+            "daily_engagement": summaries.daily_engagement(clean, cfg),
+            "hourly_engagement": summaries.hourly_engagement(clean, cfg),
+            "accounts": lookups.list_accounts(clean),
+        }
+        for name, df in parts.items():
+            df.write.parquet(summary_path(folder, name))
+
+    folder = Versions(out_dir).publish(spark, cfg.as_of.isoformat(), write, keep=2)
+    return manifest(spark, {name: summary_path(folder, name) for name in SUMMARY_TABLES})
 
 
-def read_summary(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Read back one published table."""
-    return spark.read.parquet(summary_path(out_dir, table))
+def read_summary(spark: SparkSession, out_dir: str, table: str, as_of: dt.date | None = None) -> DataFrame:
+    """One published table of the current version, or of the last one for report date ``as_of``."""
+    return Versions(out_dir).read(spark, table, as_of.isoformat() if as_of else "")
+
+
+def write_state(spark: SparkSession, state: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write state tables, partitioned by crawl date, and return them as read back."""
+    for name, df in state.items():
+        df.hint("rebalance", "crawl_date").write.partitionBy("crawl_date").parquet(summary_path(folder, name))
+    # Dates are read as such even if a table has none.
+    return {name: spark.read.schema(df.schema).parquet(summary_path(folder, name)) for name, df in state.items()}
+
+
+def publish_dated_reports(spark: SparkSession, snapshots: DataFrame, reports: Sequence[ReportConfig], out_dir: str) -> DataFrame:
+    """Publish the four summaries of each report date as a version of its own, in the given order.
+
+    A report knows only what was crawled up to its date; rows without a crawl
+    time are in every report. The raw rows are reduced once to small tables by
+    crawl date, from which each report reads its dates. Returns (as_of, output,
+    rows, current); the last report is the current one.
+    """
+    source = folders.made(summary_path(out_dir, f"state-{uuid.uuid4().hex[:12]}"))
+    history = write_state(spark, state.summary_state(snapshots), source)
+    counts, versions = [], Versions(out_dir)
+    for cfg in reports:
+        known = F.col("crawl_date").isNull() | (F.col("crawl_date") <= F.lit(cfg.as_of))
+        tables = state.summaries_of({name: df.where(known) for name, df in history.items()}, cfg)
+
+        def write(folder: str) -> None:
+            for name, df in tables.items():
+                df.write.parquet(summary_path(folder, name))
+
+        folder = versions.publish(spark, cfg.as_of.isoformat(), write)
+        counts += [(cfg.as_of, name, spark.read.parquet(summary_path(folder, name)).count()) for name in tables]
+    folders.remove(spark, source)
+    found = spark.createDataFrame(counts, "as_of date, output string, rows bigint")
+    return found.withColumn("current", F.col("as_of") == F.lit(reports[-1].as_of))
+
+
+def carry_baselines(spark: SparkSession, snapshots: DataFrame, cfg: ReportConfig, out_dir: str) -> DataFrame:
+    """Set aside what was last known before ``cfg``'s window, and report from there.
+
+    Writes a new version with the clean snapshots, ``carried`` (what
+    :func:`state.carried_state` keeps), ``baselines`` (the last counters before the
+    window) and ``daily_engagement``, for which only the window's partitions are
+    read beside the carried tables. Returns ``baselines``.
+    """
+
+    def write(folder: str) -> None:
+        write_clean_snapshots(snapshots, summary_path(folder, "snapshots"))
+        clean = read_clean_snapshots(spark, summary_path(folder, "snapshots"))
+        older = state.carried_state(state.summary_state(clean.where(state.before_window(cfg))), cfg)
+        for name, df in older.items():
+            df.write.parquet(summary_path(folder, f"carried/{name}"))
+        carried = {name: spark.read.parquet(summary_path(folder, f"carried/{name}")) for name in older}
+        state.counter_baselines(carried).write.parquet(summary_path(folder, "baselines"))
+        recent = state.summary_state(clean.where(~state.before_window(cfg)))
+        tables = state.summaries_of(state.state_in_window(carried, recent, cfg), cfg)
+        tables["daily_engagement"].write.parquet(summary_path(folder, "daily_engagement"))
+
+    folder = Versions(out_dir).publish(spark, cfg.as_of.isoformat(), write, keep=2)
+    return spark.read.parquet(summary_path(folder, "baselines"))
 
 
 def publish_post_pages(spark: SparkSession, snapshots: DataFrame, selections: DataFrame, out_dir: str, recent_days: int = 7) -> DataFrame:

@@ -6,6 +6,8 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -233,3 +235,13 @@ def test_growth_sums_to_last_minus_first(spark):
     assert deltas == summary["like_growth"] == 13
     drops = sorted_rows(growth.negative_growth_events(snaps), "metric", "delta")
     assert drops == [("like", -2), ("like", -2)]
+
+
+def test_numbers_with_an_exponent_are_cut_off_exactly(spark):
+    numbers = ["12.9999999999999999999e0", "-0.99999999999999999999999e1", "123456789012345678901e-3", "9223372036854775807e0", "9223372036854775808e0"]
+    numbers += [".5e1", "5.e-1", "0.000012345e6", "-0.00e500", "1e19", "9.2e18", "1e99999999999", "1e-99999999999", "0e99999999999", "+7.25E+1", "00012e2"]
+    with decimal.localcontext(prec=600, Emax=decimal.MAX_EMAX, Emin=decimal.MIN_EMIN):
+        exact = [int(Decimal(n)) if abs(Decimal(n).adjusted()) < 600 or not Decimal(n) else (0 if "-9" in n else 2**99) for n in numbers]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(parse_count("v")).collect()]
+    assert got == [n if -(2**63) <= n < 2**63 else None for n in exact]

@@ -1,17 +1,27 @@
-"""Publishing is idempotent, and both ways of cleaning the source give the same reports."""
+"""Publishing is idempotent, readers get whole versions, and carried baselines stand in for all history."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from crawlpulse import jobs
-from crawlpulse.plans import drilldown, summaries
-from crawlpulse.sources.snapshots import clean_snapshots, read_raw_snapshots, table_path
+from crawlpulse.config import ReportConfig
+from crawlpulse.plans import lookups, publish, state, summaries
+from crawlpulse.sources.snapshots import load_snapshots, table_path
+from crawlpulse.sources.versions import Versions
 from tests.conftest import data_dir
 
+AS_OF = dt.date(2024, 4, 30)
+
+
+@pytest.fixture
+def out():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
 
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
@@ -21,11 +31,11 @@ def test_publish_twice_gives_same_tables_and_manifest(spark):
     folder = data_dir("sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bundle")
     first = sorted_rows(jobs.publish_summaries(spark, folder, out_dir=out))
-    tables = {name: sorted_rows(spark.read.parquet(f"{out}/summaries/{name}")) for name, _ in first}
+    tables = {name: sorted_rows(publish.read_summary(spark, f"{out}/summaries", name)) for name, _ in first}
     second = sorted_rows(jobs.publish_summaries(spark, folder, out_dir=out))
     assert first == second
     for name, rows in first:
-        again = sorted_rows(spark.read.parquet(f"{out}/summaries/{name}"))
+        again = sorted_rows(publish.read_summary(spark, f"{out}/summaries", name))
         assert again == tables[name]
         assert len(again) == rows
     expected = {
@@ -36,3 +46,75 @@ def test_publish_twice_gives_same_tables_and_manifest(spark):
         "snapshots": spark.read.parquet(table_path(folder, "crawl_rows")).count(),
     }
     assert dict(first) == expected
+
+
+def test_a_version_counts_only_once_it_is_whole(spark, out):
+    versions = Versions(f"{out}/tables")
+    assert versions.folder(spark) is None
+    versions.publish(spark, "a", lambda folder: spark.range(3).write.parquet(f"{folder}/numbers"))
+
+    def breaks_off(folder):
+        spark.range(5).write.parquet(f"{folder}/numbers")
+        assert versions.read(spark, "numbers").count() == 3
+        raise RuntimeError
+
+    with pytest.raises(RuntimeError):
+        versions.publish(spark, "b", breaks_off)
+    assert versions.read(spark, "numbers").count() == 3
+    for n, label in ((7, "b"), (8, "a")):
+        versions.publish(spark, label, lambda folder: spark.range(n).write.parquet(f"{folder}/numbers"), keep=2)
+    assert versions.read(spark, "numbers").count() == versions.read(spark, "numbers", "a").count() == 8
+    assert versions.read(spark, "numbers", "b").count() == 7
+
+
+def test_versions_of_other_processes_stay(spark, out, monkeypatch):
+    versions = Versions(out)
+    old = versions.publish(spark, "old", lambda folder: spark.range(1).write.parquet(folder))
+    monkeypatch.setattr("crawlpulse.sources.folders._made", set())
+    for label in ("b", "c", "d"):
+        versions.publish(spark, label, lambda folder: spark.range(1).write.parquet(folder), keep=1)
+    assert sorted(n.rsplit("-", 1)[0] for n in os.listdir(out) if "-" in n) == ["d", "old"]
+    assert versions.folder(spark, "old") == old
+
+
+def test_dated_reports_know_only_their_past(spark, out):
+    folder = data_dir("sf0.001")
+    found = jobs.publish_dated_reports(spark, folder, AS_OF, out, days=2).collect()
+    assert [r["as_of"] for r in found if r["current"]] == [AS_OF] * 4
+    yesterday = AS_OF - dt.timedelta(days=1)
+    known = load_snapshots(spark, folder).where("crawl_date IS NULL OR crawl_date <= DATE '2024-04-29'")
+    cfg = ReportConfig(as_of=yesterday)
+    expected = {
+        "available_score": summaries.available_score(known, cfg),
+        "daily_engagement": summaries.daily_engagement(known, cfg),
+        "hourly_engagement": summaries.hourly_engagement(known, cfg),
+        "accounts": lookups.list_accounts(known),
+    }
+    for name, df in expected.items():
+        assert sorted_rows(publish.read_summary(spark, f"{out}/reports", name, yesterday).select(df.columns)) == sorted_rows(df), name
+    today = summaries.daily_engagement(load_snapshots(spark, folder), ReportConfig(as_of=AS_OF))
+    assert sorted_rows(publish.read_summary(spark, f"{out}/reports", "daily_engagement")) == sorted_rows(today)
+
+
+def test_report_from_baselines_equals_report_from_all_history(spark, out):
+    folder = data_dir("sf0.001")
+    found = jobs.carry_counter_baselines(spark, folder, AS_OF, out)
+    snaps = load_snapshots(spark, folder)
+    whole = summaries.daily_engagement(snaps, ReportConfig(as_of=AS_OF))
+    assert sorted_rows(publish.read_summary(spark, f"{out}/baselines", "daily_engagement")) == sorted_rows(whole)
+
+    last = {}
+    for r in summaries.post_observations(snaps.where("crawl_date < DATE '2024-03-31'")).collect():
+        counters = (r["crawler_time"], r["like"], r["comment"], r["forward"])
+        last[r["user"], r["link"]] = max(last.get((r["user"], r["link"]), counters), counters)
+    assert {(r["user"], r["entity_id"]): tuple(r)[3:7] for r in found.where("entity = 'post'").collect()} == last
+    assert found.count() == found.select("entity", "user", "entity_id").distinct().count()
+
+
+def test_baselines_carried_on_equal_those_from_all_history(spark):
+    history = state.summary_state(load_snapshots(spark, data_dir("sf0.001")))
+    early, late = ReportConfig(as_of=dt.date(2024, 4, 20)), ReportConfig(as_of=AS_OF)
+    carried = state.carried_state(history, early)
+    onwards = state.carried_state(state.state_in_window(carried, history, early), late)
+    for name, df in state.carried_state(history, late).items():
+        assert sorted_rows(onwards[name].select(df.columns)) == sorted_rows(df), name
