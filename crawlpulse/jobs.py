@@ -580,3 +580,8 @@ def consolidate_snapshots(spark, data_dir, out_dir=None):
     """Merge the snapshot history and all landed crawl files into one clean table without repeated rows."""
     out = _output_folder(spark, data_dir, out_dir, "history")
     return publish.consolidate_snapshots(spark, load_snapshots(spark, data_dir), _lines(spark, data_dir), out)
+
+
+def accept_crawl_files(spark, data_dir, out_dir=None):
+    """Decide for each landed crawl file whether to take it in, and load the accepted ones."""
+    return publish.load_accepted_files(spark, _lines(spark, data_dir), _output_folder(spark, data_dir, out_dir, "accepted_files"))

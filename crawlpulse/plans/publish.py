@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from crawlpulse.config import ReportConfig
 from crawlpulse.plans import drilldown, lookups, state, summaries
+from crawlpulse.plans.files import accept_files
 from crawlpulse.sources import folders
 from crawlpulse.sources.crawl_files import bind_lines, clean_crawl_rows, quarantined_lines
 from crawlpulse.sources.snapshots import CLEAN_SCHEMA, read_clean_snapshots, write_clean_snapshots
@@ -166,3 +167,26 @@ def consolidate_snapshots(spark: SparkSession, snapshots: DataFrame, lines: Data
     merged = summary_path(out_dir, "consolidated")
     write_clean_snapshots(snapshots.unionByName(landed).distinct(), merged)
     return read_clean_snapshots(spark, merged)
+
+
+def load_accepted_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Take in landed crawl files, each delivery once and none with a broken header.
+
+    Writes a new version of three tables: ``rows``, the cleaned rows of accepted
+    files; ``rejected_lines``, all lines of rejected ones; and ``malformed_lines`` of
+    accepted ones. Returns one row per file: file_name, status, bad_columns and the
+    number of ``rows`` taken from it.
+    """
+
+    def write(folder: str) -> None:
+        accept_files(lines).write.parquet(summary_path(folder, "files"))
+        files = spark.read.parquet(summary_path(folder, "files"))
+        of = {status: lines.join(files.where(F.col("status") == status), "file_name", "left_semi") for status in ("accepted", "rejected")}
+        bound = bind_lines(of["accepted"])
+        clean_crawl_rows(bound).hint("rebalance", "crawl_date").write.partitionBy("crawl_date").parquet(summary_path(folder, "rows"))
+        quarantined_lines(bound).write.parquet(summary_path(folder, "malformed_lines"))
+        of["rejected"].select("file_name", "line_no", "line").write.parquet(summary_path(folder, "rejected_lines"))
+
+    folder = Versions(out_dir).publish(spark, "files", write, keep=2)
+    rows = spark.read.parquet(summary_path(folder, "rows")).groupBy("file_name").agg(F.count("*").alias("rows"))
+    return spark.read.parquet(summary_path(folder, "files")).join(rows, "file_name", "left").fillna(0, ["rows"])
