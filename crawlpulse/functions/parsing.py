@@ -60,7 +60,9 @@ def parse_count(c: str | Column, to: str = "bigint") -> Column:
     t = F.trim(c)
     whole = F.regexp_extract(t, r"^[+-]?\d*", 0)
     cut = F.when(whole.isin("", "+", "-"), F.lit(0).cast(to)).otherwise(whole.try_cast(to))
-    slow = F.when(t.rlike(NUMBER_PATTERN), F.when(F.lower(t).contains("e"), _shifted(t, to)).otherwise(cut))
+    # As a lambda, this rare case adds next to nothing to the code generated for each column.
+    scaled = F.get(F.transform(F.array(t), lambda number: _shifted(number, to)), F.lit(0))
+    slow = F.when(t.rlike(NUMBER_PATTERN), F.when(F.lower(t).contains("e"), scaled).otherwise(cut))
     return F.coalesce(c.try_cast(to), slow)
 
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlpulse.config import ReportConfig
 from crawlpulse.operators import eligibility, observations
-from crawlpulse.plans import drilldown, files, growth, lookups, publish, quality, rankings, revisions, summaries
+from crawlpulse.plans import activity, drilldown, export, files, forecast, growth, lookups, publish, quality, rankings, revisions, summaries
 from crawlpulse.sources.crawl_files import bind_lines, clean_crawl_rows, read_crawl_lines
 from crawlpulse.sources.snapshots import (
     load_snapshots,
@@ -420,6 +421,23 @@ def tracked_account_coverage(spark, data_dir, as_of=None):
     return quality.tracked_account_coverage(snaps, spark.read.parquet(table_path(data_dir, "tracked_accounts")), cfg.as_of)
 
 
+def counter_change_history(spark, data_dir):
+    """From when to when each post and own comment showed which counters."""
+    return activity.counter_change_history(load_snapshots(spark, data_dir))
+
+
+def engagement_by_weekday_hour(spark, data_dir):
+    """At which hours of the week each account's engagement comes in."""
+    return activity.engagement_by_weekday_hour(load_snapshots(spark, data_dir))
+
+
+def forecast_post_likes(spark, data_dir, now=None):
+    """How many likes each post under observation will reach; ``now`` defaults to six days before the last crawl date."""
+    snaps = load_snapshots(spark, data_dir)
+    now = now or dt.datetime.combine(report_config(snaps).as_of - dt.timedelta(days=6), dt.time())
+    return forecast.forecast_post_likes(snaps, now)
+
+
 def approx_daily_comments_seen(spark, data_dir):
     """HyperLogLog estimate of distinct own comments per account and crawl day."""
     return quality.approx_daily_comments_seen(load_snapshots(spark, data_dir))
@@ -585,3 +603,11 @@ def consolidate_snapshots(spark, data_dir, out_dir=None):
 def accept_crawl_files(spark, data_dir, out_dir=None):
     """Decide for each landed crawl file whether to take it in, and load the accepted ones."""
     return publish.load_accepted_files(spark, _lines(spark, data_dir), _output_folder(spark, data_dir, out_dir, "accepted_files"))
+
+
+def export_dashboard_csv(spark, data_dir, out_dir=None):
+    """Write the merged snapshot history as one CSV file for older dashboards; return its lines without the header."""
+    out = _output_folder(spark, data_dir, out_dir, f"export-{uuid.uuid4().hex[:12]}")
+    merged = publish.consolidate_snapshots(spark, load_snapshots(spark, data_dir), _lines(spark, data_dir), out)
+    export.write_csv(spark, merged, f"{out}/snapshots.csv")
+    return merged.select(export.csv_line(merged).alias("line"))

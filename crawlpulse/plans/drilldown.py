@@ -14,6 +14,8 @@ made distinct, so they hold one row per crawl.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from crawlpulse.operators.reshape import label_comments, unpivot_actions
 POST_KEY = ("user", "post_time")
 L1_METRICS = ("child_comment_like", "child_comment_reply")
 L2_METRICS = ("child_comment_like",)
+#: A post's rows are dealt over so many tasks where they meet the selections.
+PARTS = 16
 
 
 def _recent_since(start: Column) -> Column:
@@ -128,19 +132,17 @@ def selection_keys(selections: DataFrame) -> DataFrame:
     )
 
 
-def _selected(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of selected posts only (semi join on the distinct selected keys).
-
-    Callers reduce rows to distinct observations first, so a post with many
-    raw rows reaches the join as one row per crawl.
-    """
+def of_selected_posts(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of posts that some selection picks; the rows of one post meet the keys in ``PARTS`` tasks."""
     wanted = keys.select(F.col("_sel_user").alias("user"), F.col("_sel_time").alias("post_time")).distinct()
-    return snapshots.join(wanted, list(POST_KEY), "left_semi")
+    wanted = wanted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(PARTS)).cast("int"))
+    return parted.join(wanted, [*POST_KEY, "_part"], "left_semi").select(*df.columns)
 
 
 def selected_snapshots(snapshots: DataFrame, selections: DataFrame) -> DataFrame:
     """All snapshot rows of the posts that some selection picks."""
-    return _selected(snapshots, selection_keys(selections))
+    return of_selected_posts(snapshots, selection_keys(selections))
 
 
 SELECTION_GROUP = ("_sel_user", "_sel_time", "_sel_as_of")
@@ -155,16 +157,33 @@ def _selection_groups(keys: DataFrame) -> DataFrame:
     return keys.select(*SELECTION_GROUP).where(F.col("_sel_time").isNotNull()).distinct()
 
 
-def _join_groups(df: DataFrame, groups: DataFrame, recent_days: int) -> DataFrame:
-    """Each row of a selected post, once per (post, report date) group, cut to the group's recent crawls."""
+def _recent_selected(observations: DataFrame, keys: DataFrame, recent_days: int) -> DataFrame:
+    """Each observation of a selected post, once per (post, report date) group, cut to the group's recent crawls.
+
+    The keys are repeated for each of ``PARTS`` parts of a post's crawls, so even
+    the observations of one viral post meet them in several tasks.
+    """
+    groups = _selection_groups(keys).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    df = observations.withColumn("_part", F.pmod(F.xxhash64("crawler_time"), F.lit(PARTS)).cast("int"))
     cond = (
         (df["user"] == groups["_sel_user"])
         & (df["post_time"] == groups["_sel_time"])
+        & (df["_part"] == groups["_part"])
         & (local_date(df["crawler_time"]) >= F.date_sub(groups["_sel_as_of"], recent_days))
     )
     return df.join(groups, cond, "inner")
 
 
+def _crawled_for(keys: DataFrame, recent_days: int) -> Column:
+    """Rows crawled recently enough for the earliest report date selected.
+
+    That date is looked up first, so that a clean table reads only the partitions
+    from then on.
+    """
+    first = keys.agg(F.min("_sel_as_of")).first()[0]
+    return F.lit(False) if first is None else _recent_since(F.lit(first - dt.timedelta(days=recent_days)))
+
+
 def _to_selections(per_group: DataFrame, keys: DataFrame) -> DataFrame:
     """Hand each group's rows to every selection in the group."""
     return per_group.join(keys, list(SELECTION_GROUP), "inner")
@@ -172,8 +191,8 @@ def _to_selections(per_group: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _group_post_series(snapshots: DataFrame, keys: DataFrame, recent_days: int) -> DataFrame:
     cols = (*POST_KEY, "crawler_time", *POST_METRICS)
-    obs = _selected(snapshots.where(all_present(*cols)).select(*cols).distinct(), keys)
-    return _join_groups(obs, _selection_groups(keys), recent_days).select(
+    obs = snapshots.where(all_present(*cols) & _crawled_for(keys, recent_days)).select(*cols).distinct()
+    return _recent_selected(obs, keys, recent_days).select(
         *SELECTION_GROUP, "crawler_time", *POST_METRICS
     )
 
@@ -200,9 +219,10 @@ def _group_comments(snapshots: DataFrame, keys: DataFrame, level: int, recent_da
         (F.col("child_comment_level") == level)
         & is_present(F.col(COMMENT_ID))
         & all_present(*POST_KEY, "crawler_time", *metrics)
+        & _crawled_for(keys, recent_days)
     )
-    obs = _selected(snapshots.where(cond).select(*POST_KEY, COMMENT_ID, "crawler_time", *metrics).distinct(), keys)
-    return _join_groups(obs, _selection_groups(keys), recent_days).select(
+    obs = snapshots.where(cond).select(*POST_KEY, COMMENT_ID, "crawler_time", *metrics).distinct()
+    return _recent_selected(obs, keys, recent_days).select(
         *SELECTION_GROUP, COMMENT_ID, "crawler_time", *metrics
     )
 

@@ -225,3 +225,39 @@ SELECT "user", link, created AS post_time, crawler_time, "like", "comment", forw
   WHERE CAST(o.crawler_time AS DATE) = CAST(c.created AS DATE)) WHERE rn = 1
 """
 )
+
+COUNTER_CHANGE_HISTORY_SQL = with_clean(
+    """
+SELECT entity, "user", entity_id, min(crawler_time) AS first_seen, max(crawler_time) AS last_seen, count(*) AS crawls,
+  "like", "comment", forward, reply
+FROM (
+  -- Equal counters in a row keep the difference of both numbers.
+  SELECT *, row_number() OVER (PARTITION BY entity, "user", entity_id ORDER BY crawler_time)
+    - row_number() OVER (PARTITION BY entity, "user", entity_id, "like", "comment", forward, reply ORDER BY crawler_time) AS spell
+  FROM (
+    SELECT 'post' AS entity, "user", link AS entity_id, crawler_time, "like", "comment", forward, NULL::BIGINT AS reply FROM pk
+    UNION ALL SELECT 'comment', "user", child_comment_comment_id, crawler_time, child_comment_like, NULL, NULL, child_comment_reply FROM ck
+  )
+) GROUP BY entity, "user", entity_id, "like", "comment", forward, reply, spell
+""",
+    _GROWTH,
+)
+
+ENGAGEMENT_BY_WEEKDAY_HOUR_SQL = with_clean(
+    """
+SELECT "user", isodow(h)::INT AS weekday, hour(h)::INT AS hour, round(sum(gain * seconds / total), 6) + 0.0 AS engagement
+FROM (
+  SELECT "user", gain, h, epoch(crawler_time) - epoch(prev_crawler_time) AS total,
+    epoch(least(crawler_time, h + INTERVAL 1 HOUR)) - epoch(greatest(prev_crawler_time, h)) AS seconds
+  FROM (
+    SELECT *, unnest(generate_series(date_trunc('hour', prev_crawler_time), crawler_time, INTERVAL 1 HOUR)) AS h
+    FROM (
+      SELECT "user", crawler_time, prev_crawler_time, "like" + "comment" + forward AS gain FROM pd WHERE prev_crawler_time IS NOT NULL
+      UNION ALL
+      SELECT "user", crawler_time, prev_crawler_time, child_comment_like + child_comment_reply FROM cd WHERE prev_crawler_time IS NOT NULL
+    )
+  )
+) WHERE seconds > 0 GROUP BY ALL
+""",
+    _GROWTH,
+)

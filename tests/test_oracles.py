@@ -78,6 +78,8 @@ CASES = {
     "account_hourly_peaks": (jobs.account_hourly_peaks, summaries_sql.ACCOUNT_HOURLY_PEAKS_SQL),
     "account_week_over_week": (jobs.account_week_over_week, summaries_sql.ACCOUNT_WEEK_OVER_WEEK_SQL),
     "comment_reply_ratio": (jobs.comment_reply_ratio, drilldown_sql.COMMENT_REPLY_RATIO_SQL),
+    "counter_change_history": (jobs.counter_change_history, quality_sql.COUNTER_CHANGE_HISTORY_SQL),
+    "engagement_by_weekday_hour": (jobs.engagement_by_weekday_hour, quality_sql.ENGAGEMENT_BY_WEEKDAY_HOUR_SQL),
     "negative_growth_events": (jobs.negative_growth_events, quality_sql.NEGATIVE_GROWTH_EVENTS_SQL),
     "daily_latest_post_counters": (jobs.daily_latest_post_counters, quality_sql.DAILY_LATEST_POST_COUNTERS_SQL),
     "hourly_latest_comment_counters": (
