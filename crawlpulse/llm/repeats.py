@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlpulse.llm.storage import new_folder, settled
+
 #: Bytes of the grams that make up the first buckets; a power of two.
 GRAM = 32
 #: Bytes of a text that are looked at together.
 PIECE = 1 << 20
+#: Buckets with more entries than this are refined further.
+LARGE = 4096
+#: Fewer large buckets than this are sent to every task; more are joined by a shuffle.
+BROADCAST = 1 << 20
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -107,22 +115,52 @@ def _cut(length: int):
     return run
 
 
+def _places(data: np.ndarray, buckets: np.ndarray) -> dict[int, list[int]]:
+    """Where the grams of each of some buckets start in a text."""
+    places: dict[int, list[int]] = {int(b): [] for b in buckets}
+    for at in range(0, len(data) - GRAM + 1, PIECE):
+        first = grams(data[at : at + PIECE + GRAM - 1], GRAM)
+        found = np.flatnonzero(np.isin(first, buckets))
+        for bucket, place in zip(first[found].tolist(), (found + at).tolist()):
+            places[bucket].append(place)
+    return places
+
+
 def _copied(length: int):
-    """Rows with the bytes of those stretches that share a bucket."""
+    """Rows for those stretches that share a bucket: their bytes and where their gram starts in them.
+
+    A string belongs to the first gram of its bucket, so stretches are cut behind
+    each. What a text has seen itself comes out as a span without bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, (text, shared) in enumerate(zip(batch.column("text"), batch.column("shared"))):
-                data = _bytes(text.as_py())
-                for s in shared.as_py():
-                    rows.append(row)
-                    found.append((s["bucket"], s["start"], data[s["start"] : s["start"] + s["count"] + length - 1]))
-            b, s, d = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(b, pa.int64()), pa.array(s, pa.int64()), pa.array(d, pa.binary())],
-                ["doc_id", "bucket", "start", "data"],
-            )
+                data, shared = _bytes(text.as_py()), shared.as_py()
+                buckets = np.array([s["bucket"] for s in shared], np.int64).view(np.uint64)
+                places, own, span = _places(np.frombuffer(data, np.uint8), np.unique(buckets)), set(), None
+                for s, bucket in sorted(zip(shared, buckets.tolist()), key=lambda x: x[0]["start"]):
+                    start, stop = s["start"], s["start"] + s["count"]
+                    grams_there = places[bucket]
+                    at = bisect_left(grams_there, start)
+                    while start < stop:
+                        last = min(grams_there[at], stop - 1)
+                        part = data[start : last + length]
+                        if part not in own:
+                            own.add(part)
+                            rows.append(row)
+                            found.append((start, last + length, grams_there[at] - start, part))
+                        elif span is not None and rows[span] == row and start <= found[span][1]:
+                            found[span] = (found[span][0], last + length, None, None)
+                        else:
+                            span = len(rows)
+                            rows.append(row)
+                            found.append((start, last + length, None, None))
+                        start, at = last + 1, at + 1
+            starts, ends, offsets, parts = zip(*found) if found else ((), (), (), ())
+            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(c, kind) for c, kind in ((starts, pa.int64()), (ends, pa.int64()), (offsets, pa.int32()))), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "gram", "data"])
 
     return run
 
@@ -131,16 +169,13 @@ def _seen_before(length: int):
     """Spans of strings that an earlier row of their bucket has; rows come sorted by bucket, document and start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, seen, last = None, set(), None
+        bucket, seen = None, set()
         for batch in batches:
             rows, spans = [], []
-            columns = (batch.column(c).to_pylist() for c in ("bucket", "doc_id", "start", "data"))
-            for row, (b, doc_id, start, data) in enumerate(zip(*columns)):
+            columns = (batch.column(c).to_pylist() for c in ("bucket", "start", "data"))
+            for row, (b, start, data) in enumerate(zip(*columns)):
                 if b != bucket:
-                    bucket, seen, last = b, set(), None
-                if (doc_id, start, data) == last:
-                    continue
-                last = (doc_id, start, data)
+                    bucket, seen = b, set()
                 end = -1
                 for at in range(len(data) - length + 1):
                     string = data[at : at + length]
@@ -159,6 +194,57 @@ def _seen_before(length: int):
     return run
 
 
+def _bytes_of(start: Column, size: Column) -> Column:
+    return F.substring(F.col("data"), start + 1, size)
+
+
+def _firsts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first entry with each content, and the spans of the others, which repeat it whole."""
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "start")
+    named = entries.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    firsts = settled(named.groupBy("digest", "low", "high").agg(F.min(order).alias("first"), F.any_value("gram").alias("gram"), F.any_value("data").alias("data"), F.count("*").alias("n")))
+    again = named.select("doc_id", "start", "end", "digest", order.alias("here")).join(firsts.filter("n > 1").select("digest", "first"), "digest").filter("here != first")
+    return firsts.select("first.doc_id", "first.start", "gram", "data", "low", "high"), again.select("doc_id", "start", "end")
+
+
+def _refined_entries(entries: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Entries with a ``bucket`` that few others share, and the spans known to be repeated by then.
+
+    An entry's strings have between ``low`` and ``high`` (left out) bytes before
+    their gram. What all of them have in common names the entry's bucket: the gram
+    at first. Where a bucket is large, its entries are halved by that number, and
+    their new buckets reach further to one side. Equal strings stay together, and in
+    the end a bucket is one whole string, of which only the first entry is left.
+    """
+    done, spans = [], []
+    while True:
+        entries, again = _firsts(entries)
+        spans.append(again)
+        common = _bytes_of(F.col("gram") - F.col("low"), F.lit(length + 1) - F.col("high") + F.col("low"))
+        entries = entries.withColumn("bucket", F.xxhash64(common))
+        large = settled(entries.groupBy("bucket").count().filter(F.col("count") > LARGE).select("bucket"))
+        n_large = large.count()
+        large = F.broadcast(large) if n_large < BROADCAST else large
+        done.append(entries.join(large, "bucket", "left_anti").select("bucket", "doc_id", "start", "data"))
+        if not n_large:
+            return reduce(DataFrame.unionByName, done), spans
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = F.array(F.struct(F.col("low").alias("from"), middle.alias("to")), F.struct(middle.alias("from"), F.col("high").alias("to")))
+        halved = entries.filter("high - low > 1").join(large, "bucket", "left_semi").select("*", F.inline(halves))
+        skip = F.greatest(F.lit(0), F.col("gram") - F.col("to") + 1)
+        stop = F.least(F.length("data") - length + 1, F.col("gram") - F.col("from") + 1)
+        halved = halved.withColumns({"skip": skip, "stop": stop}).filter("skip < stop")
+        entries = halved.select(
+            "doc_id",
+            (F.col("start") + F.col("skip")).alias("start"),
+            (F.col("start") + F.col("stop") + length - 1).alias("end"),
+            (F.col("gram") - F.col("skip")).alias("gram"),
+            _bytes_of(F.col("skip").cast("int"), (F.col("stop") - F.col("skip") + length - 1).cast("int")).alias("data"),
+            F.col("from").alias("low"),
+            F.col("to").alias("high"),
+        )
+
+
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text without its spans."""
     for batch in batches:
@@ -199,9 +285,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     into buckets of short grams, and the bucket of a longer one follows from
     those of its start and of a later offset. Each string is filed under the
     least gram bucket inside it, so one entry stands for a stretch of
-    neighbouring strings. Only buckets with more than one entry are refined
-    further, by sorting their entries and comparing the strings themselves. Of
-    documents with equal texts, only the first is looked at.
+    neighbouring strings. Of entries with the same bytes only the first goes on.
+    Large buckets are refined by what their entries hold further on, again and
+    again, until few entries share one; only those are compared string by
+    string. Of documents with equal texts, only the first is looked at.
 
     Returns ``doc_id``, ``n_bytes``, ``removed`` (spans of bytes), ``kept`` (the
     other bytes joined) and ``kept_sha256``.
@@ -224,14 +311,18 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .groupBy(F.col("doc_id").alias("of"))
         .agg(F.collect_set(F.struct(F.coalesce("bucket", "dealt").alias("bucket"), "start", "count")).alias("shared"))
     )
-    found = (
-        originals.join(shared, F.col("doc_id").eqNullSafe(F.col("of")))
-        .select("doc_id", "text", "shared")
-        .mapInArrow(_copied(length), f"doc_id {kind}, bucket long, start long, data binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", F.col("doc_id").asc_nulls_last(), "start", "data")
+    folder = new_folder(docs.sparkSession, "stretches")
+    copied = originals.join(shared, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "shared")
+    copied.mapInArrow(_copied(length), f"doc_id {kind}, start long, end long, gram int, data binary").write.option("compression", "zstd").parquet(folder)
+    copied = docs.sparkSession.read.parquet(folder)
+    strings = copied.filter("data IS NOT NULL").withColumns({"low": F.lit(0), "high": F.lit(length - GRAM + 1)})
+    refined, known = _refined_entries(strings, length)
+    compared = (
+        refined.repartition("bucket")
+        .sortWithinPartitions("bucket", F.col("doc_id").asc_nulls_last(), "start")
         .mapInArrow(_seen_before(length), f"doc_id {kind}, start long, end long")
     )
+    found = reduce(DataFrame.unionByName, [copied.filter("data IS NULL").select("doc_id", "start", "end"), *known], compared)
     spans = found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     size = F.octet_length("text").cast("long")
     whole = F.when(F.col("is_copy") & (size >= length), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))

@@ -12,6 +12,7 @@ from crawlpulse.llm.components import components
 from crawlpulse.llm.exact_copies import exact_copies
 from crawlpulse.llm.repeats import without_repeats
 from crawlpulse.llm.simhash import near_duplicates
+from tests.llm.conftest import prose
 
 
 @pytest.mark.parametrize("least_heavy", [1000, 1])
@@ -76,12 +77,24 @@ def remaining(texts: list[str | None], length: int) -> list[tuple[int, int, str]
     return result
 
 
+@pytest.mark.parametrize("large", [4096, 1])
 @pytest.mark.parametrize("length", [32, 100])
-def test_without_repeats(docs, texts, length):
+def test_without_repeats(docs, texts, length, large, monkeypatch):
+    monkeypatch.setattr("crawlpulse.llm.repeats.LARGE", large)
     found = sorted(without_repeats(docs, length).collect())
     assert [(r["n_bytes"], len(r["removed"]), r["kept_sha256"]) for r in found] == remaining(texts, length)
 
 
+def test_a_line_in_many_texts_and_texts_of_several_pieces(spark, monkeypatch):
+    monkeypatch.setattr("crawlpulse.llm.repeats.LARGE", 10)
+    monkeypatch.setattr("crawlpulse.llm.repeats.PIECE", 1000)
+    line = "This made-up line of eighty bytes stands in every text, but never with the same."
+    made = [prose(i, 30) + line + prose(i + 500, 30) for i in range(60)]
+    made += [prose(900, 700) + line + "-" * 300 + made[3], "-" * 2500 + prose(900, 700)[5:], "ab " * 400, made[7][50:] + made[8][:220]]
+    found = sorted(without_repeats(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(4)).collect())
+    assert [(r["n_bytes"], len(r["removed"]), r["kept_sha256"]) for r in found] == remaining(made, 100)
+
+
 def test_repeated_rows_keep_their_passages(spark):
     text = "".join(map(str, range(200)))
     found = without_repeats(spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")).collect()
