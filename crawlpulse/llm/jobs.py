@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlpulse.llm import decontamination, exact_copies, language, lm_scoring, mixing, neighbours, repeats, simhash, token_alignment, token_counts, toxicity, warc
+from crawlpulse.llm import decontamination, exact_copies, language, lm_scoring, mixing, neighbours, repeats, simhash, token_alignment, toxicity, warc
 from crawlpulse.llm.storage import new_folder, settled
 
 
@@ -56,40 +56,32 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages as WARC files, read them back and tell how each page was stored."""
+    """Archive all pages as WARC files, read them back and tell how each page was stored.
+
+    A page without an id has none in the result either. Rows that repeat a page
+    in every column are one capture.
+    """
     folder = new_folder(spark, "archive")
     warc.write_archives(_table(spark, data_dir, "pages"), folder)
-    page_id = F.regexp_extract(F.get("metadata", F.lit(0)), "page-id: ([^\r]*)", 1).cast("long")
-    stored = warc.captures(warc.read_records(spark, folder)).select(
-        "record_id",
-        page_id.alias("page_id"),
-        F.col("response.type").alias("record_type"),
-        F.col("response.refers_to").alias("refers_to"),
-        F.col("response.payload_bytes").alias("bytes"),
-        F.col("response.payload_sha256").alias("sha256"),
+    page_id = F.regexp_extract(F.get("metadata", F.lit(0)), "page-id: ([^\r]*)", 1).try_cast("long")
+    stored = settled(
+        warc.captures(warc.read_records(spark, folder)).select(
+            "record_id",
+            page_id.alias("page_id"),
+            F.col("response.type").alias("record_type"),
+            F.col("response.refers_to").alias("refers_to"),
+            F.col("response.payload_bytes").alias("payload_bytes"),
+            F.col("response.payload_sha256").alias("payload_digest"),
+        )
     )
-    stored = settled(stored)
-    full = stored.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.struct("page_id", "bytes", "sha256").alias("first"))
-    return stored.join(full, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("first.bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("first.sha256", "sha256").alias("payload_digest"),
-        "record_type",
-        F.col("first.page_id").alias("refers_to"),
+    whole = stored.filter("record_type = 'response'")
+    first = whole.select(F.col("record_id").alias("refers_to"), F.struct("page_id", "payload_bytes", "payload_digest").alias("first"))
+    again = stored.filter("record_type = 'revisit'").join(first, "refers_to")
+    return whole.select("page_id", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("long").alias("refers_to")).unionByName(
+        again.select("page_id", "first.payload_bytes", "first.payload_digest", "record_type", F.col("first.page_id").alias("refers_to"))
     )
 
 
-def token_totals(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a ledger to which all documents are added.
-
-    ``rank_file`` defaults to the 50,000-token vocabulary in the folder ``TOKENIZER_DIR``.
-    """
-    ledger = new_folder(spark, "token-ledger")
-    counted = token_counts.tokens(_table(spark, data_dir, "documents"), rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    token_counts.commit(token_counts.changes(None, counted), ledger, "documents")
-    return token_counts.totals(spark, ledger)
-
-
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, measured against the whole corpus."""
     good = _table(spark, data_dir, "labels").filter("quality = 1")

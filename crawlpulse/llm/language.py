@@ -16,7 +16,7 @@ from crawlpulse.llm.labelled import held_out, sample
 
 #: Documents sampled from each language, and bytes of them learned from, at most.
 EXAMPLES, LEARNED = 64, 30_000
-#: Texts are parsed in stretches of this many bytes side by side; a phrase ends where its stretch does.
+#: Texts are parsed in stretches of this many bytes side by side.
 STRETCH = 512
 UNKNOWN = "und"
 
@@ -74,30 +74,44 @@ def _automata(learned: tuple[bytes, ...]) -> tuple[np.ndarray, int, list[np.ndar
 def phrases(texts: list[bytes], table: np.ndarray, codes: np.ndarray, width: int) -> np.ndarray:
     """Into how many longest matches with the automaton's text each of ``texts`` falls, read from left to right.
 
-    All stretches advance by one byte at a time together, longest first.
+    Texts are read in stretches, all of them advancing by one byte at a time
+    together. At first each stretch begins a phrase. Then the phrase that the
+    stretch before left open is read on, until a phrase begins where one began
+    before; from there on both readings are the same.
     """
-    sizes = np.array([len(t) for t in texts])
-    stretches = -(-sizes // STRETCH)
-    owner = np.repeat(np.arange(len(texts)), stretches)
-    first = np.cumsum(stretches) - stretches
-    offset = (np.arange(len(owner)) - first[owner]) * STRETCH
-    size = np.minimum(STRETCH, sizes[owner] - offset)
-    order = np.argsort(-size, kind="stable")
-    owner, size = owner[order], size[order]
-    start = (np.cumsum(sizes) - sizes)[owner] + offset[order]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    n = -(-sizes // STRETCH)
+    offset = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * STRETCH
+    start = np.repeat(starts, n) + offset
+    stop = np.minimum(start + STRETCH, np.repeat(starts + sizes, n))
     read = codes[np.frombuffer(b"".join(texts), np.uint8)]
-    state = np.zeros(len(owner), np.int64)
-    count = np.ones(len(owner), np.int64)
-    for step in range(int(size[0]) if len(size) else 0):
-        active = len(size) - np.searchsorted(size[::-1], step, side="right")
-        c = read[start[:active] + step]
-        following = table[state[:active] * width + c]
-        # The start is only met again after a byte that no learned text has.
-        ended = (following == 0) | (state[:active] == 0)
-        if step:
-            count[:active] += ended
-        state[:active] = np.where(ended, table[c], following)
-    return np.bincount(owner, weights=count, minlength=len(texts))
+    begins = np.zeros(len(read) + 1, np.int64)
+    left = np.zeros(len(start), np.int64)
+
+    rows, states = np.arange(len(start)), np.zeros(len(start), np.int64)
+    while len(rows):
+        reached = []
+        at, state, active = start[rows], states, rows
+        while len(active):
+            c = read[at]
+            following = table[state * width + c]
+            # The start is only met again after a byte that no learned text has.
+            new = (following == 0) | (state == 0)
+            same = new & (begins[at] == 1)
+            begins[at] = new
+            state, at = np.where(new, table[c], following), at + 1
+            ended = ~same & (at == stop[active])
+            left[active[ended]] = state[ended]
+            reached.append(active[ended])
+            goes_on = ~same & ~ended
+            at, state, active = at[goes_on], state[goes_on], active[goes_on]
+        rows = np.concatenate(reached) + 1
+        rows = rows[rows < len(start)]
+        rows = rows[offset[rows] > 0]
+        states = left[rows - 1]
+    total = np.append(0, np.cumsum(begins))
+    return total[starts + sizes] - total[starts]
 
 
 def predict(texts: Iterable[str | None], languages: list[str], learned: tuple[bytes, ...]) -> list[tuple[str, float]]:
@@ -116,12 +130,21 @@ def predict(texts: Iterable[str | None], languages: list[str], learned: tuple[by
     return [(languages[b], float(s / (s + l)) if l else 0.5) if ok else (UNKNOWN, 0.0) for ok, b, l, s in zip(lettered, best, least, second)]
 
 
+def _shares(texts: list[bytes], most: int) -> bytes:
+    """The texts joined, of the longer ones only a part from the middle, so that all have a share in ``most`` bytes."""
+    left, share = most, {}
+    for i, text in sorted(enumerate(texts), key=lambda t: len(t[1])):
+        share[i] = min(len(text), left // (len(texts) - len(share)))
+        left -= share[i]
+    return b" ".join(text[(len(text) - share[i]) // 2 :][: share[i]] for i, text in enumerate(texts))
+
+
 def languages(docs: DataFrame, examples: int = EXAMPLES, learned: int = LEARNED) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``, ``lang``) with the language its text is written in.
 
     For each value of ``lang``, up to ``examples`` documents that aren't held out
-    are sampled, and up to ``learned`` bytes of their letters are indexed in a
-    suffix automaton. A text is cut into the longest phrases that occur there.
+    are sampled, and about ``learned`` bytes of their letters, shared out among
+    them, are indexed in a suffix automaton. A text is cut into the longest phrases that occur there.
     The language that needs the fewest, weighed by the bits a phrase costs, is
     the prediction; ties go to the first language by code point.
 
@@ -135,7 +158,7 @@ def languages(docs: DataFrame, examples: int = EXAMPLES, learned: int = LEARNED)
     texts: dict[str, list[bytes]] = defaultdict(list)
     for _, text, lang in sample(docs, docs, "lang", examples):
         texts[lang].append(letters(text))
-    joined = {lang: b" ".join(t)[:learned] for lang, t in sorted(texts.items())}
+    joined = {lang: _shares(t, learned) for lang, t in sorted(texts.items())}
     model = docs.sparkSession.sparkContext.broadcast([(lang, t) for lang, t in joined.items() if t])
     kind = docs.schema["doc_id"].dataType.simpleString()
 

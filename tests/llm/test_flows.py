@@ -106,3 +106,12 @@ def test_pipeline_stages_on_odd_tables(spark, docs, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, folder).count() == 0
         assert set(stage(spark, docs, folder).columns) >= set(docs.columns)
+
+
+def test_documents_without_an_id_are_judged_like_others(spark, texts):
+    folder = data_dir("sf0.001")
+    item = max((r["text"] for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect() if r["text"]), key=len)
+    rows = [(None, item), (None, texts[2]), (None, None), (5, item), (6, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], "doc_id long, text string, lang string, source string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, folder).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in left) == Counter([rows[1], rows[2], rows[4]])

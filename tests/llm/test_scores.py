@@ -100,16 +100,31 @@ def test_language_on_held_out_documents(spark):
     assert [found[i]["lang_pred"] for i in (900, 901, 902, 903)] == ["und", "und", "xa", "und"]
 
 
-def test_phrases_are_longest_matches():
-    learned, text = b"abracadabra", b"abrazcadcad"
-    codes, width, tables = language._automata((learned,))
+def greedy(text: bytes, learned: bytes) -> int:
     count, at = 0, 0
     while at < len(text):
         end = at + 1
         while end < len(text) and text[at : end + 1] in learned:
             end += 1
         count, at = count + 1, end
-    assert language.phrases([text, b"", learned], tables[0], codes, width).tolist() == [count, 0, 1]
+    return count
+
+
+def test_phrases_are_longest_matches(monkeypatch):
+    """Across stretches too, and whatever the text: a text that was learned is one phrase."""
+    pick = random.Random(8)
+    learned = bytes(pick.choices(b"abc", k=900))
+    given = [b"", learned, learned[100:] + b"z" + learned[:333], learned[50:700] * 3, bytes(pick.choices(b"abcz", k=500)), b"abrazcadcad", b"zz"]
+    codes, width, tables = language._automata((learned,))
+    for stretch in (7, 64, 512):
+        monkeypatch.setattr(language, "STRETCH", stretch)
+        assert language.phrases(given, tables[0], codes, width).tolist() == [greedy(t, learned) for t in given]
+    assert language.phrases([b"", b""], tables[0], codes, width).tolist() == [0, 0]
+
+
+def test_every_example_has_a_share():
+    assert language._shares([b"a" * 90, b"bb", b"c" * 50], 42) == b"a" * 20 + b" bb " + b"c" * 20
+    assert language._shares([b"abc", b"d"], 99) == b"abc d"
 
 
 def test_documents_like_the_target_lose_fewer_bits(spark):
