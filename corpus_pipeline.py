@@ -14,13 +14,20 @@ from crawlpulse.llm import decontamination, exact_copies, mixing, simhash, toxic
 from crawlpulse.llm.storage import new_folder
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for each: documents without one go by their text."""
+    return docs.withColumn("doc_id", F.coalesce("doc_id", -F.abs(F.xxhash64("text") / 2).cast("long") - 1))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for those whose id in :func:`_named` is among ``dropped``."""
+    kept = _named(docs.withColumn("given_id", F.col("doc_id"))).join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return kept.withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the labelled examples don't mark as toxic."""
-    scored = toxicity.toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scored = toxicity.toxicity(_named(docs), spark.read.parquet(f"{data_dir}/labels.parquet"))
     return _without(docs, scored.filter("predicted = 1"))
 
 
@@ -37,13 +44,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the oldest."""
-    grouped = simhash.near_duplicates(docs, shingle=4, distance=4)
+    grouped = simhash.near_duplicates(_named(docs), shingle=4, distance=4)
     return _without(docs, grouped.filter("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark items."""
-    hits = decontamination.benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hits = decontamination.benchmark_hits(_named(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return _without(docs, hits.filter(decontamination.contaminated()))
 
 
