@@ -18,6 +18,8 @@ from crawlpulse.llm.labelled import held_out, sample
 EXAMPLES, LEARNED = 64, 30_000
 #: Texts are parsed in stretches of this many bytes side by side.
 STRETCH = 512
+#: About so many characters are parsed together; a longer text is parsed alone.
+PORTION = 1 << 20
 UNKNOWN = "und"
 
 #: ASCII characters that aren't letters separate words.
@@ -86,7 +88,7 @@ def phrases(texts: list[bytes], table: np.ndarray, codes: np.ndarray, width: int
     start = np.repeat(starts, n) + offset
     stop = np.minimum(start + STRETCH, np.repeat(starts + sizes, n))
     read = codes[np.frombuffer(b"".join(texts), np.uint8)]
-    begins = np.zeros(len(read) + 1, np.int64)
+    begins = np.zeros(len(read), bool)
     left = np.zeros(len(start), np.int64)
 
     rows, states = np.arange(len(start)), np.zeros(len(start), np.int64)
@@ -98,7 +100,7 @@ def phrases(texts: list[bytes], table: np.ndarray, codes: np.ndarray, width: int
             following = table[state * width + c]
             # The start is only met again after a byte that no learned text has.
             new = (following == 0) | (state == 0)
-            same = new & (begins[at] == 1)
+            same = new & begins[at]
             begins[at] = new
             state, at = np.where(new, table[c], following), at + 1
             ended = ~same & (at == stop[active])
@@ -165,7 +167,10 @@ def languages(docs: DataFrame, examples: int = EXAMPLES, learned: int = LEARNED)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, known = [n for n, _ in model.value], tuple(t for _, t in model.value)
         for batch in batches:
-            found = predict(batch.column("text").to_pylist(), names, known)
+            texts = batch.column("text").to_pylist()
+            portion = np.cumsum([len(t or "") for t in texts]) // PORTION
+            parts = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(portion)) + 1)
+            found = [one for part in parts for one in predict([texts[i] for i in part], names, known)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"],
