@@ -6,6 +6,8 @@ Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,19 +36,27 @@ def parse_local_time(c: str | Column) -> Column:
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is written into the plan once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _shifted(t: Column, to: str) -> Column:
     """A number with an exponent, its point moved as text and the fraction cut off."""
     whole = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
     digits = F.concat(whole, F.regexp_extract(t, r"\.(\d*)", 1))
     exponent = F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int")
-    zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
-    # How many digits stand before the point, leading zeros left out. No integer has over 19.
-    size = F.length(whole).cast("bigint") + exponent - zeros
-    significant = F.substring(digits, zeros + 1, F.greatest(size, F.lit(0)).cast("int"))
-    sign = F.when(t.startswith("-"), "-").otherwise("")
-    number = F.concat(sign, F.rpad(significant, F.least(size, F.lit(20)).cast("int"), F.lit("0"))).try_cast(to)
-    none = (zeros == F.length(digits)) | (size <= 0) | (exponent.isNull() & t.rlike("[eE]-"))
-    return F.when(none, F.lit(0).cast(to)).when(size <= 19, number)
+    read = F.struct(digits.alias("digits"), F.ltrim(digits, F.lit("0")).alias("rest"), (F.length(whole).cast("bigint") + exponent).alias("point"))
+
+    def cut(n: Column) -> Column:
+        # How many digits stand before the point, leading zeros left out. No integer has over 19.
+        size = n["point"] - F.length(n["digits"]) + F.length(n["rest"])
+        none = (n["rest"] == "") | (size <= 0) | (size.isNull() & t.rlike("[eE]-"))
+        kept = F.least(size, F.lit(20)).cast("int")
+        number = F.concat(F.when(t.startswith("-"), "-").otherwise(""), F.rpad(F.substring(n["rest"], F.lit(1), kept), kept, F.lit("0")))
+        return F.when(none, F.lit(0).cast(to)).when(size <= 19, number.try_cast(to))
+
+    return _with(read, cut)
 
 
 def parse_count(c: str | Column, to: str = "bigint") -> Column:
@@ -60,8 +70,8 @@ def parse_count(c: str | Column, to: str = "bigint") -> Column:
     t = F.trim(c)
     whole = F.regexp_extract(t, r"^[+-]?\d*", 0)
     cut = F.when(whole.isin("", "+", "-"), F.lit(0).cast(to)).otherwise(whole.try_cast(to))
-    # As a lambda, this rare case adds next to nothing to the code generated for each column.
-    scaled = F.get(F.transform(F.array(t), lambda number: _shifted(number, to)), F.lit(0))
+    # This way the rare case adds next to nothing to the code generated for each column.
+    scaled = _with(t, lambda number: _shifted(number, to))
     slow = F.when(t.rlike(NUMBER_PATTERN), F.when(F.lower(t).contains("e"), scaled).otherwise(cut))
     return F.coalesce(c.try_cast(to), slow)
 
