@@ -23,8 +23,8 @@ PRIOR_WORDS = 1000
 #: Bytes of text that are counted and scored together.
 PIECE_BYTES = 8 << 20
 
-#: Bytes that tell apart the n-grams of one bucket. A bucket's size doesn't grow with the corpus.
-KEY_BYTES = 5
+#: Buckets that one piece, or one bucket of an earlier exchange, sends its counts to at most.
+FAN_OUT = 256
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -115,6 +115,17 @@ def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), np.int64)
 
 
+def _packed_keys(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Ascending hashes as compressed gaps, whose high bytes are mostly zero and stand together."""
+    gaps = (np.diff(p, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T for p in parts)
+    return pa.array([zstandard.compress(g.tobytes()) for g in gaps], pa.binary())
+
+
+def _unpacked_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    planes = (np.frombuffer(zstandard.decompress(k), np.uint8).reshape(8, -1) for k in column.to_pylist())
+    return [np.cumsum(np.ascontiguousarray(p.T).view(np.uint64).reshape(-1), dtype=np.uint64) for p in planes]
+
+
 def _texts(piece: pa.Table) -> tuple[Iterator[str | None], np.ndarray]:
     """The texts of a piece's documents, and which of them are targets."""
     docs = _documents(piece)
@@ -126,39 +137,83 @@ def _documents(piece: pa.Table) -> pa.Table:
     return piece.filter(pc.invert(piece["names_target"]))
 
 
-def _asked(buckets: int):
-    """One row per bucket of hashes with what a piece counted there."""
-    width = -(-(1 << 64) // buckets)
-    bounds = np.array([b * width for b in range(buckets)], np.uint64)
-    shift = np.uint64(max(0, width.bit_length() - 8 * KEY_BYTES))
+@dataclass(frozen=True)
+class Exchange:
+    """One of the steps in which counts meet: every sender splits its range of hashes among ``fan_out`` buckets.
 
-    def ask(piece: pa.Table) -> pa.Table:
-        own = ngrams(*_texts(piece))
-        cuts = np.r_[np.searchsorted(own.keys, bounds), len(own.keys)]
+    Senders and buckets are numbered alike, with one digit for each step. A
+    sender's buckets differ from it in this step's digit only, which then tells
+    their part of the range. So a bucket hears from ``fan_out`` senders, each
+    with one part in ``fan_out`` of its hashes, and holds about as much as one
+    of them, however many there are.
+    """
+
+    step: int
+    fan_out: int
+
+    @property
+    def width(self) -> int:
+        """How many hashes a bucket is for."""
+        width = 1 << 64
+        for _ in range(self.step + 1):
+            width = -(-width // self.fan_out)
+        return width
+
+    def send(self, sender: int, keys: np.ndarray, n: np.ndarray, target: np.ndarray) -> pa.Table:
+        """One row per bucket with the counts of its hashes, which are ascending and count from the start of the range."""
+        bounds = np.array([b * self.width for b in range(self.fan_out) if b * self.width < 1 << 64], np.uint64)
+        cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
         full = np.flatnonzero(cuts[1:] > cuts[:-1])
-        within = (own.keys - np.repeat(bounds, np.diff(cuts))) >> shift
-        keys = within.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
         slices = [slice(cuts[b], cuts[b + 1]) for b in full]
-        number = pa.array(np.full(len(full), piece["piece"][0].as_py()))
-        short = pa.array([keys[s].tobytes() for s in slices], pa.binary())
-        counts = [_packed(a[s] for s in slices) for a in (own.n, own.target)]
-        return pa.table([number, pa.array(full), short, *counts], ["piece", "bucket", "keys", "n", "target"])
+        place = self.fan_out**self.step
+        buckets = sender + (full - sender // place % self.fan_out) * place
+        parts = [_packed_keys(keys[s] - bounds[b] for b, s in zip(full, slices)), _packed(n[s] for s in slices), _packed(target[s] for s in slices)]
+        return pa.table([pa.array(np.full(len(full), sender)), pa.array(buckets), *parts], ["sender", "bucket", "keys", "n", "target"])
+
+
+def _asked(first: Exchange):
+    """What a piece counted, for the buckets of the first exchange."""
+
+    def ask(piece: pa.Table) -> pa.Table:
+        own = ngrams(*_texts(piece))
+        return first.send(piece["piece"][0].as_py(), own.keys, own.n, own.target)
 
     return ask
 
 
+def _passed_on(following: Exchange):
+    """The sums of a bucket, for the buckets of the next exchange."""
+
+    def pass_on(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("sender")
+        keys, which = np.unique(np.concatenate(_unpacked_keys(bucket["keys"])), return_inverse=True)
+        sums = (np.bincount(which, weights=_unpacked(bucket[c])).astype(np.int64) for c in ("n", "target"))
+        return following.send(bucket["bucket"][0].as_py(), keys, *sums)
+
+    return pass_on
+
+
+def _replies(bucket: pa.Table, which: np.ndarray, sizes: list[int], sums: Iterable[np.ndarray]) -> pa.Table:
+    """For each sender its own n-grams' sums, in its own order."""
+    ends = np.cumsum(sizes)
+    found = [_packed(every[which[a:b]] for a, b in zip(np.r_[0, ends[:-1]], ends)) for every in sums]
+    return pa.table([bucket["sender"], bucket["bucket"], *found], ["sender", "bucket", "n", "target"])
+
+
 def _answered(bucket: pa.Table) -> pa.Table:
-    """The sums over all pieces for each piece's n-grams of a bucket, in its own order."""
-    short = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-    keys = np.zeros((len(short), 8), np.uint8)
-    keys[:, :KEY_BYTES] = short
-    which, _ = pd.factorize(keys.view(np.int64).reshape(-1))
-    ends = np.cumsum([len(k) // KEY_BYTES for k in bucket["keys"].to_pylist()])
-    sums = []
-    for column in ("n", "target"):
-        every = np.bincount(which, weights=_unpacked(bucket[column])).astype(np.int64)[which]
-        sums.append(_packed(every[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends)))
-    return pa.table([bucket["piece"], bucket["bucket"], *sums], ["piece", "bucket", "n", "target"])
+    """The sums over all pieces, after the last exchange."""
+    keys = _unpacked_keys(bucket["keys"])
+    which, _ = pd.factorize(np.concatenate(keys))
+    sums = (np.bincount(which, weights=_unpacked(bucket[c])).astype(np.int64) for c in ("n", "target"))
+    return _replies(bucket, which, list(map(len, keys)), sums)
+
+
+def _handed_back(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+    """The sums over all pieces, as the buckets of the next exchange answered them."""
+    bucket, answers = bucket.sort_by("sender"), answers.sort_by("bucket")
+    keys = _unpacked_keys(bucket["keys"])
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return _replies(bucket, which, list(map(len, keys)), (_unpacked(answers[c]) for c in ("n", "target")))
 
 
 def _scored(piece: pa.Table, answers: pa.Table) -> pa.Table:
@@ -172,7 +227,7 @@ def _scored(piece: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table([_documents(piece)["doc_id"], pa.array(size), *map(pa.array, means)], ["doc_id", "n_words", "target_loss", "background_loss"])
 
 
-def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: int = PIECE_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``) with how like the target documents it reads.
 
     ``targets`` (``doc_id``) names the documents to learn the target model from.
@@ -182,7 +237,9 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: i
 
     Documents are dealt by id into pieces of about ``piece_bytes`` of text. Each
     piece sends its counts to the buckets of their hashes, where all pieces'
-    counts are added up, and gets back the sums for its own n-grams. So no holds more of the models than its own documents need.
+    counts are added up, and gets back the sums for its own n-grams. More than
+    ``fan_out`` pieces are added up in several exchanges (see :class:`Exchange`).
+    So no task holds more of the models than about one piece's documents need.
 
     Returns ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss``
     (mean bits per word) and ``score``, the first less the second: the lower, the
@@ -195,13 +252,22 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, piece_bytes: i
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    pieces = int(size // piece_bytes) + 1
+    pieces, steps = int(size // piece_bytes) + 1, 1
+    while fan_out**steps < pieces:
+        steps += 1
+    width = next(w for w in count(int(pieces ** (1 / steps))) if w**steps >= pieces)
+    pieces, exchanges = width**steps, [Exchange(step, width) for step in range(steps)]
     named = targets.select(F.col("doc_id").cast(kind).alias("doc_id"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("names_target"))
     rows = docs.select("doc_id", "text", F.lit(False).alias("names_target")).union(named.filter("doc_id IS NOT NULL").distinct())
     dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     rows = rows.withColumn("piece", F.pmod(dealt, F.lit(pieces)))
 
-    asked = rows.groupBy("piece").applyInArrow(_asked(pieces), "piece long, bucket long, keys binary, n binary, target binary")
-    answers = asked.groupBy("bucket").applyInArrow(_answered, "piece long, bucket long, n binary, target binary")
-    scored = rows.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(_scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
+    sent, answer = "sender long, bucket long, keys binary, n binary, target binary", "sender long, bucket long, n binary, target binary"
+    asked = [rows.groupBy("piece").applyInArrow(_asked(exchanges[0]), sent)]
+    for following in exchanges[1:]:
+        asked.append(asked[-1].groupBy("bucket").applyInArrow(_passed_on(following), sent))
+    answers = asked.pop().groupBy("bucket").applyInArrow(_answered, answer)
+    while asked:
+        answers = asked.pop().groupBy("bucket").cogroup(answers.groupBy("sender")).applyInArrow(_handed_back, answer)
+    scored = rows.groupBy("piece").cogroup(answers.groupBy("sender")).applyInArrow(_scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

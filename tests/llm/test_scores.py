@@ -139,8 +139,9 @@ def test_documents_like_the_target_lose_fewer_bits(spark):
     assert [(r["n_words"], r["score"]) for r in found if r["doc_id"] == 900] == [(0, 0.0)]
 
 
-@pytest.mark.parametrize("piece_bytes", [1 << 20, 500])
-def test_losses_count_every_other_document(spark, docs, texts, piece_bytes):
+@pytest.mark.parametrize("piece_bytes, fan_out", [(1 << 20, 256), (5000, 256), (5000, 3)])
+def test_losses_count_every_other_document(spark, docs, texts, piece_bytes, fan_out):
+    """With all counts in one piece, with one exchange between pieces, and with several."""
     targets = set(range(0, len(texts), 3))
     split = [[None, *(t or "").encode().split()] for t in texts]
     models = []
@@ -150,7 +151,7 @@ def test_losses_count_every_other_document(spark, docs, texts, piece_bytes):
             single.update(split[i])
             pairs.update(zip(split[i], split[i][1:]))
         models.append((chosen, single, pairs, sum(len(split[i]) - 1 for i in chosen)))
-    found = {r["doc_id"]: r for r in lm_scoring.cross_entropy_difference(docs, docs.filter("doc_id % 3 = 0"), piece_bytes).collect()}
+    found = {r["doc_id"]: r for r in lm_scoring.cross_entropy_difference(docs, docs.filter("doc_id % 3 = 0"), piece_bytes, fan_out).collect()}
     assert len(found) == len(texts)
     for i, w in enumerate(split):
         own, own_pairs = Counter(w), Counter(zip(w, w[1:]))
