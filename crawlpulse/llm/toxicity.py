@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import nsmallest
 from itertools import chain
+from math import exp, log
 from zlib import crc32
 
 import numpy as np
@@ -25,14 +26,20 @@ NEIGHBOURS = 15
 OPENINGS = (4, 6, 8)
 #: Words whose terms are remembered at a time.
 REMEMBERED = 1 << 17
-#: Terms that more than one in so many examples have are kept as full rows of weights.
+#: Terms that more than one in so many examples have are searched block by block.
 COMMON = 12
+#: Similar examples that stand in one block.
+BLOCK = 64
+#: Similarities are told apart to so many digits.
+DIGITS = 6
 #: Toxic examples beyond the expected number that chance may give a term; only further ones make it telling.
-CHANCE = 2
+CHANCE = 4
 #: Votes grow with this power of the similarity, so that a copy of an example outweighs texts that share its common words.
 SHARPNESS = 4
 #: A vote of this similarity for the share of toxic ones among examples without telling terms is always cast.
 PRIOR_SIMILARITY = 0.25
+#: Examples at least so similar are copies of each other, which say little about new texts.
+NEAR_COPY = 0.95
 
 
 @dataclass
@@ -85,22 +92,54 @@ def unlike(examples: Iterable[tuple[object, str, int]]) -> list[tuple[object, st
 
 @dataclass
 class Index:
-    """TF-IDF vectors of labelled examples by term.
-
-    The first terms are the most common ones; ``common`` has a row for each, with
-    its weight in every example. The weights of any other term ``i`` and the
-    examples that have it stand from ``starts[i]`` to ``starts[i + 1]``. ``idf``
-    has each term's own weight, which is raised for telling terms.
+    """TF-IDF vectors of labelled examples by term, in blocks of similar examples.
+
+    The first terms are the most common ones. ``blocks[b, i]`` has the weights of
+    term ``i`` in the examples of block ``b``, and ``most[i, b]`` the greatest of
+    them, which bounds what the term can add there. The weights of any other term
+    ``i`` and the examples that have it stand from ``starts[i]`` to
+    ``starts[i + 1]``. ``idf`` has each term's own weight, which is raised for
+    telling terms. ``given`` is the place at which each example was given.
+
+    An example of label ``l`` stands for ``stands_for[l]`` documents. A text like
+    none of them is toxic with the chance ``prior``. ``slope`` says how far votes
+    move the log odds from there.
     """
 
     idf: Terms
-    common: np.ndarray
+    blocks: np.ndarray
+    most: np.ndarray
     starts: np.ndarray
     owners: np.ndarray
     weights: np.ndarray
     ids: list[object]
     toxic: np.ndarray
+    given: np.ndarray
+    stands_for: np.ndarray
     prior: float
+    slope: float = 1.0
+
+
+def alike(vectors: np.ndarray, size: int = BLOCK) -> np.ndarray:
+    """The numbers of ``vectors``' columns in an order in which each ``size`` of them are similar.
+
+    They are halved again and again along the direction in which they differ most.
+    """
+    done, open_ = [], [np.arange(vectors.shape[1])]
+    while open_:
+        part = open_.pop()
+        if len(part) <= size:
+            done.append(part)
+            continue
+        apart = vectors[:, part] - vectors[:, part].mean(axis=1, keepdims=True)
+        direction = apart[:, 0]
+        for _ in range(8):
+            direction = apart @ (direction @ apart)
+            direction /= np.linalg.norm(direction) or 1
+        part = part[np.argsort(direction @ apart, kind="stable")]
+        half = -(-len(part) // size) // 2 * size
+        open_ += [part[half:], part[:half]]
+    return np.concatenate(done)
 
 
 def _unit(found: tuple[np.ndarray, np.ndarray], idf: Terms) -> dict[int, float]:
@@ -116,8 +155,11 @@ def telling(toxic: np.ndarray, others: np.ndarray, n_toxic: int, n_others: int)
     return 1 + np.maximum(0, excess) * np.maximum(0, np.log(ratio))
 
 
-def build(examples: Iterable[tuple[object, str, int]]) -> Index:
-    """Index ``(id, text, label)`` rows over all their terms; near copies within a label count once in what is telling."""
+def build(examples: Iterable[tuple[object, str, int]], shares: tuple[float, float] | None = None) -> Index:
+    """Index ``(id, text, label)`` rows over all their terms; near copies within a label count once in what is telling.
+
+    ``shares`` says how common either label is where the examples come from, if not as among them.
+    """
     examples = list(examples)
     known = Terms()
     found = [terms(text, known) for _, text, _ in examples]
@@ -130,9 +172,11 @@ def build(examples: Iterable[tuple[object, str, int]]) -> Index:
             total[label] += 1
     factor = telling(having[1], having[0], total[1], total[0])
     weight = (np.log((1 + sum(total)) / (1 + having.sum(axis=0))) + 1) * factor
-    plain = [0, 0]
+    among = np.bincount([int(label) for _, _, label in examples], minlength=2)
+    stands_for = np.array(shares or among) / max(1, np.sum(shares or among)) * len(examples) / np.maximum(among, 1)
+    plain = np.zeros(2)
     for i, (_, _, label) in enumerate(examples):
-        plain[int(label)] += not (factor[rows[i]] > 1).any()
+        plain[int(label)] += stands_for[int(label)] * (not (factor[rows[i]] > 1).any())
         counts[i] = (1 + np.log(counts[i])) * weight[rows[i]]
         counts[i] /= np.linalg.norm(counts[i]) or 1
     term = np.concatenate([np.empty(0, np.int64), *rows])
@@ -146,43 +190,98 @@ def build(examples: Iterable[tuple[object, str, int]]) -> Index:
     common = np.zeros(((frequency * COMMON > len(examples)).sum(), len(examples)), np.float32)
     often = term < len(common)
     common[term[often], owners[often]] = weights[often]
+    given = alike(common)
+    common = np.pad(common[:, given], ((0, 0), (0, -len(examples) % BLOCK))).reshape(len(common), -(-len(examples) // BLOCK), BLOCK)
     order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
-    return Index(
+    index = Index(
         Terms(dict(zip(numbers, place.tolist())), weight[by_frequency]),
-        common,
+        np.ascontiguousarray(common.transpose(1, 0, 2)),
+        common.max(axis=2),
         np.searchsorted(term[order], np.arange(len(numbers) + 1)),
-        owners[order],
+        np.argsort(given)[owners[order]],
         weights[order],
-        [doc_id for doc_id, _, _ in examples],
-        np.array([int(label) for _, _, label in examples]),
+        [examples[i][0] for i in given],
+        np.array([int(examples[i][2]) for i in given], np.int64),
+        given,
+        stands_for,
         (plain[1] + 0.5) / (sum(plain) + 2),
     )
+    vectors = (dict(zip(place[rows[i]].tolist(), counts[i].tolist())) for i in given)
+    index.slope = calibrate(index, vectors)
+    return index
 
 
 def nearest(index: Index, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
-    """The ``k`` examples of greatest cosine above 0, to six digits, with ties going to the first."""
-    if not vector:
+    """The ``k`` examples of greatest cosine above 0, to six digits, with ties going to the first given.
+
+    Blocks are searched from the greatest bound down, until no other can hold one of them.
+    """
+    if not vector or not index.ids:
         return []
     rows = np.array(list(vector))
     weights = np.array(list(vector.values()), np.float32)
-    often = rows < len(index.common)
-    scores = weights[often] @ index.common[rows[often]]
-    rows, weights = rows[~often], weights[~often]
-    if len(rows):
-        starts, sizes = index.starts[rows], index.starts[rows + 1] - index.starts[rows]
-        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        scores = scores + np.bincount(index.owners[at], index.weights[at] * np.repeat(weights, sizes), len(index.ids))
-    scores = scores.round(6)
-    least = np.partition(scores, -k)[-k] if k < len(scores) else 0
-    found = np.flatnonzero((scores >= least) & (scores > 0))
-    return [(float(scores[i]), int(i)) for i in found[np.argsort(-scores[found], kind="stable")][:k]]
+    often = rows < len(index.most)
+    rare, of_rare = rows[~often], weights[~often]
+    rows, weights = rows[often], weights[often]
+    starts, sizes = index.starts[rare], index.starts[rare + 1] - index.starts[rare]
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    scores = np.bincount(index.owners[at], index.weights[at] * np.repeat(of_rare, sizes), index.blocks.shape[0] * BLOCK).reshape(-1, BLOCK)
+    bounds = weights @ index.most[rows] + scores.max(axis=1) + 10.0**-DIGITS
+    order = np.argsort(-bounds)
+    best, which, least, done, step = np.empty(0), np.empty(0, np.int64), 10.0**-DIGITS, 0, 2
+    while done < len(order) and bounds[order[done]] >= least:
+        chosen = order[done : done + step]
+        chosen = chosen[bounds[chosen] >= least]
+        found = (scores[chosen] + weights @ index.blocks[chosen[:, None], rows]).round(DIGITS)
+        best = np.concatenate([best, found.ravel()])
+        which = np.concatenate([which, (chosen[:, None] * BLOCK + np.arange(BLOCK)).ravel()])
+        if len(best) > k:
+            least = max(least, np.partition(best, -k)[-k])
+        kept = best >= least
+        best, which = best[kept], which[kept]
+        done, step = done + step, 2 * step
+    top = np.lexsort((index.given[which], -best))[:k]
+    return list(zip(best[top].tolist(), which[top].tolist()))
+
+
+def _log_odds(index: Index, found: Iterable[tuple[float, int]]) -> tuple[float, float]:
+    """The log odds of being toxic without any votes, and how far those of examples move them, weighted by a power of their similarity."""
+    votes = PRIOR_SIMILARITY**SHARPNESS * np.array([1 - index.prior, index.prior])
+    before = log(votes[1] / votes[0])
+    for similarity, i in found:
+        votes[index.toxic[i]] += similarity**SHARPNESS * index.stands_for[index.toxic[i]]
+    return before, log(votes[1] / votes[0]) - before
+
+
+def calibrate(index: Index, vectors: Iterable[dict[int, float]]) -> float:
+    """The slope with which votes best predict the examples' own labels.
+
+    Each example is predicted twice: as a new text, by the nearest others that
+    aren't near copies of it, and as a copy, by all, for a corpus has both. With
+    few examples, the slope stays near 1.
+    """
+    odds = []
+    for i, vector in enumerate(vectors):
+        found = nearest(index, vector, 4 * NEIGHBOURS)
+        others = [(s, j) for s, j in found if j != i and s < NEAR_COPY]
+        odds += [(*_log_odds(index, near[:NEIGHBOURS]), index.toxic[i]) for near in (others, found)]
+    before, moved, toxic = np.array(odds).reshape(-1, 3).T
+    weight = index.stands_for[toxic.astype(int)] / 2
+    low, high = 0.0, 10.0
+    # The likelihood has one maximum, where its derivative changes sign.
+    for _ in range(40):
+        slope = (low + high) / 2
+        chance = 1 / (1 + np.exp(-before - slope * moved))
+        rising = (weight * moved * (toxic - chance)).sum() > slope - 1
+        low, high = (slope, high) if rising else (low, slope)
+    return slope
 
 
 def score(index: Index, text: str | None, k: int) -> tuple[float, list[tuple[float, int]]]:
-    """The share of toxic examples among the nearest ones, weighted by a power of their similarity, and those examples."""
+    """How likely a text is toxic by the votes of the nearest examples, and those examples."""
     found = nearest(index, _unit(terms(text, index.idf), index.idf), k)
-    votes = [(s**SHARPNESS, index.toxic[i]) for s, i in found] + [(PRIOR_SIMILARITY**SHARPNESS, index.prior)]
-    return sum(v * t for v, t in votes) / sum(v for v, _ in votes), found
+    before, moved = _log_odds(index, found)
+    return 1 / (1 + exp(-before - index.slope * moved)), found
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples: int = EXAMPLES, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -190,20 +289,24 @@ def toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples:
 
     A bounded sample of labelled documents is learned from: ``examples`` of each
     value of ``label`` (0 or 1) in ``labels`` (``doc_id``, ``label``), none of
-    them held out. Documents are compared with all of them by the exact cosine
-    of their TF-IDF vectors over all terms of the examples. Terms that toxic
-    examples have more often than others weigh more. The nearest ones vote, the
-    more similar the more. A document that is like none of them gets about the
-    share of toxic ones among the examples without such telling terms.
+    them held out. Documents are compared with them by the exact cosine of their
+    TF-IDF vectors over all terms of the examples. Terms that toxic examples have
+    more often than others weigh more. The nearest ones vote, the more similar
+    the more, and the score says how often such votes are right for the labelled
+    documents. A document that is like none of the examples gets the score of
+    those without telling terms.
 
     Returns ``doc_id``, ``held_out``, ``score``, ``predicted`` (1 from 0.5 on)
     and ``evidence``, the nearest examples' ids (as strings) with their
     similarity and label.
 
-    Null and empty texts have no terms. Repeated rows are scored alike. Without
-    any labelled example, every score is 0.25.
+    Null and empty texts have no terms. Repeated rows are scored alike. Labels
+    other than 0 and 1 are left out. Without any labelled example, every score
+    is 0.25.
     """
-    index = docs.sparkSession.sparkContext.broadcast(build(sample(docs, labels, label, examples)))
+    labels = labels.filter(F.col(label).isin(0, 1))
+    known = {r["label"]: r["count"] for r in labels.filter(~held_out()).groupBy(F.col(label).cast("int").alias("label")).count().collect()}
+    index = docs.sparkSession.sparkContext.broadcast(build(sample(docs, labels, label, examples), (known.get(0, 0), known.get(1, 0))))
     kind = docs.schema["doc_id"].dataType.simpleString()
     near = pa.list_(pa.struct([("doc_id", pa.string()), ("similarity", pa.float64()), ("label", pa.int32())]))
 

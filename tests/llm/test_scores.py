@@ -54,9 +54,9 @@ def test_toxicity_on_held_out_documents(spark):
     """The insults are made up for the test."""
     pick = random.Random(1)
     rows = [(i, prose(i, 60) + (f" {pick.choice(('zorgface', 'blatnik'))} " + prose(-i, 9) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
-    table = spark.createDataFrame(rows + [(1000, None, None), (1001, "", 0), (None, "zorgface", 1)], "doc_id long, text string, toxic int")
+    table = spark.createDataFrame(rows + [(1000, None, None), (1001, "", 0), (1002, "", 7), (None, "zorgface", 1)], "doc_id long, text string, toxic int")
     found = {r["doc_id"]: r for r in toxicity.toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")).collect()}
-    assert len(found) == 603 and sum(r["held_out"] for r in found.values()) > 80
+    assert len(found) == 604 and sum(r["held_out"] for r in found.values()) > 80
     assert all(found[i]["predicted"] == label for i, _, label in rows)
     assert found[1000]["predicted"] == found[1001]["predicted"] == 0 and found[None]["predicted"] == 1
 
@@ -80,10 +80,23 @@ def test_nearest_examples_are_exact():
     index = toxicity.build(examples)
     vectors = [toxicity._unit(toxicity.terms(t, index.idf), index.idf) for _, t, _ in examples]
     by_id = {i: v for (i, _, _), v in zip(examples, vectors)}
-    query = by_id[1]
-    found = toxicity.nearest(index, query, 15)
-    cosines = sorted((sum(w * by_id[i].get(t, 0) for t, w in query.items()) for i in index.ids), reverse=True)
-    assert np.allclose([s for s, _ in found], cosines[:15])
+    assert len(index.blocks) == 13
+    for i in range(0, 800, 20):
+        query = by_id[i + i // 20 % 2]
+        every = [(-round(sum(w * v.get(t, 0) for t, w in query.items()), 5), i) for i, v in by_id.items()]
+        found = toxicity.nearest(index, query, 15)
+        assert np.allclose([-s for s, _ in found], [s for s, _ in sorted(every)[:15]], atol=2e-5)
+        assert [s for s, _ in found] == [s for s, _ in toxicity.nearest(index, query, 800)[:15]]
+        assert {index.ids[j] for _, j in found} <= {j for s, j in every if s <= sorted(every)[14][0] + 2e-5}
+
+
+def test_scores_say_how_often_labels_are_toxic():
+    """A made-up word that is toxic in seven of ten texts."""
+    pick = random.Random(5)
+    rows = [(i, prose(i, 30) + " zorgface" * (i % 2), int(pick.random() < 0.7 * (i % 2))) for i in range(1200)]
+    index = toxicity.build(rows[:900])
+    scores = [np.mean([toxicity.score(index, text, 15)[0] for i, text, _ in rows[900:] if i % 2 == odd]) for odd in (0, 1)]
+    assert scores[0] < 0.1 and scores[1] == pytest.approx(0.7, abs=0.1)
 
 
 def test_language_on_held_out_documents(spark):
