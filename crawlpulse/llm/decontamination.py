@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlpulse.llm.storage import settled
+
 WINDOW = 13
 SHINGLE = 5
-#: Items are handled in blocks of about so many windows, which bounds what each task holds of the benchmark.
-BLOCK_WINDOWS = 100_000
+#: Rows of one shingle that are joined in one task; a shingle with more of them is spread.
+CROWD = 100_000
+#: So many of the most frequent shingles are looked at for spreading: no other can hold more than a thousandth of all rows.
+CROWDED = 1000
+
+#: A filter takes 2 to the power of at most so many bits, 16 MB, and counts of shingles as many bytes.
+FILTER_BITS, COUNT_BITS = 27, 21
 
 #: What separates words: every ASCII character but digits and letters.
 _LOWER = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
-
-Words = tuple[bytes, ...]
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str | None) -> list[bytes]:
@@ -24,149 +33,240 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
 
 
-def windows(item: list[bytes], size: int) -> set[Words]:
-    """An item's runs of ``size`` words; all of a shorter item is one window."""
-    return {tuple(item[i : i + size]) for i in range(max(1, len(item) - size + 1))} if item else set()
+class _Hashes(dict):
+    """The hash of each word met so far."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+    def of(self, w: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, w), np.uint64, len(w))
+
+
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of ``size`` words, given the words' hashes."""
+    n = max(0, len(hashes) - size + 1)
+    keys = np.full(n, size, np.uint64)
+    for i in range(size):
+        keys = (keys ^ hashes[i : i + n]) * _ODD
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
+@dataclass
+class Filter:
+    """Tells which keys may be among those it was made of, all of which pass.
+
+    Each key sets two of 2 to the power of ``width`` bits, named by its first
+    and its last bits. ``sizes`` are the lengths of the shingles in it.
+    """
+
+    bits: np.ndarray
+    width: int
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Filter:
+        """The filter of ``keys`` (``key``, ``size``), put together from pieces of 32,768 bits."""
+        n, sizes = keys.agg(F.count("*"), F.collect_set("size")).first()
+        width = min(FILTER_BITS, max(15, n.bit_length() + 8))
+        both = F.array(F.shiftrightunsigned("key", 64 - width) + 1, F.col("key").bitwiseAND((1 << width) - 1) + 1)
+        pieces = keys.select(F.explode(both).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+        bits = np.zeros(1 << (width - 3), np.uint8)
+        for piece, part in pieces.collect():
+            bits[(piece - 1) << 12 : piece << 12] = np.frombuffer(part, np.uint8)
+        return cls(bits, width, sorted(sizes))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where in ``keys`` those stand that pass."""
+        found = np.arange(len(keys))
+        for bit in (lambda k: k >> np.uint64(64 - self.width), lambda k: k & np.uint64((1 << self.width) - 1)):
+            at = bit(keys[found])
+            found = found[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        return found
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _shingled(items: DataFrame, shingle: int) -> DataFrame:
+    """The distinct shingles of all items."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = _Hashes()
+            for text in batch.column("text"):
+                w = hashes.of(words(text.as_py()))
+                keys = np.unique(shingles(w, min(shingle, len(w)))) if len(w) else np.empty(0, np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), min(shingle, len(w)), np.int32))], ["key", "size"])
 
-def shingles(window: Words | list[bytes], size: int) -> Iterator[Words]:
-    return zip(*(window[i:] for i in range(size)))
+    return items.select("text").mapInArrow(cut, "key long, size int").distinct()
 
 
-def _common(docs: DataFrame, wanted: set[Words]) -> dict[Words, int]:
-    """In how many documents each of the wanted shingles occurs."""
-    if not wanted:
-        return {}
-    sizes = sorted({len(s) for s in wanted})
+def _counts(docs: DataFrame, wanted: Filter) -> np.ndarray:
+    """How often shingles that pass ``wanted`` occur in ``docs``, added up by the first bits of their keys."""
     held = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[Words, int] = {}
+            hashes, found = _Hashes(), [np.empty(0, np.int64)]
             for text in batch.column("text"):
+                w = hashes.of(words(text.as_py()))
+                for size in held.value.sizes:
+                    keys = shingles(w, size)
+                    found.append(_slots(keys[held.value.places(keys)]))
+            slots, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    return counts
+
+
+def _windows(items: DataFrame, counts: np.ndarray, window: int, shingle: int) -> DataFrame:
+    """Each distinct window with its rarest shingle's ``key``, ``size`` and ``offset``, and the items that hold it.
+
+    Windows with a shingle that no document has are left out.
+    """
+    held = items.sparkSession.sparkContext.broadcast(counts)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column("item"), batch.column("text")):
                 w = words(text.as_py())
-                for s in set().union(*(held.value.intersection(shingles(w, n)) for n in sizes)):
-                    seen[s] = seen.get(s, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array([b" ".join(s) for s in seen], pa.binary()), pa.array(list(seen.values()), pa.int64())], ["shingle", "documents"])
-
-    counted = docs.select("text").mapInArrow(count, "shingle binary, documents long").groupBy("shingle").agg(F.sum("documents"))
-    return {tuple(bytes(s).split()): n for s, n in counted.collect()}
-
-
-def _index(items: list[tuple[str, list[bytes]]], docs: DataFrame, window: int, shingle: int) -> dict[Words, list[tuple[int, Words, list[str]]]]:
-    """Windows by their rarest shingle: its offset, the window, and the items holding it."""
-    owners: dict[Words, list[str]] = {}
-    for item, text in items:
-        for w in windows(text, window):
-            owners.setdefault(w, []).append(item)
-    parts = {w: list(shingles(w, min(shingle, len(w)))) for w in owners}
-    common = _common(docs, {s for p in parts.values() for s in p})
-    index: dict[Words, list[tuple[int, Words, list[str]]]] = {}
-    for w, p in parts.items():
-        rarest = min(p, key=lambda s: (common.get(s, 0), s))
-        if rarest in common:
-            index.setdefault(rarest, []).append((p.index(rarest), w, owners[w]))
-    return index
-
-
-def _hits(text: list[bytes], index: dict[Words, list[tuple[int, Words, list[str]]]], sizes: list[int]) -> tuple[list[dict[str, int]], set[str]]:
-    """The spans of words that windows cover, merged where they touch, and the items found."""
-    starts: list[tuple[int, int]] = []
-    found: set[str] = set()
-    for n in sizes:
-        for at, s in enumerate(shingles(text, n)):
-            if s in index:
-                for offset, window, items in index[s]:
-                    start = at - offset
-                    if start >= 0 and start + len(window) <= len(text) and tuple(text[start : start + len(window)]) == window:
-                        starts.append((start, start + len(window)))
-                        found.update(items)
-    spans: list[dict[str, int]] = []
-    for start, end in sorted(starts):
-        if spans and start <= spans[-1]["end"]:
-            spans[-1]["end"] = max(end, spans[-1]["end"])
-        else:
-            spans.append({"start": start, "end": end})
-    return spans, found
-
-
-def _marked(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int, shingle: int) -> DataFrame:
-    index = _index(items, docs, window, shingle)
-    sizes = sorted({len(s) for s in index})
-    held = docs.sparkSession.sparkContext.broadcast(index)
+                if not w:
+                    continue
+                length, size = min(window, len(w)), min(shingle, len(w))
+                keys = shingles(_Hashes().of(w), size)
+                n = held.value[_slots(keys)]
+                rank = np.empty(len(keys), np.int64)
+                rank[np.lexsort((keys, n))] = np.arange(len(keys))
+                offset = np.lib.stride_tricks.sliding_window_view(rank, length - size + 1).argmin(axis=1)
+                starts = np.arange(len(offset))
+                starts = starts[n[starts + offset] > 0]
+                for part in np.array_split(starts, len(starts) // 10_000 + 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(keys[part + offset[part]].view(np.int64)),
+                            pa.array(np.full(len(part), size, np.int32)),
+                            pa.array(offset[part]),
+                            pa.array([w[a : a + length] for a in part], pa.list_(pa.binary())),
+                            pa.array([item.as_py()] * len(part), pa.string()),
+                        ],
+                        ["key", "size", "offset", "window", "item"],
+                    )
+
+    cut_up = items.mapInArrow(cut, "key long, size int, offset long, window array<binary>, item string")
+    return cut_up.groupBy("key", "size", "offset", "window").agg(F.collect_set("item").alias("items"))
+
+
+def _places(docs: DataFrame, wanted: Filter, window: int, shingle: int) -> DataFrame:
+    """For each document a row with its ``n_words``, and one for each place ``at`` where a shingle in ``wanted`` may stand.
+
+    The latter hold the ``words`` from ``first`` on that a window around the
+    shingle could cover. ``row`` tells documents apart, whatever their ids.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(wanted)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["row", "doc_id", "n_words", "key", "at", "first", "words"]
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, spans, items = [], [], []
-            for text in batch.column("text"):
+            kinds = [pa.int64(), batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.list_(pa.binary())]
+            hashes, rows = _Hashes(), []
+
+            def table() -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+            for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id")), batch.column("text")):
                 w = words(text.as_py())
-                hit, found = _hits(w, held.value, sizes)
-                counts.append(len(w))
-                spans.append(hit)
-                items.append(sorted(found))
-            run = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(spans, run), pa.array(items, pa.list_(pa.string()))],
-                ["doc_id", "text_key", "n_words", "spans", "items"],
-            )
-
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        mark, f"doc_id {kind}, text_key long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-    )
+                rows.append((row, doc_id, len(w), None, None, None, None))
+                hashed = hashes.of(w)
+                for size in held.value.sizes:
+                    around = window - size if size == shingle else 0
+                    keys = shingles(hashed, size)
+                    places = held.value.places(keys)
+                    for at, key in zip(places.tolist(), keys[places].view(np.int64).tolist()):
+                        first = max(0, at - around)
+                        rows.append((row, None, None, key, at, first, w[first : at + size + around]))
+                        if len(rows) == 10_000:
+                            yield table()
+                            rows = []
+            if rows:
+                yield table()
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return numbered.mapInArrow(find, f"row long, doc_id {kind}, n_words long, key long, at long, first long, words array<binary>")
+
+
+def _joined(places: DataFrame, windows: DataFrame, crowd: int) -> DataFrame:
+    """Where each window begins (``start``) and ends (``end``) in each document ``row``, and the ``items`` that hold it.
+
+    A shingle that stands at many places is spread over as many tasks as its
+    places fill, and its windows are sent to each.
+    """
+    often = places.groupBy("key").count().orderBy(F.desc("count"), "key").limit(CROWDED).filter(F.col("count") > crowd)
+    tasks = F.broadcast(settled(often.select("key", F.ceil(F.col("count") / crowd).alias("tasks"))))
+    number = F.coalesce("tasks", F.lit(1))
+    spread = places.join(tasks, "key", "left").withColumn("task", F.pmod(F.xxhash64("row", "at"), number)).drop("tasks")
+    copied = windows.join(tasks, "key", "left").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), number - 1))).drop("tasks", "size")
+    start, size = F.col("at") - F.col("offset"), F.size("window")
+    same = F.when(start >= F.col("first"), F.slice("words", (start - F.col("first") + 1).cast("int"), size) == F.col("window"))
+    return spread.join(copied, ["key", "task"]).filter(same).select("row", start.alias("start"), (start + size).alias("end"), "items")
 
 
-def benchmark_hits(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = WINDOW,
-    shingle: int = SHINGLE,
-    block_windows: int = BLOCK_WINDOWS,
-) -> DataFrame:
-    """One row per document of ``docs`` (``doc_id``, ``text``) with what it holds of ``benchmark`` (``item_id``, ``text``).
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shingle: int = SHINGLE, crowd: int = CROWD) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``) with what it holds of ``benchmark`` (``item_id``, ``text``).
 
     A window is a run of ``window`` words of an item, or all of a shorter item.
     A document that contains a window contains each of its shingles, so it is
-    enough to look for the window's rarest one, by the number of documents that
-    have it. Where it occurs, the window's place follows from the shingle's
-    offset; places that would begin before the document or end after it are
-    dropped, and the others are compared word for word.
+    enough to join the two on the window's rarest one. Where it occurs, the
+    window's place follows from the shingle's offset; places that would begin
+    before the document are dropped, and the others are compared word for word.
+    Only filters and counts of fixed size are held by every task; they save
+    work, and the join decides. A shingle at more than ``crowd`` places is
+    joined in several tasks.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any window),
     ``spans`` (those words' places, from the first to the one after the last)
     and ``items`` (ids as sorted strings).
 
     Null texts and texts without words have no words and no hits; items without
-    words are never found. A null item id reads as the empty string. Rows equal
-    in id and text are one document. An empty benchmark hits nothing.
+    words are never found. A null item id reads as the empty string. Repeated
+    rows are returned as often as they are given, and so are rows without an id.
+    An empty benchmark hits nothing.
     """
+    shingle = min(shingle, window)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").filter("text is not null")
-    size = items.agg(F.sum(F.length("text")) / 6).first()[0] or 0
-    blocks = int(size // block_windows) + 1
-    passes = []
-    for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        passes.append(_marked(docs, [(r["item"], words(r["text"])) for r in own], window, shingle))
-    marked = passes[0]
-    for more in passes[1:]:
-        marked = marked.union(more)
-    covered = F.aggregate(
-        F.array_sort("spans"),
-        F.struct(F.lit(0).cast("long").alias("to"), F.lit(0).cast("long").alias("hit")),
-        lambda done, span: F.struct(
-            F.greatest(done["to"], span["end"]).alias("to"),
-            (done["hit"] + F.greatest(F.lit(0), span["end"] - F.greatest(done["to"], span["start"]))).alias("hit"),
-        ),
-        lambda done: done["hit"],
-    )
-    return (
-        marked.groupBy("doc_id", "text_key")
+    counts = _counts(docs, Filter.of(settled(_shingled(items, shingle))))
+    windows = settled(_windows(items, counts, window, shingle))
+    found = settled(_places(docs, Filter.of(windows.select("key", "size").distinct()), window, shingle))
+    hits = _joined(found.filter("key is not null").drop("doc_id", "n_words"), windows, crowd)
+
+    # Windows that touch or overlap make one span: a new one begins beyond all earlier ends.
+    before = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True))
+    spans = (
+        hits.withColumn("begins", begins.cast("long"))
+        .withColumn("span", F.sum("begins").over(Window.partitionBy("row").orderBy("start", "end")))
+        .groupBy("row", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        .groupBy("row")
         .agg(
-            F.first("n_words").alias("n_words"),
-            F.flatten(F.collect_set("spans")).alias("spans"),
+            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+            F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
-        .select("doc_id", "n_words", covered.alias("n_hit"), F.array_sort("spans").alias("spans"), "items")
+    )
+    none = F.array().cast("array<struct<start: long, end: long>>"), F.array().cast("array<string>")
+    return (
+        found.filter("key is null")
+        .select("row", "doc_id", "n_words")
+        .join(spans, "row", "left")
+        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("spans", none[0]).alias("spans"), F.coalesce("items", none[1]).alias("items"))
     )
 
 

@@ -21,8 +21,8 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-@pytest.mark.parametrize("block_windows", [100_000, 20])
-def test_benchmark_hits(spark, docs, texts, block_windows):
+@pytest.mark.parametrize("crowd", [100_000, 2])
+def test_benchmark_hits(spark, docs, texts, crowd):
     items = [(1, " ".join(words(texts[2])[10:40])), (2, texts[7].upper().replace("É", "é")), (3, "the end"), (10, None), (11, "?!"), (None, texts[3]), (12, prose(99, 40))]
     items = [(i, t) for i, t in items]
     expected = []
@@ -38,11 +38,24 @@ def test_benchmark_hits(spark, docs, texts, block_windows):
                         found.add("" if item is None else str(item))
         expected.append((doc_id, len(w), len(hit), sorted(found)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    result = decontamination.benchmark_hits(docs, benchmark, block_windows=block_windows)
+    result = decontamination.benchmark_hits(docs, benchmark, crowd=crowd)
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in result.collect()) == expected
     assert sum(e[2] > 0 for e in expected) > 3
 
 
+def test_benchmark_hits_of_repeated_rows(spark):
+    item = prose(1, 30)
+    rows = [(1, item)] * 3 + [(None, f"x {item} y")] * 2 + [(1, "other words")]
+    found = decontamination.benchmark_hits(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([("a", item)] * 2, "item_id string, text string"))
+    assert Counter((r["doc_id"], r["n_hit"], *map(tuple, r["spans"]), *r["items"]) for r in found.collect()) == {
+        (1, 30, (0, 30), "a"): 3,
+        (None, 30, (1, 31), "a"): 2,
+        (1, 0): 1,
+    }
+    empty = spark.createDataFrame([], "item_id string, text string")
+    assert [r["n_hit"] for r in decontamination.benchmark_hits(spark.createDataFrame(rows, "doc_id long, text string"), empty).collect()] == [0] * 6
+
+
 def test_samples_are_spread_over_all_ids(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", "id % 2 AS label")
     ids = [doc_id for doc_id, _, _ in labelled.sample(docs, docs, "label", 64)]
