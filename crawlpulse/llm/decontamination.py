@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,10 @@ FILTER_BITS, COUNT_BITS = 27, 21
 
 #: What separates words: every ASCII character but digits and letters.
 _LOWER = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+_PAD = b" " * 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: What keeps the first 0 to 8 of eight bytes.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def words(text: str | None) -> list[bytes]:
@@ -33,25 +35,38 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
 
 
-class _Hashes(dict):
-    """The hash of each word met so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-    def of(self, w: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, w), np.uint64, len(w))
+class Words:
+    """A text's :func:`words`, found and hashed in bulk.
 
+    ``hashes`` are made of each word's first and last eight bytes. They only
+    find places to compare, so words that share one do no harm.
+    """
 
-def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A key for each run of ``size`` words, given the words' hashes."""
-    n = max(0, len(hashes) - size + 1)
-    keys = np.full(n, size, np.uint64)
-    for i in range(size):
-        keys = (keys ^ hashes[i : i + n]) * _ODD
-        keys ^= keys >> np.uint64(32)
-    return keys
+    def __init__(self, text: pa.StringScalar) -> None:
+        given = text.as_buffer()
+        self.text = b"".join((_PAD, b"" if given is None else bytes(given).translate(_LOWER), _PAD))
+        inside = np.frombuffer(self.text, np.uint8) != 32
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        eight = np.ndarray(len(self.text) - 7, np.uint64, self.text, strides=(1,))
+        length = self.ends - self.starts
+        head = eight[self.starts] & _FIRST[np.minimum(length, 8)]
+        self.hashes = head ^ np.where(length > 8, eight[self.ends - 8] * _ODD, np.uint64(0))
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def between(self, start: int, end: int) -> list[bytes]:
+        return self.text[self.starts[start] : self.ends[min(end, len(self)) - 1]].split()
+
+    def shingles(self, size: int) -> np.ndarray:
+        """A key for each run of ``size`` words."""
+        n = max(0, len(self) - size + 1)
+        keys = np.full(n, size, np.uint64)
+        for i in range(size):
+            keys = (keys ^ self.hashes[i : i + n]) * _ODD
+            keys ^= keys >> np.uint64(32)
+        return keys
 
 
 @dataclass
@@ -96,10 +111,9 @@ def _shingled(items: DataFrame, shingle: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = _Hashes()
             for text in batch.column("text"):
-                w = hashes.of(words(text.as_py()))
-                keys = np.unique(shingles(w, min(shingle, len(w)))) if len(w) else np.empty(0, np.uint64)
+                w = Words(text)
+                keys = np.unique(w.shingles(min(shingle, len(w)))) if len(w) else np.empty(0, np.uint64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), min(shingle, len(w)), np.int32))], ["key", "size"])
 
     return items.select("text").mapInArrow(cut, "key long, size int").distinct()
@@ -111,11 +125,11 @@ def _counts(docs: DataFrame, wanted: Filter) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, found = _Hashes(), [np.empty(0, np.int64)]
+            found = [np.empty(0, np.int64)]
             for text in batch.column("text"):
-                w = hashes.of(words(text.as_py()))
+                w = Words(text)
                 for size in held.value.sizes:
-                    keys = shingles(w, size)
+                    keys = w.shingles(size)
                     found.append(_slots(keys[held.value.places(keys)]))
             slots, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
@@ -136,11 +150,11 @@ def _windows(items: DataFrame, counts: np.ndarray, window: int, shingle: int) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column("item"), batch.column("text")):
-                w = words(text.as_py())
-                if not w:
+                w = Words(text)
+                if not len(w):
                     continue
                 length, size = min(window, len(w)), min(shingle, len(w))
-                keys = shingles(_Hashes().of(w), size)
+                keys = w.shingles(size)
                 n = held.value[_slots(keys)]
                 rank = np.empty(len(keys), np.int64)
                 rank[np.lexsort((keys, n))] = np.arange(len(keys))
@@ -153,7 +167,7 @@ def _windows(items: DataFrame, counts: np.ndarray, window: int, shingle: int) ->
                             pa.array(keys[part + offset[part]].view(np.int64)),
                             pa.array(np.full(len(part), size, np.int32)),
                             pa.array(offset[part]),
-                            pa.array([w[a : a + length] for a in part], pa.list_(pa.binary())),
+                            pa.array([w.between(a, a + length) for a in part], pa.list_(pa.binary())),
                             pa.array([item.as_py()] * len(part), pa.string()),
                         ],
                         ["key", "size", "offset", "window", "item"],
@@ -176,22 +190,21 @@ def _places(docs: DataFrame, wanted: Filter, window: int, shingle: int) -> DataF
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = [pa.int64(), batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.list_(pa.binary())]
-            hashes, rows = _Hashes(), []
+            rows = []
 
             def table() -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
             for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id")), batch.column("text")):
-                w = words(text.as_py())
+                w = Words(text)
                 rows.append((row, doc_id, len(w), None, None, None, None))
-                hashed = hashes.of(w)
                 for size in held.value.sizes:
                     around = window - size if size == shingle else 0
-                    keys = shingles(hashed, size)
+                    keys = w.shingles(size)
                     places = held.value.places(keys)
                     for at, key in zip(places.tolist(), keys[places].view(np.int64).tolist()):
                         first = max(0, at - around)
-                        rows.append((row, None, None, key, at, first, w[first : at + size + around]))
+                        rows.append((row, None, None, key, at, first, w.between(first, at + size + around)))
                         if len(rows) == 10_000:
                             yield table()
                             rows = []
