@@ -165,10 +165,20 @@ def consolidate_snapshots(spark: SparkSession, snapshots: DataFrame, lines: Data
     quarantined_lines(bound).write.mode("overwrite").parquet(summary_path(out_dir, "malformed_lines"))
     landed = clean_crawl_rows(bound).select(*CLEAN_SCHEMA.fieldNames())
     merged = summary_path(out_dir, "consolidated")
-    write_clean_snapshots(snapshots.unionByName(landed).distinct(), merged)
+    distinct_by_date(snapshots.unionByName(landed)).write.mode("overwrite").partitionBy("crawl_date").parquet(merged)
     return read_clean_snapshots(spark, merged)
 
 
+def distinct_by_date(snapshots: DataFrame, parts: int = 16) -> DataFrame:
+    """The distinct snapshots, those of a crawl date in at most ``parts`` tasks, ready to be written by date.
+
+    Equal rows share a date and a part of it, so rows move once both to find repeats
+    and to lie by date.
+    """
+    part = F.pmod(F.xxhash64(*snapshots.columns), F.lit(parts))
+    return snapshots.withColumn("_part", part).repartition("crawl_date", "_part").distinct().drop("_part")
+
+
 def load_accepted_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Take in landed crawl files, each delivery once and none with a broken header.
 

@@ -1,4 +1,4 @@
-"""Work on busy posts is spread over tasks."""
+"""Work on busy posts and long histories is spread over tasks, and rows move no more often than needed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from crawlpulse.plans import drilldown
+from crawlpulse.plans import drilldown, publish
 from crawlpulse.sources.snapshots import RAW_SCHEMA, clean_snapshots
 
 #: An invented post with nine comments, crawled at noon on four days.
@@ -37,3 +37,11 @@ def test_comments_of_one_busy_post_reach_its_selections_in_several_tasks(spark):
     assert {r["selection_id"] % 2 for r in rates} == {0}
     assert len(rates) == 10 * (26 - 9)
     assert {r["increase"] for r in rates} == {1.0}
+
+
+def test_merging_histories_moves_rows_once(spark):
+    snaps = clean_snapshots(spark.createDataFrame(CRAWLS + CRAWLS[:5], RAW_SCHEMA))
+    merged = publish.distinct_by_date(snaps)
+    assert merged.count() == len(CRAWLS)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
