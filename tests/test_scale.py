@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from crawlpulse.plans import drilldown, publish
+from crawlpulse.plans import drilldown, publish, quality
 from crawlpulse.sources.snapshots import RAW_SCHEMA, clean_snapshots
 
 #: An invented post with nine comments, crawled at noon on four days.
@@ -45,3 +45,13 @@ def test_merging_histories_moves_rows_once(spark):
     assert merged.count() == len(CRAWLS)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
+    raw = spark.createDataFrame(CRAWLS + CRAWLS[:5] + CRAWLS[:2], RAW_SCHEMA)
+    found = quality.repeated_raw_rows(raw, rows_per_task=10)
+    assert sorted(r["copies"] for r in found.collect()) == [2, 2, 2, 3, 3]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # Every aggregate stands above the exchange, none where the rows are read.
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+    assert ", 5), REPARTITION_BY_NUM" in plan
