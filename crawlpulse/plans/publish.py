@@ -80,12 +80,14 @@ def publish_dated_reports(spark: SparkSession, snapshots: DataFrame, reports: Se
     """Publish the four summaries of each report date as a version of its own, in the given order.
 
     A report knows only what was crawled up to its date; rows without a crawl
-    time are in every report. The raw rows are reduced once to small tables by
-    crawl date, from which each report reads its dates. Returns (as_of, output,
+    time are in every report. The raw rows are parsed once and set aside, then reduced
+    to small tables by crawl date, from which each report reads its dates. Returns (as_of, output,
     rows, current); the last report is the current one.
     """
     source = folders.made(summary_path(out_dir, f"state-{uuid.uuid4().hex[:12]}"))
-    history = write_state(spark, state.summary_state(snapshots), source)
+    snapshots.write.parquet(summary_path(source, "snapshots"))
+    parsed = spark.read.schema(snapshots.schema).parquet(summary_path(source, "snapshots"))
+    history = write_state(spark, state.summary_state(parsed), source)
     counts, versions = [], Versions(out_dir)
     for cfg in reports:
         known = F.col("crawl_date").isNull() | (F.col("crawl_date") <= F.lit(cfg.as_of))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from crawlpulse.config import ReportConfig
 from crawlpulse.plans import drilldown, publish, quality
 from crawlpulse.sources.snapshots import RAW_SCHEMA, clean_snapshots
 
@@ -55,3 +56,17 @@ def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
     # Every aggregate stands above the exchange, none where the rows are read.
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
     assert ", 5), REPARTITION_BY_NUM" in plan
+
+
+def test_dated_reports_parse_the_raw_rows_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(link):
+        read.add(1)
+        return True
+
+    snaps = clean_snapshots(spark.createDataFrame(CRAWLS, RAW_SCHEMA)).where(counted("link"))
+    reports = [ReportConfig(as_of=dt.date(2024, 4, day)) for day in (25, 26)]
+    assert publish.publish_dated_reports(spark, snaps, reports, str(tmp_path / "out")).count() == 8
+    assert read.value == len(CRAWLS)
