@@ -70,3 +70,14 @@ def test_dated_reports_parse_the_raw_rows_once(spark, tmp_path):
     reports = [ReportConfig(as_of=dt.date(2024, 4, day)) for day in (25, 26)]
     assert publish.publish_dated_reports(spark, snaps, reports, str(tmp_path / "out")).count() == 8
     assert read.value == len(CRAWLS)
+
+
+def test_comments_for_selections_are_read_once(spark):
+    snaps = clean_snapshots(spark.createDataFrame(CRAWLS, RAW_SCHEMA))
+    selections = spark.createDataFrame([(1, "AAA", "2024-04-18 09:00", dt.date(2024, 4, 26))], "selection_id bigint, user string, post_time string, as_of date")
+    for level, rows in ((1, 2 * 26), (2, 0)):
+        series = drilldown.selection_comment_series(snaps, selections, level)
+        assert len(series.collect()) == rows
+    series = drilldown.selection_comment_series(snaps, selections, 1)
+    series.collect()
+    assert "ReusedExchange" in series._jdf.queryExecution().executedPlan().toString()
