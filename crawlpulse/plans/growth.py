@@ -20,20 +20,25 @@ from crawlpulse.plans import summaries
 
 
 def post_crawl_observations(snapshots: DataFrame) -> DataFrame:
-    """One complete observation per (user, link, crawler_time): the greatest counters reported."""
+    """One complete observation per (user, link, crawler_time): the greatest counters reported.
+
+    Spark sorts rows to find them. They are dealt out by crawl first, as few of them
+    repeat, so that a task sorts its share and not a whole part of the input.
+    """
     cols = ("user", "link", "crawler_time", *POST_METRICS)
-    obs = snapshots.where(all_present(*cols)).select(*cols)
-    return latest_per_bucket(
-        obs, ["user", "link", "crawler_time"], [F.col(m) for m in POST_METRICS], list(POST_METRICS)
-    )
+    keys = ["user", "link", "crawler_time"]
+    obs = snapshots.where(all_present(*cols)).select(*cols).repartition(*keys)
+    return latest_per_bucket(obs, keys, [F.col(m) for m in POST_METRICS], list(POST_METRICS))
 
 
 def comment_crawl_observations(snapshots: DataFrame) -> DataFrame:
-    """One observation per (user, id, crawler_time): the greatest like, then reply (missing reply = 0)."""
-    obs = comment_observations(snapshots)
-    return latest_per_bucket(
-        obs, ["user", COMMENT_ID, "crawler_time"], [F.col(m) for m in COMMENT_METRICS], list(COMMENT_METRICS)
-    )
+    """One observation per (user, id, crawler_time): the greatest like, then reply (missing reply = 0).
+
+    Rows are dealt out by crawl first, like those of posts.
+    """
+    keys = ["user", COMMENT_ID, "crawler_time"]
+    obs = comment_observations(snapshots, distinct=False).repartition(*keys)
+    return latest_per_bucket(obs, keys, [F.col(m) for m in COMMENT_METRICS], list(COMMENT_METRICS))
 
 
 def post_counter_deltas(snapshots: DataFrame) -> DataFrame:

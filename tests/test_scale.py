@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crawlpulse.config import ReportConfig
-from crawlpulse.plans import drilldown, publish, quality
+from crawlpulse.plans import drilldown, growth, publish, quality
 from crawlpulse.sources.snapshots import RAW_SCHEMA, clean_snapshots
 
 #: An invented post with nine comments, crawled at noon on four days.
@@ -81,3 +81,16 @@ def test_comments_for_selections_are_read_once(spark):
     series = drilldown.selection_comment_series(snaps, selections, 1)
     series.collect()
     assert "ReusedExchange" in series._jdf.queryExecution().executedPlan().toString()
+
+
+def test_crawls_are_sorted_after_rows_are_dealt_out(spark):
+    snaps = clean_snapshots(spark.createDataFrame(CRAWLS, RAW_SCHEMA))
+    found = {
+        growth.post_crawl_observations(snaps): 4,
+        growth.comment_crawl_observations(snaps): len(CRAWLS),
+    }
+    for kept, rows in found.items():
+        assert kept.count() == rows
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+        # Every aggregate stands above the exchange, none where the rows are read.
+        assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
