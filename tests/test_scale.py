@@ -94,3 +94,12 @@ def test_crawls_are_sorted_after_rows_are_dealt_out(spark):
         plan = kept._jdf.queryExecution().sparkPlan().toString()
         # Every aggregate stands above the exchange, none where the rows are read.
         assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_rows_of_post_pages_are_counted_by_selection_alone(spark, tmp_path):
+    snaps = clean_snapshots(spark.createDataFrame(CRAWLS, RAW_SCHEMA))
+    selections = spark.createDataFrame([(1, "AAA", "2024-04-18 09:00", dt.date(2024, 4, 26))], "selection_id bigint, user string, post_time string, as_of date")
+    pages = publish.publish_post_pages(spark, snaps, selections, str(tmp_path / "pages"))
+    assert {r["output"]: r["rows"] for r in pages.collect()}["comment_l1_series"] == 2 * 26
+    plan = pages._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [selection_id" in line and "output" not in line.split("]")[0] for line in plan.splitlines()) == 7
